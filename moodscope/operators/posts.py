@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.functions.geo import place_corner, point_latitude, point_longitude
-from moodscope.schemas import FLAT_POST_COLUMNS, POSTS_OUTPUT_COLUMNS
+from moodscope.functions.text import tokens
+from moodscope.schemas import POSTS_OUTPUT_COLUMNS
 
 ENGLISH = "en"
 
@@ -61,4 +64,13 @@ def located_posts(posts: DataFrame, lang: str = ENGLISH) -> DataFrame:
     return locate(flatten_posts(filter_language(posts, lang))).select(*POSTS_OUTPUT_COLUMNS)
 
 
-__all__ = ["filter_language", "flatten_posts", "locate", "located_posts", "FLAT_POST_COLUMNS"]
+def filter_keywords(posts_df: DataFrame, keywords: Sequence[str], text: str = "text") -> DataFrame:
+    """Rows of ``posts_df`` whose own text has a token equal to a keyword.
+
+    Keywords are compared as given, so upper-case keywords never match.
+    """
+    keywords = list(keywords)
+    if not keywords:
+        return posts_df
+    wanted = F.array(*[F.lit(k) for k in keywords])
+    return posts_df.where(F.exists(tokens(text), lambda t: F.array_contains(wanted, t)))

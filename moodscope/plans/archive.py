@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.functions.geo import Box
-from moodscope.functions.text import tokens
 from moodscope.functions.time import utc_date
 from moodscope.operators.counts import token_counts, top_n
 from moodscope.operators.geofence import in_box, in_region, region_names, tag_regions
-from moodscope.operators.posts import ENGLISH, filter_language, flatten_posts, located_posts
+from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, flatten_posts, located_posts
 from moodscope.operators.sentiment import word_totals
 from moodscope.plans import table_path
 from moodscope.sources.posts import read_posts
@@ -158,18 +157,6 @@ def keyword_posts(
     return filter_keywords(located, keywords)
 
 
-def filter_keywords(posts_df: DataFrame, keywords: Sequence[str], text: str = "text") -> DataFrame:
-    """Rows of ``posts_df`` whose own text has a token equal to a keyword.
-
-    Keywords are compared as given, so upper-case keywords never match.
-    """
-    keywords = list(keywords)
-    if not keywords:
-        return posts_df
-    wanted = F.array(*[F.lit(k) for k in keywords])
-    return posts_df.where(F.exists(tokens(text), lambda t: F.array_contains(wanted, t)))
-
-
 def post_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each cleaned token (the empty one included) per tweet id."""
     flat = english_flat(spark, tables_dir).where(F.col("tweet_id").isNotNull())

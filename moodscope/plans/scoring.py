@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from moodscope.operators.posts import filter_language, flatten_posts, located_po
 from moodscope.operators.sentiment import lexicon_scores, post_stats, score_posts, sentiment
 from moodscope.plans import table_path
 from moodscope.plans.archive import posts
+from moodscope.session import fresh_folder, warehouse_root
 from moodscope.sinks.tables import ResultTables, append_posts, append_sentiment, create_result_tables
 from moodscope.sources.lexicon import load_lexicon, read_lexicon_lines
 
@@ -68,16 +70,36 @@ def run_batch_sentiment(
     return spark.read.schema(spark.table(tables.sentiment).schema).orc(*written)
 
 
+def batch_tables(spark: SparkSession) -> ResultTables:
+    """The batch result tables, stored in the session's warehouse folder."""
+    return ResultTables("batch", root=warehouse_root(spark))
+
+
 def batch_sentiment_job(spark: SparkSession, tables_dir: str, tables: ResultTables | None = None) -> DataFrame:
     """Run the batch job on the archive in ``tables_dir``; returns this run's sentiment rows."""
     return run_batch_sentiment(
         spark,
         posts(spark, tables_dir),
         read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines")),
-        tables,
+        tables or batch_tables(spark),
     )
 
 
+def batch_sentiment_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the batch job twice into one new set of tables; returns the stored
+    sentiment rows with ``copies``, the number of times each is stored.
+
+    Batch writes are plain appends, so every row is stored twice.  The run
+    uses its own database, so tables of other runs are untouched.
+    """
+    database = f"rerun_{uuid.uuid4().hex[:12]}"
+    tables = ResultTables("batch", root=fresh_folder(spark, "tables"), database=database)
+    for _ in range(2):
+        batch_sentiment_job(spark, tables_dir, tables)
+    stored = spark.table(tables.sentiment)
+    return stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def batch_region_sentiment(spark: SparkSession, tables_dir: str, region: str = "London") -> DataFrame:
     """Sentiment of located English posts inside one preset region."""
     preset_region(region)

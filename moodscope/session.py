@@ -30,3 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, kind: str) -> str:
     """A new, unique folder path under the checkpoint root (not yet created)."""
     return f"{checkpoint_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Folder of the session catalog's tables (``spark.sql.warehouse.dir``)."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -36,14 +36,19 @@ class ResultTables:
     mode: str = "batch"
     root: str | None = None
     prefix: str = "ademo"
+    database: str | None = None
+
+    def _name(self, kind: str) -> str:
+        name = f"{self.prefix}_{kind}_{self.mode}"
+        return f"{self.database}.{name}" if self.database else name
 
     @property
     def posts(self) -> str:
-        return f"{self.prefix}_tweets_{self.mode}"
+        return self._name("tweets")
 
     @property
     def sentiment(self) -> str:
-        return f"{self.prefix}_sentiment_{self.mode}"
+        return self._name("sentiment")
 
     @property
     def streaming(self) -> bool:
@@ -53,11 +58,17 @@ class ResultTables:
 def _location(tables: ResultTables, name: str) -> str:
     if tables.root is None:
         return ""
-    return f" LOCATION '{tables.root.rstrip('/')}/{name}'"
+    return f" LOCATION '{tables.root.rstrip('/')}/{name.replace('.', '/')}'"
 
 
 def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
-    """Create both tables if absent, as ORC with Snappy; idempotent."""
+    """Create both tables if absent, as ORC with Snappy; idempotent.
+
+    With a storage root the tables are external: creating them over folders
+    that already hold rows adopts those rows instead of failing.
+    """
+    if tables.database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {tables.database}")
     extra = f", {STREAM_PARTITION_DDL}" if tables.streaming else ""
     parts = " PARTITIONED BY (run_id, batch_id)" if tables.streaming else ""
     for name, ddl in ((tables.posts, POSTS_OUTPUT_DDL), (tables.sentiment, SENTIMENT_OUTPUT_DDL)):
