@@ -1,0 +1,27 @@
+"""Every job with reference SQL returns exactly the rows the SQL states."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import compare
+from jobs import JOBS
+from moodscope.plans.reference_sql import reference_sql
+
+SQL = reference_sql()
+
+
+def test_every_reference_has_a_job():
+    assert set(SQL) == set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sf001(spark, sf001, name):
+    ok, msg = compare(JOBS[name](spark, sf001), SQL[name], sf001)
+    assert ok, msg
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_odd(spark, odd, name):
+    ok, msg = compare(JOBS[name](spark, odd), SQL[name], odd)
+    assert ok, msg
