@@ -90,24 +90,39 @@ def append_sentiment(spark: SparkSession, tables: ResultTables, rows: DataFrame)
     rows.select(*SENTIMENT_OUTPUT_COLUMNS).write.insertInto(tables.sentiment)
 
 
-def _replace_batch(table: str, rows: DataFrame, columns: list[str]) -> None:
-    (
-        rows.select("batch_start", *columns, "run_id", "batch_id")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+def _replace_batch(table: str, rows: DataFrame, columns: list[str], run_id: str, batch_id: int) -> None:
+    """Overwrite exactly the (run_id, batch_id) partition of ``table`` with ``rows``.
 
+    A static partition spec replaces that one partition whatever the
+    session's partition-overwrite mode is.
+    """
+    view = f"_batch_{abs(hash((table, run_id, batch_id)))}"
+    rows.select("batch_start", *columns).createOrReplaceTempView(view)
+    spark = rows.sparkSession
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = '{run_id}', batch_id = {int(batch_id)}) "
+            f"SELECT * FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
 
-def replace_batch_posts(tables: ResultTables, posts: DataFrame) -> None:
+
+def replace_batch_posts(tables: ResultTables, posts: DataFrame, run_id: str, batch_id: int) -> None:
     """Write one micro-batch of located posts, replacing that batch's partition."""
-    _replace_batch(tables.posts, posts, POSTS_OUTPUT_COLUMNS)
+    _replace_batch(tables.posts, posts, POSTS_OUTPUT_COLUMNS, run_id, batch_id)
 
 
-def replace_batch_sentiment(tables: ResultTables, rows: DataFrame) -> None:
+def replace_batch_sentiment(tables: ResultTables, rows: DataFrame, run_id: str, batch_id: int) -> None:
     """Write one micro-batch of sentiment rows, replacing that batch's partition."""
-    _replace_batch(tables.sentiment, rows, SENTIMENT_OUTPUT_COLUMNS)
+    _replace_batch(tables.sentiment, rows, SENTIMENT_OUTPUT_COLUMNS, run_id, batch_id)
 
 
 def read_run(spark: SparkSession, table: str, run_id: str) -> DataFrame:
-    """Rows one stream run stored in a streaming table (partition-pruned)."""
+    """Rows one stream run stored in a streaming table (partition-pruned).
+
+    The table is refreshed first: micro-batches write from the stream's own
+    session, so this session's cached file listing may be stale.
+    """
+    spark.catalog.refreshTable(table)
     return spark.table(table).where(f"run_id = '{run_id}'")

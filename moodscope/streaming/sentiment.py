@@ -38,7 +38,7 @@ from moodscope.sinks.tables import (
 )
 from moodscope.sources.feed import only_topic
 from moodscope.sources.lexicon import load_lexicon
-from moodscope.streaming.batches import run_id_for, tag_batch, with_trigger
+from moodscope.streaming.batches import run_id_for, with_trigger
 
 
 @dataclass
@@ -106,8 +106,8 @@ def start_sentiment_stream(
             return
         batch = batch.persist()
         try:
-            replace_batch_posts(tables, tag_batch(batch, run_id, batch_id))
-            replace_batch_sentiment(tables, tag_batch(score_batch(batch, scores), run_id, batch_id))
+            replace_batch_posts(tables, batch, run_id, batch_id)
+            replace_batch_sentiment(tables, score_batch(batch, scores), run_id, batch_id)
         finally:
             batch.unpersist()
 
