@@ -27,7 +27,7 @@ from moodscope.operators.joins import broadcast_if_small
 from moodscope.schemas import SENTIMENT_OUTPUT_COLUMNS
 
 
-def lexicon_scores(lexicon: DataFrame) -> DataFrame:
+def reduce_lexicon(lexicon: DataFrame) -> DataFrame:
     """One row per lexicon key: ``dictionary``, ``score_sum`` (values widened to
     double) and ``entries`` (number of lines holding the key)."""
     return lexicon.groupBy("dictionary").agg(
@@ -36,6 +36,15 @@ def lexicon_scores(lexicon: DataFrame) -> DataFrame:
     )
 
 
+def lexicon_scores(lexicon: DataFrame, lines: int | None = None) -> DataFrame:
+    """The reduced lexicon, hinted for broadcast when its size allows.
+
+    ``lines``, the number of lexicon lines when already known, bounds the
+    number of keys; otherwise the keys are counted.
+    """
+    return broadcast_if_small(reduce_lexicon(lexicon), known_rows=lines)
+
+
 def explode_tokens(
     posts: DataFrame, keys: Sequence[str] = ("tweet_id",), carry: Sequence[str] = (), text: str = "text"
 ) -> DataFrame:
@@ -48,10 +57,9 @@ def explode_tokens(
 
 
 def match_tokens(token_rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Token rows left-joined to the reduced lexicon; unmatched rows keep null scores."""
-    return token_rows.join(
-        broadcast_if_small(scores), token_rows["word"] == scores["dictionary"], "left"
-    ).drop("dictionary")
+    """Token rows left-joined to the reduced lexicon (:func:`lexicon_scores`);
+    unmatched rows keep null scores."""
+    return token_rows.join(scores, token_rows["word"] == scores["dictionary"], "left").drop("dictionary")
 
 
 def post_stats(

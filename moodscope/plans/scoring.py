@@ -20,19 +20,19 @@ from moodscope.plans import table_path
 from moodscope.plans.archive import posts
 from moodscope.session import fresh_folder, warehouse_root
 from moodscope.sinks.tables import ResultTables, append_posts, append_sentiment, create_result_tables
-from moodscope.sources.lexicon import load_lexicon, read_lexicon_lines
+from moodscope.sources.lexicon import check_lexicon, read_lexicon_lines
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
 
-def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated main lexicon."""
-    return load_lexicon(read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines")))
+def lexicon(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """The validated main lexicon and its number of lines."""
+    return check_lexicon(read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines")))
 
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main lexicon reduced to one row per key."""
-    return lexicon_scores(lexicon(spark, tables_dir))
+    """The main lexicon reduced to one row per key, broadcast when small."""
+    return lexicon_scores(*lexicon(spark, tables_dir))
 
 
 def english_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def run_batch_sentiment(
     files this run appended to the table.
     """
     tables = tables or ResultTables("batch")
-    lex = lexicon_scores(load_lexicon(lexicon_lines))
+    lex = lexicon_scores(*check_lexicon(lexicon_lines))
     create_result_tables(spark, tables)
     english = filter_language(archive)
     append_posts(spark, tables, located_posts(english))
@@ -110,14 +110,14 @@ def batch_region_sentiment(spark: SparkSession, tables_dir: str, region: str = "
 def lexicon_word_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per matched lexicon word: its occurrences in English posts, lexicon entries,
     matches, number of posts and mean value."""
-    lex = lexicon(spark, tables_dir)
+    lex, lines = lexicon(spark, tables_dir)
     per_key = lex.groupBy("dictionary").agg(
         F.count(F.lit(1)).alias("entries"),
         F.avg(F.col("sentiment_value").cast("double")).alias("mean_value"),
     )
     flat = flatten_posts(filter_language(posts(spark, tables_dir))).where(F.col("tweet_id").isNotNull())
     words = flat.select("tweet_id", F.explode(tokens("text")).alias("word"))
-    keys = broadcast_if_small(per_key)
+    keys = broadcast_if_small(per_key, known_rows=lines)
     hits = words.join(keys.select("dictionary"), words["word"] == keys["dictionary"], "left_semi")
     per_word = hits.groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("tweet_id").alias("posts")
@@ -175,7 +175,8 @@ def hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent non-empty English tokens that no lexicon key equals."""
-    keys = broadcast_if_small(lexicon(spark, tables_dir).select("dictionary").distinct())
+    lex, lines = lexicon(spark, tables_dir)
+    keys = broadcast_if_small(lex.select("dictionary").distinct(), known_rows=lines)
     counts = token_counts(filter_language(posts(spark, tables_dir)).select("text"))
     unmatched = counts.join(keys, counts["word"] == keys["dictionary"], "left_anti")
     order = [F.col("occurrences").desc(), F.col("word").asc()]

@@ -21,7 +21,7 @@ from moodscope.session import fresh_folder, warehouse_root
 from moodscope.sinks.preview import preview_per_group
 from moodscope.sinks.tables import ResultTables, read_run
 from moodscope.sources.feed import stream_log_files
-from moodscope.sources.lexicon import load_lexicon, read_lexicon_lines
+from moodscope.sources.lexicon import check_lexicon, read_lexicon_lines
 from moodscope.sources.text_lines import stream_text_line_files
 from moodscope.streaming.batches import read_run_files, run_until_done
 from moodscope.streaming.counts import (
@@ -128,7 +128,7 @@ def stream_batch_summary(spark: SparkSession, tables_dir: str, region: str = "UK
 def stream_event_time_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished one-minute windows of post time, with a ten-minute watermark."""
     lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
-    scores = lexicon_scores(load_lexicon(lines))
+    scores = lexicon_scores(*check_lexicon(lines))
     output = fresh_folder(spark, "outputs")
     query = start_event_time_sentiment(
         log_stream(spark, tables_dir), scores, output, fresh_folder(spark, "streams"), available_now=True

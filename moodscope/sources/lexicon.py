@@ -84,18 +84,24 @@ def validate_lexicon_lines(lines: DataFrame) -> DataFrame:
     return parse_lexicon_lines(lines).where(F.col("reason").isNotNull()).select("file", "line_no", "reason")
 
 
-def load_lexicon(lines: DataFrame, file: str = MAIN_LEXICON_FILE) -> DataFrame:
-    """Typed lexicon rows of ``file``, after validating every line of it.
+def check_lexicon(lines: DataFrame, file: str = MAIN_LEXICON_FILE) -> tuple[DataFrame, int]:
+    """Validate every line of ``file`` in one pass; return the typed rows and
+    their number.
 
-    Raises :class:`LexiconError` naming the first bad line; only that one row
-    reaches the driver.
+    Raises :class:`LexiconError` naming the first bad line.  Only one row of
+    counts reaches the driver; the line count also bounds the number of
+    distinct keys, which callers use to decide on broadcasting.
     """
     own = lines.where(F.col("file") == F.lit(file))
     parsed = parse_lexicon_lines(own)
-    bad = parsed.where(F.col("reason").isNotNull()).orderBy("line_no").select("file", "line_no", "reason").take(1)
-    if bad:
-        row = bad[0]
-        raise LexiconError(f"{row.file}:{row.line_no}: {row.reason}")
-    return parsed.select(
-        "dictionary", "rank", "sentiment_value", "other1", "other2", "other3", "other4"
-    )
+    first_bad = F.min(F.when(F.col("reason").isNotNull(), F.struct("line_no", "file", "reason")))
+    stats = parsed.agg(F.count(F.lit(1)).alias("n"), first_bad.alias("bad")).first()
+    if stats.bad is not None:
+        raise LexiconError(f"{stats.bad.file}:{stats.bad.line_no}: {stats.bad.reason}")
+    typed = parsed.select("dictionary", "rank", "sentiment_value", "other1", "other2", "other3", "other4")
+    return typed, int(stats.n)
+
+
+def load_lexicon(lines: DataFrame, file: str = MAIN_LEXICON_FILE) -> DataFrame:
+    """Typed lexicon rows of ``file``, after validating every line of it."""
+    return check_lexicon(lines, file)[0]

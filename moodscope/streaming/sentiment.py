@@ -29,7 +29,7 @@ from moodscope.operators.feed import parsed_posts
 from moodscope.operators.geofence import in_box
 from moodscope.operators.joins import broadcast_if_small
 from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, locate
-from moodscope.operators.sentiment import lexicon_scores, score_posts
+from moodscope.operators.sentiment import reduce_lexicon, score_posts
 from moodscope.sinks.tables import (
     ResultTables,
     create_result_tables,
@@ -37,7 +37,7 @@ from moodscope.sinks.tables import (
     replace_batch_sentiment,
 )
 from moodscope.sources.feed import only_topic
-from moodscope.sources.lexicon import load_lexicon
+from moodscope.sources.lexicon import check_lexicon
 from moodscope.streaming.batches import run_id_for, with_trigger
 
 
@@ -96,8 +96,8 @@ def start_sentiment_stream(
     settings = settings or SentimentStream()
     tables = tables or ResultTables("streaming")
     preset_region(settings.region)
-    scores = lexicon_scores(load_lexicon(lexicon_lines)).persist()
-    scores = broadcast_if_small(scores)
+    lexicon, lines = check_lexicon(lexicon_lines)
+    scores = broadcast_if_small(reduce_lexicon(lexicon).persist(), known_rows=lines)
     create_result_tables(spark, tables)
     run_id = run_id_for(checkpoint)
 
