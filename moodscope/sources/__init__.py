@@ -1 +1,20 @@
 """Readers for posts, lexicon lines, message logs and text lines, in batch and as streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read in fewer partitions than the cluster has cores.
+
+    A small file can be a single split, which leaves all but one core idle
+    for the token work that follows.  Such an input is redistributed
+    round-robin over all cores (after Catalyst pushes filters and column
+    pruning below the repartition).  A large input already has at least as
+    many splits as cores and is returned unchanged, with no shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

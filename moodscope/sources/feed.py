@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from moodscope.schemas import LOG_MESSAGE, POST_JSON
 from moodscope.functions.text import decode_utf8
+from moodscope.sources import spread
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Archived log records stored as a columnar table."""
-    return spark.read.schema(LOG_MESSAGE).parquet(path)
+    return spread(spark.read.schema(LOG_MESSAGE).parquet(path))
 
 
 def stream_log_files(

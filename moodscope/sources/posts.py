@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodscope.schemas import POST_JSON, POSTS_ARCHIVE
+from moodscope.sources import spread
 
 # JSON posts: the feed fields plus deletion notices.
 POST_JSON_WITH_DELETE = T.StructType(list(POST_JSON.fields) + [POSTS_ARCHIVE["delete"]])
@@ -20,7 +21,7 @@ POST_JSON_WITH_DELETE = T.StructType(list(POST_JSON.fields) + [POSTS_ARCHIVE["de
 
 def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The post archive at ``path`` (a Parquet or ORC table of nested posts)."""
-    return spark.read.schema(POSTS_ARCHIVE).format(fmt).load(path)
+    return spread(spark.read.schema(POSTS_ARCHIVE).format(fmt).load(path))
 
 
 def _with_post_time(df: DataFrame) -> DataFrame:

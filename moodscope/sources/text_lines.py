@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.schemas import TEXT_LINE
+from moodscope.sources import spread
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines stored as a table of (path, line_no, value, modified_at)."""
-    return spark.read.schema(TEXT_LINE).parquet(path)
+    return spread(spark.read.schema(TEXT_LINE).parquet(path))
 
 
 def read_text_files(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:

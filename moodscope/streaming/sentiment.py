@@ -16,6 +16,7 @@ leaves exactly one copy of its rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -40,6 +41,8 @@ from moodscope.sources.feed import only_topic
 from moodscope.sources.lexicon import check_lexicon
 from moodscope.streaming.batches import run_id_for, with_trigger
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class SentimentStream:
@@ -102,10 +105,12 @@ def start_sentiment_stream(
     run_id = run_id_for(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.persist()
         try:
+            kept = batch.count()
+            log.info("run %s batch %d: %d posts kept", run_id, batch_id, kept)
+            if kept == 0:
+                return
             replace_batch_posts(tables, batch, run_id, batch_id)
             replace_batch_sentiment(tables, score_batch(batch, scores), run_id, batch_id)
         finally:
