@@ -37,7 +37,7 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     A lexicon file is a bounded dimension (about ten thousand lines), so each
     file is read whole to number its lines.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"),

@@ -172,3 +172,40 @@ def test_stream_text_lines(spark, tables_dir):
     expect = [(r["path"], r["line_no"], r["value"]) for r in brute.table(tables_dir, "text_lines")]
     ok, msg = same_rows(streams.stream_text_lines(spark, tables_dir).collect(), expect)
     assert ok, msg
+
+
+def test_stream_event_time_sentiment(spark, tables_dir, messages, lex):
+    import datetime as dt
+
+    posts = []
+    for m in messages:
+        if m["topic"] != "tweets":
+            continue
+        ok, p = brute.parse_post(m["value"])
+        if not ok or p["lang"] != "en" or p["tweet_id"] is None:
+            continue
+        try:
+            ms = int(p["timestamp_ms"])
+        except (TypeError, ValueError):
+            continue
+        posts.append((dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms), p))
+    if not posts:
+        pytest.skip("no timed posts")
+    watermark = max(t for t, _ in posts) - dt.timedelta(minutes=10)
+    windows = collections.defaultdict(lambda: [0, 0, 0.0, set()])
+    for t, p in posts:
+        start = t.replace(second=0, microsecond=0)
+        for tok in brute.tokens(p["text"]):
+            w = windows[start]
+            w[0] += 1
+            w[1] += len(lex.get(tok, []))
+            w[2] += sum(lex.get(tok, []))
+            w[3].add(p["tweet_id"])
+    expect = {s: v for s, v in windows.items() if s + dt.timedelta(minutes=1) <= watermark}
+    got = {r.window_start: r for r in streams.stream_event_time_sentiment(spark, tables_dir).collect()}
+    assert set(got) == set(expect)
+    for s, (toks, matches, total, ids) in expect.items():
+        r = got[s]
+        assert (r.tokens, r.matches) == (toks, matches)
+        assert r.mean_sentiment == pytest.approx(total / matches if matches else None)
+        assert abs(r.posts - len(ids)) <= max(2, 0.05 * len(ids))
