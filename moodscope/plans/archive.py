@@ -48,31 +48,50 @@ def language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _fingerprint(value, name: str) -> list:
+    """Two independently seeded 64-bit hashes of ``value`` (128 bits in all)."""
+    return [F.xxhash64(F.lit(seed), value).alias(f"{name}{seed}") for seed in (1, 2)]
+
+
 def duplicate_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids stored on two or more rows, with how many distinct texts they carry
     and whether all copies are equal in every column.
 
-    One aggregation per id: copies are identical when, for every column,
-    either all values are null or none is and the smallest equals the largest.
+    Rows are compared by 128-bit fingerprints (two seeded 64-bit hashes): of
+    the text, with null as its own value, and of the whole row's JSON form,
+    which keeps null positions inside arrays and structs.  Fixed-width keys
+    let every step be a hash aggregation that combines map-side, so the
+    archive itself is never shuffled; only a few longs per distinct row and
+    partition are.  The fingerprint rows are hash-partitioned by id once; all
+    three aggregation levels then reuse that partitioning without another
+    shuffle (ids are not skewed: a post is stored at most a few times).
     """
     raw = posts(spark, tables_dir).where(F.col("id").isNotNull())
-    same = [
-        (F.count(c) == 0) | ((F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c)))
-        for c in raw.columns
-        if c != "id"
-    ]
-    identical = same[0]
-    for s in same[1:]:
-        identical = identical & s
+    others = [c for c in raw.columns if c != "id"]
+    keyed = raw.select(
+        "id",
+        F.col("text").isNull().alias("null_text"),
+        *_fingerprint(F.col("text"), "text"),
+        *_fingerprint(F.to_json(F.struct(*others)), "row"),
+    )
+    rows = keyed.repartition("id").groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n"))
+    texts = rows.groupBy("id", "null_text", "text1", "text2").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("row_kinds")
+    )
     return (
-        raw.groupBy("id")
+        texts.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            (F.count_distinct("text") + F.max(F.col("text").isNull().cast("int"))).alias("distinct_texts"),
-            identical.alias("identical"),
+            F.sum("n").alias("copies"),
+            F.count(F.lit(1)).alias("distinct_texts"),
+            F.sum("row_kinds").alias("row_kinds"),
         )
         .where(F.col("copies") >= 2)
-        .select("id", "copies", F.col("distinct_texts").cast("long"), "identical")
+        .select(
+            "id",
+            F.col("copies").cast("long"),
+            F.col("distinct_texts").cast("long"),
+            (F.col("row_kinds") == 1).alias("identical"),
+        )
     )
 
 
