@@ -55,3 +55,9 @@ def is_reachable_key(word: Column | str) -> Column:
 def decode_utf8(raw: Column | str) -> Column:
     """Decode bytes as UTF-8, replacing invalid byte sequences with U+FFFD."""
     return F.make_valid_utf8(_col(raw).cast("string"))
+
+
+def hashtags(text: Column | str) -> Column:
+    """Cleaned tokens of the words of ``text`` that start with ``#`` (empty ones dropped)."""
+    tagged = F.filter(split_words(text), lambda w: w.startswith("#"))
+    return F.filter(F.transform(tagged, clean_token), lambda t: t != F.lit(""))

@@ -314,6 +314,27 @@ SELECT make_timestamp(epoch_us(modified_at) - epoch_us(modified_at) % 1000000) A
 FROM text_lines WHERE contains(value, 'the')"""
 
 
+HASHTAG_SENTIMENT_SQL = f"""{_with(LEXICON_LINES_TYPED_CTE, ENGLISH_LOCATED_CTE, ENGLISH_TOKENS_CTE, SENTIMENT_CTE)},
+tags AS (
+  SELECT DISTINCT tweet_id, {_TOKEN.format(p="piece")} AS hashtag
+  FROM pieces WHERE starts_with(piece, '#')),
+used AS (SELECT * FROM tags WHERE hashtag <> '')
+SELECT hashtag, count(*) AS scored_posts, avg(sentiment_value) AS mean_sentiment,
+       sum(matched_words) AS total_matches
+FROM sentiment JOIN used USING (tweet_id) GROUP BY hashtag"""
+
+REGION_HOURLY_SENTIMENT_SQL = f"""{_with(LEXICON_LINES_TYPED_CTE, ENGLISH_LOCATED_CTE, REGIONS_CTE)},
+tagged AS (SELECT region, l.* FROM located l, regions WHERE {_IN_REGION}),
+pieces AS (SELECT region, tweet_id, unnest({_PIECES.format(t="text")}) AS piece FROM tagged WHERE tweet_id IS NOT NULL),
+tokens AS (SELECT region, tweet_id, {_TOKEN.format(p="piece")} AS word FROM pieces),
+scores AS (SELECT region, tweet_id, avg(sentiment_value::DOUBLE) AS sentiment_value
+           FROM tokens JOIN lexicon ON word = dictionary GROUP BY ALL),
+posted AS (SELECT region, tweet_id, min(created_at) AS t FROM tagged WHERE tweet_id IS NOT NULL GROUP BY ALL)
+SELECT region, make_timestamp(epoch_us(t) - epoch_us(t) % 3600000000) AS hour_start,
+       count(*) AS scored_posts, avg(sentiment_value) AS mean_sentiment
+FROM scores JOIN posted USING (region, tweet_id) WHERE t IS NOT NULL GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL keyed by the job it states."""
     return {
@@ -354,4 +375,6 @@ def reference_sql() -> dict[str, str]:
         "tumbling_batch_assignment": TUMBLING_BATCHES_SQL,
         "stream_file_word_count": FILE_WORD_COUNTS_SQL,
         "stream_lines_containing": STREAM_LINES_WITH_THE_SQL,
+        "hashtag_sentiment": HASHTAG_SENTIMENT_SQL,
+        "region_hourly_sentiment": REGION_HOURLY_SENTIMENT_SQL,
     }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.functions.geo import region as preset_region
-from moodscope.functions.text import tokens
+from moodscope.functions.text import hashtags, tokens
 from moodscope.functions.time import utc_hour
 from moodscope.operators.counts import token_counts, top_n
 from moodscope.operators.geofence import in_region, tag_regions
@@ -286,6 +286,57 @@ def sample_posts_sentiment(
     return rows.agg(F.count(F.lit(1)).alias("sampled"), F.avg("sentiment_value").alias("mean_sentiment"))
 
 
+def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hashtag: scored English ids using it, their mean sentiment and matches.
+
+    A post's hashtags are the cleaned tokens of its words starting with ``#``,
+    pooled over the rows of its id; they are gathered in the scoring
+    aggregation itself, so no second pass over the posts is needed.
+    """
+    flat = flatten_posts(filter_language(posts(spark, tables_dir)))
+    scored = score_posts(
+        flat.select("tweet_id", "text", hashtags("text").alias("tags")),
+        scores(spark, tables_dir),
+        carry={"tags": F.array_distinct(F.flatten(F.collect_set("tags")))},
+        carry_columns=["tags"],
+    )
+    per_tag = scored.select("sentiment_value", "matched_words", F.explode("tags").alias("hashtag"))
+    return per_tag.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("scored_posts"),
+        F.avg("sentiment_value").alias("mean_sentiment"),
+        F.sum("matched_words").alias("total_matches"),
+    )
+
+
+def region_hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per preset region and UTC hour: scored ids and their mean sentiment.
+
+    Each region is scored as :func:`batch_region_sentiment` does, all regions
+    in one pass; an id's hour is that of its earliest post time among its
+    rows inside the region, and ids without a post time are left out.
+    """
+    located = flatten_posts(filter_language(posts(spark, tables_dir)), "created_at")
+    tagged = tag_regions(
+        located.select(
+            "tweet_id",
+            "text",
+            "created_at",
+            F.coalesce("gl_latitude", "bb_latitude").alias("latitude"),
+            F.coalesce("gl_longitude", "bb_longitude").alias("longitude"),
+        )
+    )
+    scored = score_posts(
+        tagged.select("region", "tweet_id", "text", "created_at"),
+        scores(spark, tables_dir),
+        keys=["region"],
+        carry={"posted": F.min("created_at")},
+        carry_columns=["created_at"],
+    ).where(F.col("posted").isNotNull())
+    return scored.groupBy("region", utc_hour(F.col("posted")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("scored_posts"), F.avg("sentiment_value").alias("mean_sentiment")
+    )
+
+
 def preview_sentiment(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
     """A few sentiment rows for inspection, in no particular order."""
     from moodscope.sinks.preview import preview_rows

@@ -40,4 +40,6 @@ JOBS = {
     "tumbling_batch_assignment": feed.tumbling_batch_assignment,
     "stream_file_word_count": streams.stream_file_word_count,
     "stream_lines_containing": streams.stream_lines_containing,
+    "hashtag_sentiment": scoring.hashtag_sentiment,
+    "region_hourly_sentiment": scoring.region_hourly_sentiment,
 }
