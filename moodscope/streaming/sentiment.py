@@ -29,7 +29,7 @@ from moodscope.functions.time import tumbling_start
 from moodscope.operators.feed import parsed_posts
 from moodscope.operators.geofence import in_box
 from moodscope.operators.joins import broadcast_if_small
-from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, locate
+from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, flatten_posts, locate
 from moodscope.operators.sentiment import reduce_lexicon, score_posts
 from moodscope.sinks.tables import (
     ResultTables,
@@ -55,11 +55,23 @@ class SentimentStream:
     lang: str = ENGLISH
 
 
+def timed_flat_posts(stream: DataFrame, topic: str) -> DataFrame:
+    """Flat posts with the ``timestamp`` that places them in a batch.
+
+    ``stream`` is either log records (the post JSON in ``value``, message time
+    in ``timestamp``) or nested posts such as JSON post files, whose post time
+    ``created_at`` is used.
+    """
+    if "value" in stream.columns:
+        return parsed_posts(only_topic(stream, topic), "timestamp")
+    return flatten_posts(stream, "created_at").withColumnRenamed("created_at", "timestamp")
+
+
 def kept_posts(messages: DataFrame, settings: SentimentStream) -> DataFrame:
     """Located posts of the stream that pass the language, region and keyword
     filters, with ``batch_start``, the start of their message-time batch."""
     box = preset_region(settings.region)
-    flat = parsed_posts(only_topic(messages, settings.topic), "timestamp")
+    flat = timed_flat_posts(messages, settings.topic)
     located = locate(filter_language(flat, settings.lang), "timestamp")
     kept = in_box(located, box)
     if settings.keywords:
@@ -93,6 +105,8 @@ def start_sentiment_stream(
 ) -> tuple[StreamingQuery, str]:
     """Start the job on the streaming frame ``messages``; returns the query and its run id.
 
+    ``messages`` holds log records or nested posts (see :func:`timed_flat_posts`).
+
     The region is checked and the lexicon validated before the stream starts,
     so a bad region or lexicon line fails at once.
     """

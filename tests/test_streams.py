@@ -103,3 +103,25 @@ def test_unknown_region_fails_at_start(spark, tmp_path, lexicon_lines):
     messages = stream_log_files(spark, str(tmp_path), file_glob="*.parquet")
     with pytest.raises(ValueError):
         start_sentiment_stream(spark, messages, lexicon_lines, str(tmp_path / "ck"), settings=SentimentStream(region="Atlantis"))
+
+
+def test_sentiment_stream_from_json_post_files(spark, tmp_path, lexicon_lines):
+    from moodscope.sources.posts import stream_posts_json
+
+    src = tmp_path / "posts"
+    os.makedirs(src)
+    # Made-up posts for the test; post time in epoch milliseconds.
+    (src / "a.json").write_text(
+        '{"id":1,"lang":"en","text":"happy sad","timestamp_ms":"1772323201000","coordinates":{"coordinates":[-0.125,51.5]}}\n'
+        '{"id":2,"lang":"en","text":"happy","timestamp_ms":"1772323201000","coordinates":{"coordinates":[10.0,51.5]}}\n',
+        encoding="utf-8",
+    )
+    tables = ResultTables("streaming", root=str(tmp_path / "tables"), database="jsonstream")
+    q, run = start_sentiment_stream(
+        spark, stream_posts_json(spark, str(src)), lexicon_lines, str(tmp_path / "ck"), tables,
+        SentimentStream(region="London"), available_now=True,
+    )
+    run_until_done(q)
+    rows = read_run(spark, tables.sentiment, run).collect()
+    assert [(r.tweet_id, r.matched_words, r.sentiment_value) for r in rows] == [(1, 2, 5.375)]
+    assert rows[0].batch_start == dt.datetime(2026, 3, 1, 0, 0, 0)
