@@ -121,7 +121,7 @@ def score_posts(
 
 
 def sentiment(posts: DataFrame, scores: DataFrame) -> DataFrame:
-    """The sentiment output: one row per scored tweet id, the five contract columns."""
+    """The sentiment output: one row per scored tweet id, the five output columns."""
     return score_posts(posts, scores).select(*SENTIMENT_OUTPUT_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating what the batch jobs return.
+"""Expected-result SQL for DuckDB, stating what the batch jobs return.
 
 Each constant computes one job's result over the input tables registered as
 views under their own names (``posts``, ``lexicon_lines``, ``text_lines``,
@@ -335,8 +335,8 @@ SELECT region, make_timestamp(epoch_us(t) - epoch_us(t) % 3600000000) AS hour_st
 FROM scores JOIN posted USING (region, tweet_id) WHERE t IS NOT NULL GROUP BY ALL"""
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL keyed by the job it states."""
+def expected_sql() -> dict[str, str]:
+    """Expected-result SQL keyed by the job it states."""
     return {
         "flatten_posts": FLAT_POSTS_SQL,
         "batch_located_posts": LOCATED_POSTS_SQL,

@@ -120,7 +120,7 @@ LEXICON_DDL = (
     "other2 STRING, other3 STRING, other4 STRING"
 )
 
-# Result tables: the data contract of the two outputs.
+# Result tables: the fixed schemas of the two outputs.
 POSTS_OUTPUT_DDL = (
     "tweet_id BIGINT, lang STRING, user_id BIGINT, user_name STRING, "
     "latitude DOUBLE, longitude DOUBLE, text STRING"

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query, as multisets of rows."""
+"""Compare a Spark result with a DuckDB query of the expected result, as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The batch jobs that have reference SQL, by the name of their result."""
+"""The batch jobs that have expected-result SQL, by the name of their result."""
 
 from moodscope.plans import archive, feed, lexicon, scoring, streams, text
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import compare
 from moodscope.plans import scoring
 from moodscope.plans.archive import batch_located_posts
-from moodscope.plans.reference_sql import ENGLISH_SENTIMENT_SQL, LOCATED_POSTS_SQL
+from moodscope.plans.expected_sql import ENGLISH_SENTIMENT_SQL, LOCATED_POSTS_SQL
 from moodscope.sinks.tables import ResultTables, create_result_tables
 
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python brute force at sf0.01."""
+"""Jobs without expected-result SQL, checked against plain-Python brute force at sf0.01."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL states."""
+"""Every job with expected-result SQL returns exactly the rows the SQL states."""
 
 from __future__ import annotations
 
@@ -6,22 +6,22 @@ import pytest
 
 from compare import compare
 from jobs import JOBS
-from moodscope.plans.reference_sql import reference_sql
+from moodscope.plans.expected_sql import expected_sql
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
-def test_every_reference_has_a_job():
+def test_every_statement_has_a_job():
     assert set(SQL) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sf001(spark, sf001, name):
+def test_matches_sql_sf001(spark, sf001, name):
     ok, msg = compare(JOBS[name](spark, sf001), SQL[name], sf001)
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_odd(spark, odd, name):
+def test_matches_sql_odd(spark, odd, name):
     ok, msg = compare(JOBS[name](spark, odd), SQL[name], odd)
     assert ok, msg
