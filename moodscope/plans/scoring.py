@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions.geo import region as preset_region
@@ -184,14 +184,21 @@ def unmatched_top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> D
 
 
 def top_sentiment_posts(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
-    """The ``n`` happiest and ``n`` saddest scored posts, ties by tweet id."""
+    """The ``n`` happiest and ``n`` saddest scored posts, ties by tweet id.
+
+    One scoring pass: every scored row is paired with both directions and
+    ranked per direction.  Spark's window group limit keeps only ``n`` rows
+    per direction in each partition before the shuffle.
+    """
     rows = english_sentiment(spark, tables_dir).select("tweet_id", "sentiment_value", "matched_words")
-    top = top_n(rows, n, [F.col("sentiment_value").desc(), F.col("tweet_id").asc()])
-    bottom = top_n(rows, n, [F.col("sentiment_value").asc(), F.col("tweet_id").asc()])
-    cols = ["rank", "tweet_id", "sentiment_value", "matched_words"]
-    return top.select(F.lit("top").alias("direction"), *cols).unionByName(
-        bottom.select(F.lit("bottom").alias("direction"), *cols)
-    )
+    paired = rows.select(F.explode(F.array(F.lit("top"), F.lit("bottom"))).alias("direction"), "*")
+    top = F.col("direction") == F.lit("top")
+    sv = F.col("sentiment_value")
+    # NaN sorts above every number: first when descending, last when ascending.
+    nan_rank = F.when(F.isnan(sv), F.when(top, 0).otherwise(1)).otherwise(F.when(top, 1).otherwise(0))
+    w = Window.partitionBy("direction").orderBy(nan_rank, F.when(top, -sv).otherwise(sv), F.col("tweet_id"))
+    ranked = paired.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return ranked.select("direction", "rank", "tweet_id", "sentiment_value", "matched_words")
 
 
 def sentiment_histogram(spark: SparkSession, tables_dir: str, width: float = 0.5) -> DataFrame:

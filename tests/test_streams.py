@@ -125,3 +125,24 @@ def test_sentiment_stream_from_json_post_files(spark, tmp_path, lexicon_lines):
     rows = read_run(spark, tables.sentiment, run).collect()
     assert [(r.tweet_id, r.matched_words, r.sentiment_value) for r in rows] == [(1, 2, 5.375)]
     assert rows[0].batch_start == dt.datetime(2026, 3, 1, 0, 0, 0)
+
+
+def test_line_copy_restart_has_no_loss_or_repeats(spark, tmp_path):
+    from moodscope.streaming.counts import read_file_sink, start_line_copy
+
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = [(f"f{i}", n, f"line {i}.{n}", T0 + dt.timedelta(seconds=i)) for i in range(4) for n in (1, 2)]
+
+    def run():
+        lines = stream_text_line_files(spark, src, file_glob="*.parquet", max_files_per_trigger=1)
+        run_until_done(start_line_copy(lines.select("path", "line_no", "value"), out, ck, available_now=True))
+
+    stage(spark, rows[:4], TEXT_LINE, src, "b1")
+    run()
+    stage(spark, rows[4:], TEXT_LINE, src, "b2")
+    run()
+    run()
+    got = sorted((r.path, r.line_no, r.value) for r in read_file_sink(spark, out).collect())
+    assert got == sorted((p, n, v) for p, n, v, _ in rows)
