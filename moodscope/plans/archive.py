@@ -62,9 +62,9 @@ def duplicate_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     which keeps null positions inside arrays and structs.  Fixed-width keys
     let every step be a hash aggregation that combines map-side, so the
     archive itself is never shuffled; only a few longs per distinct row and
-    partition are.  The fingerprint rows are hash-partitioned by id once; all
-    three aggregation levels then reuse that partitioning without another
-    shuffle (ids are not skewed: a post is stored at most a few times).
+    partition are.  Each of the three levels (distinct rows, distinct texts,
+    ids) combines map-side before its shuffle, so even an id stored on a
+    large share of all rows never lands whole in one task.
     """
     raw = posts(spark, tables_dir).where(F.col("id").isNotNull())
     others = [c for c in raw.columns if c != "id"]
@@ -74,7 +74,7 @@ def duplicate_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         *_fingerprint(F.col("text"), "text"),
         *_fingerprint(F.to_json(F.struct(*others)), "row"),
     )
-    rows = keyed.repartition("id").groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n"))
     texts = rows.groupBy("id", "null_text", "text1", "text2").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("row_kinds")
     )
