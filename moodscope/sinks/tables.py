@@ -55,10 +55,25 @@ class ResultTables:
         return self.mode == "streaming"
 
 
-def _location(tables: ResultTables, name: str) -> str:
+def _folder(tables: ResultTables, name: str) -> str | None:
     if tables.root is None:
+        return None
+    return f"{tables.root.rstrip('/')}/{name.replace('.', '/')}"
+
+
+def _location(spark: SparkSession, tables: ResultTables, name: str) -> str:
+    """LOCATION clause for an external table, making its folder if needed.
+
+    The folder is made through the Hadoop file system of the path, so this
+    works the same on local disks, HDFS and object stores.
+    """
+    folder = _folder(tables, name)
+    if folder is None:
         return ""
-    return f" LOCATION '{tables.root.rstrip('/')}/{name.replace('.', '/')}'"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    return f" LOCATION '{folder}'"
 
 
 def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
@@ -76,7 +91,7 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
             ddl = "batch_start TIMESTAMP, " + ddl
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl}{extra}) USING ORC"
-            f" OPTIONS (compression 'snappy'){parts}{_location(tables, name)}"
+            f" OPTIONS (compression 'snappy'){parts}{_location(spark, tables, name)}"
         )
 
 
