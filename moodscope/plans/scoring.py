@@ -67,7 +67,7 @@ def run_batch_sentiment(
     written = sorted(set(spark.table(tables.sentiment).inputFiles()) - before)
     if not written:
         return spark.createDataFrame([], spark.table(tables.sentiment).schema)
-    return spark.read.schema(spark.table(tables.sentiment).schema).orc(*written)
+    return spark.read.schema(spark.table(tables.sentiment).schema).orc(written)
 
 
 def batch_tables(spark: SparkSession) -> ResultTables:

@@ -45,3 +45,16 @@ def test_rerun_job_stores_every_row_twice(spark, sf001):
     assert out.where(F.col("copies") != 2).count() == 0
     ok, msg = compare(out.drop("copies"), ENGLISH_SENTIMENT_SQL, sf001)
     assert ok, msg
+
+
+def test_job_returns_every_row_when_it_writes_many_files(spark, sf001, tmp_path):
+    tables = ResultTables("batch", root=str(tmp_path), database="manyfiles")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = scoring.batch_sentiment_job(spark, sf001, tables)
+        files = glob.glob(os.path.join(str(tmp_path), "manyfiles", "ademo_sentiment_batch", "*.orc"))
+        assert len(files) > 1
+        ok, msg = compare(rows, ENGLISH_SENTIMENT_SQL, sf001)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert ok, msg
