@@ -27,6 +27,6 @@ def quarantine_reason(parsed: DataFrame):
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot become posts: all message columns plus ``reason``."""
-    parsed = parse_posts(messages)
+    parsed = parse_posts(messages, with_keys=True)
     cols = [c for c in messages.columns]
     return parsed.select(*cols, quarantine_reason(parsed).alias("reason")).where(F.col("reason").isNotNull())

@@ -17,7 +17,7 @@ from moodscope.functions.geo import region as preset_region
 from moodscope.operators.sentiment import lexicon_scores
 from moodscope.plans import table_path
 from moodscope.schemas import POSTS_OUTPUT_COLUMNS, SENTIMENT_OUTPUT_COLUMNS
-from moodscope.session import fresh_folder, warehouse_root
+from moodscope.session import fresh_folder, is_folder, warehouse_root
 from moodscope.sinks.preview import preview_per_group
 from moodscope.sinks.tables import ResultTables, read_run
 from moodscope.sources.feed import stream_log_files
@@ -38,12 +38,25 @@ from moodscope.streaming.sentiment import SentimentStream, start_sentiment_strea
 DEFAULT_KEYWORDS = ("the", "happy", "mood")
 
 
+def _replay_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file filter that stream the table ``name``: its own folder
+    of part files, or the single file of that name in ``tables_dir``."""
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
+        return path, "*.parquet"
+    return tables_dir.rstrip("/"), f"{name}.parquet"
+
+
 def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_log_files(spark, tables_dir.rstrip("/"), file_glob="feed_messages.parquet")
+    """The archived log table replayed as a file stream."""
+    folder, glob = _replay_source(spark, tables_dir, "feed_messages")
+    return stream_log_files(spark, folder, file_glob=glob)
 
 
 def line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_text_line_files(spark, tables_dir.rstrip("/"), file_glob="text_lines.parquet")
+    """The landed text-line table replayed as a file stream."""
+    folder, glob = _replay_source(spark, tables_dir, "text_lines")
+    return stream_text_line_files(spark, folder, file_glob=glob)
 
 
 def streaming_tables(spark: SparkSession) -> ResultTables:

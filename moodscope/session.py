@@ -35,3 +35,11 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Folder of the session catalog's tables (``spark.sql.warehouse.dir``)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
