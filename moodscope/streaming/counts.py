@@ -16,7 +16,7 @@ from moodscope.functions.time import tumbling_start
 from moodscope.operators.counts import lines_containing, word_counts
 from moodscope.sinks.preview import preview_per_group
 from moodscope.sources.feed import decode_lines, only_topic
-from moodscope.streaming.batches import replace_batch_files, run_id_for, with_trigger
+from moodscope.streaming.batches import read_run_files, replace_batch_files, run_id_for, with_trigger
 
 
 def bucketed(lines: DataFrame, time_col: str, seconds: int, value: str = "value") -> DataFrame:
@@ -36,6 +36,7 @@ def _start_batch_job(
     checkpoint: str,
     processing_seconds: int | None,
     available_now: bool,
+    print_rows: int | None = None,
 ) -> tuple[StreamingQuery, str]:
     run_id = run_id_for(checkpoint)
 
@@ -43,6 +44,11 @@ def _start_batch_job(
         if batch.isEmpty():
             return
         replace_batch_files(per_batch(batch), output, run_id, batch_id)
+        if print_rows:
+            print(f"-- batch {batch_id}")
+            read_run_files(batch.sparkSession, output, run_id).where(
+                F.col("batch_id") == F.lit(int(batch_id))
+            ).drop("run_id", "batch_id").show(print_rows, truncate=False)
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_seconds, available_now).start(), run_id
@@ -55,15 +61,23 @@ def start_word_count(
     checkpoint: str,
     seconds: int = 1,
     available_now: bool = False,
+    print_rows: int | None = None,
 ) -> tuple[StreamingQuery, str]:
     """Word frequencies per ``seconds``-long bucket, counted afresh in every batch.
 
     Results land under ``output`` as (batch_start, word, count) partitioned by
-    run and micro-batch.
+    run and micro-batch; ``print_rows`` also prints that many of each batch's
+    counts, unordered.
     """
     source = bucketed(lines, time_col, seconds)
     return _start_batch_job(
-        source, lambda b: word_counts(b, keys=["batch_start"]), output, checkpoint, seconds, available_now
+        source,
+        lambda b: word_counts(b, keys=["batch_start"]),
+        output,
+        checkpoint,
+        seconds,
+        available_now,
+        print_rows,
     )
 
 
@@ -75,11 +89,19 @@ def start_line_echo(
     seconds: int = 8,
     rows: int = 10,
     available_now: bool = False,
+    print_rows: int | None = None,
 ) -> tuple[StreamingQuery, str]:
-    """At most ``rows`` lines of every ``seconds``-long bucket, which ones open."""
+    """At most ``rows`` lines of every ``seconds``-long bucket, which ones open;
+    ``print_rows`` also prints them as each batch completes."""
     source = bucketed(lines, time_col, seconds)
     return _start_batch_job(
-        source, lambda b: preview_per_group(b, ["batch_start"], rows), output, checkpoint, seconds, available_now
+        source,
+        lambda b: preview_per_group(b, ["batch_start"], rows),
+        output,
+        checkpoint,
+        seconds,
+        available_now,
+        print_rows,
     )
 
 

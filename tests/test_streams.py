@@ -146,3 +146,16 @@ def test_line_copy_restart_has_no_loss_or_repeats(spark, tmp_path):
     run()
     got = sorted((r.path, r.line_no, r.value) for r in read_file_sink(spark, out).collect())
     assert got == sorted((p, n, v) for p, n, v, _ in rows)
+
+
+def test_word_count_prints_each_batch(spark, tmp_path, capsys):
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    stage(spark, [("f1", 1, "a a b", T0)], TEXT_LINE, src, "b1")
+    lines = stream_text_line_files(spark, src, file_glob="*.parquet")
+    q, _ = start_word_count(
+        lines, "modified_at", str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True, print_rows=10
+    )
+    run_until_done(q)
+    out = capsys.readouterr().out
+    assert "-- batch 0" in out and "|a   |2    |" in out
