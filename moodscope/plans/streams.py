@@ -33,7 +33,7 @@ from moodscope.streaming.counts import (
     start_word_count,
 )
 from moodscope.streaming.event_time import start_event_time_sentiment
-from moodscope.streaming.sentiment import SentimentStream, start_sentiment_stream
+from moodscope.streaming.sentiment import SentimentStream, start_region_batch_counts, start_sentiment_stream
 
 DEFAULT_KEYWORDS = ("the", "happy", "mood")
 
@@ -138,6 +138,16 @@ def stream_batch_summary(spark: SparkSession, tables_dir: str, region: str = "UK
     )
 
 
+def stream_region_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept English posts per 25-second batch in each preset region, from one stream."""
+    output = fresh_folder(spark, "outputs")
+    query, run_id = start_region_batch_counts(
+        log_stream(spark, tables_dir), output, fresh_folder(spark, "streams"), available_now=True
+    )
+    run_until_done(query)
+    return read_run_files(spark, output, run_id).select("batch_start", "region", "posts")
+
+
 def stream_event_time_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished one-minute windows of post time, with a ten-minute watermark."""
     lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodscope.functions.geo import region as preset_region
 from moodscope.functions.time import tumbling_start
 from moodscope.operators.feed import parsed_posts
-from moodscope.operators.geofence import in_box
+from moodscope.operators.geofence import in_box, tag_regions
 from moodscope.operators.joins import broadcast_if_small
 from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, flatten_posts, locate
 from moodscope.operators.sentiment import reduce_lexicon, score_posts
@@ -39,7 +39,7 @@ from moodscope.sinks.tables import (
 )
 from moodscope.sources.feed import only_topic
 from moodscope.sources.lexicon import check_lexicon
-from moodscope.streaming.batches import run_id_for, with_trigger
+from moodscope.streaming.batches import replace_batch_files, run_id_for, with_trigger
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +88,34 @@ def kept_posts(messages: DataFrame, settings: SentimentStream) -> DataFrame:
     )
 
 
+def start_region_batch_counts(
+    messages: DataFrame,
+    output: str,
+    checkpoint: str,
+    batch_seconds: int = 25,
+    topic: str = "tweets",
+    available_now: bool = False,
+) -> tuple[StreamingQuery, str]:
+    """Kept English posts per batch and preset region, all regions in one stream.
+
+    Each micro-batch tags every located post with the regions containing it
+    and counts per (batch_start, region); the counts land under ``output``
+    partitioned by run and micro-batch, replaced on replay.
+    """
+    flat = timed_flat_posts(messages, topic)
+    located = locate(filter_language(flat), "timestamp").select(
+        tumbling_start(F.col("timestamp"), batch_seconds).alias("batch_start"), "latitude", "longitude"
+    )
+    run_id = run_id_for(checkpoint)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = tag_regions(batch).groupBy("batch_start", "region").agg(F.count(F.lit(1)).alias("posts"))
+        replace_batch_files(counts, output, run_id, batch_id)
+
+    writer = located.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, batch_seconds, available_now).start(), run_id
+
+
 def score_batch(batch: DataFrame, scores: DataFrame) -> DataFrame:
     """Sentiment rows of one micro-batch of kept posts, per (batch_start, tweet_id)."""
     return score_posts(batch.select("batch_start", "tweet_id", "text"), scores, keys=["batch_start"])

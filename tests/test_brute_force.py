@@ -209,3 +209,23 @@ def test_stream_event_time_sentiment(spark, tables_dir, messages, lex):
         assert (r.tokens, r.matches) == (toks, matches)
         assert r.mean_sentiment == pytest.approx(total / matches if matches else None)
         assert abs(r.posts - len(ids)) <= max(2, 0.05 * len(ids))
+
+
+def test_stream_region_batch_counts(spark, tables_dir, messages):
+    counts = collections.Counter()
+    for m in messages:
+        if m["topic"] != "tweets":
+            continue
+        ok, p = brute.parse_post(m["value"])
+        if not ok or p["lang"] != "en":
+            continue
+        lat, lon = brute.located(p)
+        for region in brute.REGIONS:
+            if brute.inside(lat, lon, region):
+                counts[(brute.window(m["timestamp"], 25), region)] += 1
+    expect = [(s, r, n) for (s, r), n in counts.items()]
+    ok, msg = same_rows(streams.stream_region_batch_counts(spark, tables_dir).collect(), expect)
+    assert ok, msg
+    uk = [(s, n) for (s, r), n in counts.items() if r == "UK"]
+    ok, msg = same_rows(streams.stream_batch_post_counts(spark, tables_dir).collect(), uk)
+    assert ok, msg
