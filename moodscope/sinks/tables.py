@@ -83,7 +83,8 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
     that already hold rows adopts those rows instead of failing.
     """
     if tables.database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {tables.database}")
+        where = f" LOCATION '{tables.root.rstrip('/')}/{tables.database}.db'" if tables.root else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {tables.database}{where}")
     extra = f", {STREAM_PARTITION_DDL}" if tables.streaming else ""
     parts = " PARTITIONED BY (run_id, batch_id)" if tables.streaming else ""
     for name, ddl in ((tables.posts, POSTS_OUTPUT_DDL), (tables.sentiment, SENTIMENT_OUTPUT_DDL)):
