@@ -52,3 +52,60 @@ def test_scores_match_brute_force_and_ignore_partitioning(spark, rows, lex, part
         assert r.sentiment_value == pytest.approx(mean)
         assert 0 < r.confidency_value <= 1
         assert min(lex.values()) <= r.sentiment_value <= max(lex.values())
+
+
+coord = st.one_of(st.none(), st.sampled_from([0.0, -0.5, 51.5, -180.0, 90.0, 12.25]))
+points = st.one_of(st.none(), st.lists(coord, max_size=3))
+rings = st.one_of(st.none(), st.lists(st.lists(st.lists(coord, max_size=3), max_size=2), max_size=2))
+
+
+def _corner(r):
+    if not r or not r[0] or not r[0][0]:
+        return None
+    return r[0][0]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(points, rings), min_size=1, max_size=20))
+def test_location_matches_plain_python(spark, rows):
+    from moodscope.operators.posts import located_posts
+    from moodscope.schemas import POSTS_ARCHIVE
+
+    data = [
+        (i, None, "en", "t", None, None if p is None else (p,), None if r is None else ((r,),), None)
+        for i, (p, r) in enumerate(rows)
+    ]
+    got = {r.tweet_id: (r.latitude, r.longitude) for r in located_posts(spark.createDataFrame(data, POSTS_ARCHIVE)).collect()}
+    for i, (p, r) in enumerate(rows):
+        c = _corner(r)
+        lat = (p[-1] if p else None) if (p and p[-1] is not None) else (c[-1] if c else None)
+        lon = (p[0] if p else None) if (p and p[0] is not None) else (c[0] if c else None)
+        assert got[i] == (lat, lon), (p, r)
+
+
+fields = st.sampled_from(["w", "", " x ", "1", "-2", "+3", "1.5", " 2.25 ", "1e1", "NaN", "Infinity", "6,75", "three", "--", ".5", "5.", "x\r"])
+
+
+@SETTINGS
+@given(lines=st.lists(st.lists(fields, min_size=1, max_size=9).map("\t".join), min_size=1, max_size=20))
+def test_lexicon_validation_matches_plain_python(spark, lines):
+    import re
+
+    from moodscope.sources.lexicon import validate_lexicon_lines
+
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file string, line_no int, line string")
+    got = {r.line_no: r.reason for r in validate_lexicon_lines(df).collect()}
+    number = re.compile(r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)")
+    for i, line in enumerate(lines):
+        f = line.split("\t")
+        while len(f) > 1 and f[-1] == "":
+            f.pop()
+        if f == [""] and line != "":
+            f = []
+        if len(f) < 7:
+            want = "too_few_fields"
+        elif not re.fullmatch(r"[+-]?[0-9]+", f[1]) or not all(number.fullmatch(x.strip(" \t\r\n\x00")) for x in f[2:4]):
+            want = "bad_number"
+        else:
+            want = None
+        assert got.get(i) == want, line
