@@ -154,13 +154,15 @@ def region_post_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_region(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_region(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct authors of located English posts per preset region.
 
-    HyperLogLog++ sketches merge map-side, so no author list is ever shuffled.
+    HyperLogLog sketches (2^``lg_k`` buckets; about 0.8% relative standard
+    error at the default) are built per partition and merged, so no author
+    list is ever shuffled.  Null authors are not counted.
     """
     tagged = tag_regions(batch_located_posts(spark, tables_dir).select("user_id", "latitude", "longitude"))
-    est = tagged.groupBy("region").agg(F.approx_count_distinct("user_id", rsd).alias("users"))
+    est = tagged.groupBy("region").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users"))
     return (
         region_names(spark)
         .join(F.broadcast(est), "region", "left")
