@@ -19,16 +19,43 @@ from pyspark.sql import SparkSession
 from moodscope.functions.geo import REGIONS
 
 
+# The ready-made jobs by module; each takes (spark, tables_dir).
+JOBS = {
+    "archive": (
+        "flatten_archive batch_located_posts language_counts duplicate_post_ids top_posters "
+        "location_source_counts posts_in_region posts_in_box region_post_counts "
+        "approx_distinct_users_per_region keyword_posts post_token_counts post_word_totals "
+        "daily_word_counts top_words approx_top_words"
+    ),
+    "scoring": (
+        "english_sentiment batch_sentiment_job batch_sentiment_rerun batch_region_sentiment "
+        "lexicon_word_matches user_sentiment_summary hourly_sentiment unmatched_top_words "
+        "top_sentiment_posts sentiment_histogram lexicon_coverage region_sentiment_summary "
+        "geo_grid_sentiment approx_sentiment_quantiles sample_posts_sentiment hashtag_sentiment "
+        "region_hourly_sentiment preview_sentiment"
+    ),
+    "lexicon": (
+        "load_main_lexicon invalid_lexicon_lines lexicon_duplicate_keys unreachable_lexicon_keys "
+        "lexicon_line_counts"
+    ),
+    "text": "text_lines word_count_lines needle_line_counts lines_with",
+    "feed": "decode_log_lines parse_post_messages quarantine_post_messages tumbling_batch_assignment",
+    "streams": (
+        "stream_sentiment_job stream_located_posts stream_keyword_sentiment stream_batch_post_counts "
+        "stream_batch_summary stream_region_batch_counts stream_event_time_sentiment "
+        "stream_kafka_word_count stream_file_word_count stream_batch_preview stream_line_echo "
+        "stream_lines_containing stream_text_lines"
+    ),
+}
+
+
 def _jobs():
-    from moodscope.plans import archive, feed, lexicon, scoring, streams, text
+    import importlib
 
     return {
-        name: getattr(mod, name)
-        for mod in (archive, scoring, lexicon, text, feed, streams)
-        for name in dir(mod)
-        if callable(getattr(mod, name))
-        and getattr(getattr(mod, name), "__module__", "") == mod.__name__
-        and not name.startswith("_")
+        name: getattr(importlib.import_module(f"moodscope.plans.{module}"), name)
+        for module, names in JOBS.items()
+        for name in names.split()
     }
 
 
