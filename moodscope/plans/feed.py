@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from moodscope.functions.time import tumbling_start
 from moodscope.operators.feed import parsed_posts, quarantine
 from moodscope.plans import table_path
+from moodscope.session import warehouse_root
+from moodscope.sinks.tables import append_and_read_back, create_quarantine_table
 from moodscope.sources.feed import decode_lines, only_topic, read_log
 
 POSTS_TOPIC = "tweets"
@@ -28,9 +30,21 @@ def parse_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_posts(only_topic(log(spark, tables_dir), POSTS_TOPIC), "partition", "offset")
 
 
-def quarantine_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Post messages that cannot become posts, with the reason."""
-    return quarantine(only_topic(log(spark, tables_dir), POSTS_TOPIC)).select("partition", "offset", "reason")
+QUARANTINE_TABLE = "ademo_post_quarantine"
+
+
+def quarantine_post_messages(spark: SparkSession, tables_dir: str, table: str = QUARANTINE_TABLE) -> DataFrame:
+    """Set aside post messages that cannot become posts.
+
+    The messages, raw key and value included, are appended with their reason
+    to ``table`` (Snappy ORC in the session's warehouse folder, created if
+    absent) for inspection; returns (partition, offset, reason) of the
+    messages this run set aside.
+    """
+    create_quarantine_table(spark, table, warehouse_root(spark))
+    held = quarantine(only_topic(log(spark, tables_dir), POSTS_TOPIC))
+    stored = append_and_read_back(spark, table, held)
+    return stored.select("partition", "offset", "reason")
 
 
 def tumbling_batch_assignment(spark: SparkSession, tables_dir: str, seconds: int = 25) -> DataFrame:

@@ -19,7 +19,7 @@ from moodscope.operators.sentiment import lexicon_scores, post_stats, score_post
 from moodscope.plans import table_path
 from moodscope.plans.archive import posts
 from moodscope.session import fresh_folder, warehouse_root
-from moodscope.sinks.tables import ResultTables, append_posts, append_sentiment, create_result_tables
+from moodscope.sinks.tables import ResultTables, append_and_read_back, append_posts, create_result_tables
 from moodscope.sources.lexicon import check_lexicon, read_lexicon_lines
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
@@ -61,13 +61,7 @@ def run_batch_sentiment(
     english = filter_language(archive)
     append_posts(spark, tables, located_posts(english))
     rows = sentiment(flatten_posts(english).select("tweet_id", "text"), lex)
-    before = set(spark.table(tables.sentiment).inputFiles())
-    append_sentiment(spark, tables, rows)
-    spark.catalog.refreshTable(tables.sentiment)
-    written = sorted(set(spark.table(tables.sentiment).inputFiles()) - before)
-    if not written:
-        return spark.createDataFrame([], spark.table(tables.sentiment).schema)
-    return spark.read.schema(spark.table(tables.sentiment).schema).orc(written)
+    return append_and_read_back(spark, tables.sentiment, rows)
 
 
 def batch_tables(spark: SparkSession) -> ResultTables:

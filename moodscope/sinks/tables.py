@@ -96,6 +96,23 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
         )
 
 
+def append_and_read_back(spark: SparkSession, table: str, rows: DataFrame, fmt: str = "orc") -> DataFrame:
+    """Append ``rows`` to ``table`` and return exactly the rows this append stored.
+
+    The files added by the append are read back, so the caller gets the
+    stored rows without computing ``rows`` a second time.
+    """
+    spark.catalog.refreshTable(table)
+    before = set(spark.table(table).inputFiles())
+    rows.select(*spark.table(table).columns).write.insertInto(table)
+    spark.catalog.refreshTable(table)
+    stored = spark.table(table)
+    written = sorted(set(stored.inputFiles()) - before)
+    if not written:
+        return spark.createDataFrame([], stored.schema)
+    return spark.read.schema(stored.schema).format(fmt).load(written)
+
+
 def append_posts(spark: SparkSession, tables: ResultTables, posts: DataFrame) -> None:
     """Append located posts to the batch posts table."""
     posts.select(*POSTS_OUTPUT_COLUMNS).write.insertInto(tables.posts)
@@ -134,6 +151,23 @@ def replace_batch_sentiment(tables: ResultTables, rows: DataFrame, run_id: str,
     _replace_batch(tables.sentiment, rows, SENTIMENT_OUTPUT_COLUMNS, run_id, batch_id)
 
 
+QUARANTINE_DDL = (
+    "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+    "key BINARY, value BINARY, reason STRING"
+)
+
+
+def create_quarantine_table(spark: SparkSession, name: str, root: str | None = None) -> None:
+    """Create the table of set-aside messages (raw key and value kept) if absent."""
+    location = ""
+    if root is not None:
+        location = _location(spark, ResultTables(root=root), name)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({QUARANTINE_DDL}) USING ORC"
+        f" OPTIONS (compression 'snappy'){location}"
+    )
+
+
 def read_run(spark: SparkSession, table: str, run_id: str) -> DataFrame:
     """Rows one stream run stored in a streaming table (partition-pruned).
 

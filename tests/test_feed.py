@@ -59,3 +59,16 @@ def test_decode_lines(spark):
     rows = [(None, v, "lines", 0, i, T0, 0) for i, v in enumerate([b"a\xff\xfeb", b"", None, b"caf\xc3\xa9\r"])]
     got = [r.line for r in decode_lines(spark.createDataFrame(rows, LOG_MESSAGE)).orderBy("offset").collect()]
     assert got == ["a��b", "", None, "café\r"]
+
+
+def test_quarantined_messages_are_stored_with_raw_value(spark, sf001):
+    from moodscope.plans.feed import QUARANTINE_TABLE, quarantine_post_messages
+
+    returned = quarantine_post_messages(spark, sf001).collect()
+    assert returned
+    stored = spark.table(QUARANTINE_TABLE)
+    keys = {(r.partition, r.offset) for r in returned}
+    mine = [r for r in stored.collect() if (r.partition, r.offset) in keys]
+    assert len(mine) >= len(returned)
+    assert all(r.topic == "tweets" and r.reason in ("unparseable", "delete", "incomplete") for r in mine)
+    assert any(r.value is not None for r in mine)
