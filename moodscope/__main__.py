@@ -28,7 +28,7 @@ JOBS = {
         "daily_word_counts top_words approx_top_words"
     ),
     "scoring": (
-        "english_sentiment batch_sentiment_job batch_sentiment_rerun batch_region_sentiment "
+        "english_sentiment batch_sentiment_job batch_posts_output batch_sentiment_rerun batch_region_sentiment "
         "lexicon_word_matches user_sentiment_summary hourly_sentiment unmatched_top_words "
         "top_sentiment_posts sentiment_histogram lexicon_coverage region_sentiment_summary "
         "geo_grid_sentiment approx_sentiment_quantiles sample_posts_sentiment hashtag_sentiment "

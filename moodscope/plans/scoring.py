@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from moodscope.operators.sentiment import lexicon_scores, post_stats, score_post
 from moodscope.plans import table_path
 from moodscope.plans.archive import posts
 from moodscope.session import fresh_folder, warehouse_root
-from moodscope.sinks.tables import ResultTables, append_and_read_back, append_posts, create_result_tables
+from moodscope.sinks.tables import ResultTables, append_and_read_back, create_result_tables
 from moodscope.sources.lexicon import check_lexicon, read_lexicon_lines
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
@@ -42,26 +43,33 @@ def english_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment(flat.select("tweet_id", "text"), lex)
 
 
+class BatchRun(NamedTuple):
+    """What one batch run appended: located posts and sentiment rows."""
+
+    posts: DataFrame
+    sentiment: DataFrame
+
+
 def run_batch_sentiment(
     spark: SparkSession,
     archive: DataFrame,
     lexicon_lines: DataFrame,
     tables: ResultTables | None = None,
-) -> DataFrame:
+) -> BatchRun:
     """The batch sentiment job: score every English post and append both outputs.
 
     Order of work: validate and load the lexicon, create the result tables if
     absent, append the located posts, then append the sentiment rows.  No
-    geofence.  Returns the sentiment rows of this run, read back from the
-    files this run appended to the table.
+    geofence.  Returns the rows this run appended to each table, read back
+    from the files it wrote.
     """
     tables = tables or ResultTables("batch")
     lex = lexicon_scores(*check_lexicon(lexicon_lines))
     create_result_tables(spark, tables)
     english = filter_language(archive)
-    append_posts(spark, tables, located_posts(english))
+    posts_out = append_and_read_back(spark, tables.posts, located_posts(english))
     rows = sentiment(flatten_posts(english).select("tweet_id", "text"), lex)
-    return append_and_read_back(spark, tables.sentiment, rows)
+    return BatchRun(posts_out, append_and_read_back(spark, tables.sentiment, rows))
 
 
 def batch_tables(spark: SparkSession) -> ResultTables:
@@ -69,8 +77,8 @@ def batch_tables(spark: SparkSession) -> ResultTables:
     return ResultTables("batch", root=warehouse_root(spark))
 
 
-def batch_sentiment_job(spark: SparkSession, tables_dir: str, tables: ResultTables | None = None) -> DataFrame:
-    """Run the batch job on the archive in ``tables_dir``; returns this run's sentiment rows."""
+def run_batch_job(spark: SparkSession, tables_dir: str, tables: ResultTables | None = None) -> BatchRun:
+    """Run the batch job on the archive in ``tables_dir``."""
     return run_batch_sentiment(
         spark,
         posts(spark, tables_dir),
@@ -79,6 +87,16 @@ def batch_sentiment_job(spark: SparkSession, tables_dir: str, tables: ResultTabl
     )
 
 
+def batch_sentiment_job(spark: SparkSession, tables_dir: str, tables: ResultTables | None = None) -> DataFrame:
+    """Run the batch job; returns the sentiment rows it appended."""
+    return run_batch_job(spark, tables_dir, tables).sentiment
+
+
+def batch_posts_output(spark: SparkSession, tables_dir: str, tables: ResultTables | None = None) -> DataFrame:
+    """Run the batch job; returns the located posts it appended (before its sentiment rows)."""
+    return run_batch_job(spark, tables_dir, tables).posts
+
+
 def batch_sentiment_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job twice into one new set of tables; returns the stored
     sentiment rows with ``copies``, the number of times each is stored.

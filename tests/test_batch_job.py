@@ -58,3 +58,11 @@ def test_job_returns_every_row_when_it_writes_many_files(spark, sf001, tmp_path)
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert ok, msg
+
+
+def test_posts_output_is_what_the_job_appended(spark, sf001, tmp_path):
+    tables = ResultTables("batch", root=str(tmp_path), database="postsout")
+    rows = scoring.batch_posts_output(spark, sf001, tables)
+    ok, msg = compare(rows, LOCATED_POSTS_SQL, sf001)
+    assert ok, msg
+    assert spark.table(tables.sentiment).count() > 0
