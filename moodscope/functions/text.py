@@ -17,7 +17,7 @@ TOKEN_PATTERN = r"[A-Za-z0-9_]+('[A-Za-z0-9_]+)?"
 
 # Whole-string form of the same rule, used to tell which lexicon keys a token
 # can ever equal.
-REACHABLE_KEY_PATTERN = r"^([a-z0-9_]+('[a-z0-9_]+)?)?$"
+REACHABLE_KEY_PATTERN = r"^([a-z0-9_]+('[a-z0-9_]+)?)?\z"
 
 
 def _col(c: Column | str) -> Column:

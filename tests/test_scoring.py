@@ -118,3 +118,13 @@ def test_plan_has_one_broadcast_join_and_no_python(spark):
 def test_null_text_has_no_tokens(spark):
     df = spark.createDataFrame([(1, None)], "tweet_id bigint, text string")
     assert df.select(F.explode(split_words("text"))).count() == 0
+
+
+def test_reachable_keys(spark):
+    from moodscope.functions.text import is_reachable_key
+
+    cases = {"happy": True, "don't": True, "": True, "x_1": True, "Happy": False, "well-being": False,
+             "a'": False, "café": False, "abc\r": False, "abc ": False, " a": False}
+    df = spark.createDataFrame([(k,) for k in cases], "k string")
+    got = {r.k: r.ok for r in df.select("k", is_reachable_key("k").alias("ok")).collect()}
+    assert got == cases
