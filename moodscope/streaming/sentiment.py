@@ -1,9 +1,10 @@
 """Streaming sentiment: the batch scoring applied to each micro-batch of a post feed.
 
-Posts arrive as messages of a log topic.  The stream keeps English posts whose
+Posts arrive as messages of a log topic, or as nested post files landing in
+a folder.  The stream keeps English posts whose
 resolved location lies in a preset region (and, optionally, that mention a
-tracked keyword), assigns each message to the fixed-length batch of its
-message time, and in every micro-batch appends the located posts and then
+tracked keyword), assigns each post to the fixed-length batch of its message
+time (post time for post files), and in every micro-batch appends the located posts and then
 the sentiment rows of that batch.  Each batch is scored on its own: an id
 resent within a batch pools its tokens, an id in two batches gives two rows.
 

@@ -159,3 +159,24 @@ def test_word_count_prints_each_batch(spark, tmp_path, capsys):
     run_until_done(q)
     out = capsys.readouterr().out
     assert "-- batch 0" in out and "|a   |2    |" in out
+
+
+def test_lines_containing_restart_writes_no_line_twice(spark, tmp_path):
+    from moodscope.streaming.counts import read_file_sink, start_lines_containing
+
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = [(f"f{i}", n, v, T0 + dt.timedelta(seconds=i)) for i in range(3) for n, v in ((1, "the cat"), (2, "The dog"))]
+
+    def run():
+        lines = stream_text_line_files(spark, src, file_glob="*.parquet", max_files_per_trigger=1)
+        run_until_done(start_lines_containing(lines, "the", "modified_at", out, ck, available_now=True))
+
+    stage(spark, rows[:2], TEXT_LINE, src, "b1")
+    run()
+    stage(spark, rows[2:], TEXT_LINE, src, "b2")
+    run()
+    run()
+    got = sorted((r.path, r.line_no, r.batch_start.second) for r in read_file_sink(spark, out).collect())
+    assert got == [("f0", 1, 0), ("f1", 1, 1), ("f2", 1, 2)]
