@@ -1,6 +1,7 @@
 """Command-line runner, for ``spark-submit`` or ``python -m moodscope``.
 
     python -m moodscope batch  TABLES_DIR
+    python -m moodscope batch  --posts-json PATH --lexicon PATH
     python -m moodscope stream TABLES_DIR --region UK --checkpoint DIR [--once]
     python -m moodscope job    NAME TABLES_DIR [--show N]
 
@@ -63,7 +64,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="moodscope", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     b = sub.add_parser("batch", help="score the archive and append the batch tables")
-    b.add_argument("tables_dir")
+    b.add_argument("tables_dir", nargs="?", help="folder with posts and lexicon_lines tables")
+    b.add_argument("--posts-json", help="line-delimited JSON posts instead of the posts table")
+    b.add_argument("--lexicon", help="tab-separated lexicon file(s) instead of the lexicon_lines table")
     s = sub.add_parser("stream", help="score the post topic per 25-second batch")
     s.add_argument("tables_dir")
     s.add_argument("--region", default="UK", choices=sorted(REGIONS))
@@ -77,9 +80,25 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"moodscope-{args.command}").getOrCreate()
     if args.command == "batch":
-        from moodscope.plans.scoring import batch_sentiment_job
-
-        print(f"{batch_sentiment_job(spark, args.tables_dir).count()} sentiment rows appended")
+        from moodscope.plans import table_path
+        from moodscope.plans.scoring import batch_tables, run_batch_sentiment
+        from moodscope.sources.lexicon import read_lexicon_file, read_lexicon_lines
+        from moodscope.sources.posts import read_posts, read_posts_json
+
+        if not args.tables_dir and not (args.posts_json and args.lexicon):
+            parser.error("batch needs TABLES_DIR, or both --posts-json and --lexicon")
+        posts = (
+            read_posts_json(spark, args.posts_json)
+            if args.posts_json
+            else read_posts(spark, table_path(args.tables_dir, "posts"))
+        )
+        lexicon = (
+            read_lexicon_file(spark, args.lexicon)
+            if args.lexicon
+            else read_lexicon_lines(spark, table_path(args.tables_dir, "lexicon_lines"))
+        )
+        run = run_batch_sentiment(spark, posts, lexicon, batch_tables(spark))
+        print(f"{run.posts.count()} posts and {run.sentiment.count()} sentiment rows appended")
     elif args.command == "stream":
         from moodscope.plans import table_path
         from moodscope.plans.streams import log_stream, streaming_tables

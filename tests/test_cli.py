@@ -12,3 +12,15 @@ def test_every_listed_job_takes_spark_and_tables_dir():
     assert len(jobs) >= 60
     for name, fn in jobs.items():
         assert list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"], name
+
+
+def test_batch_from_json_posts_and_tsv_lexicon(spark, tmp_path, capsys):
+    from moodscope.__main__ import main
+
+    (tmp_path / "lex.tsv").write_text("happy\t1\t8.25\t0.5\t--\t--\t--\nsad\t2\t2.5\t0.5\t--\t--\t--\n", encoding="utf-8")
+    # Made-up posts for the test.
+    (tmp_path / "posts.json").write_text(
+        '{"id":1,"lang":"en","text":"happy happy sad"}\n{"id":2,"lang":"it","text":"ciao"}\n', encoding="utf-8"
+    )
+    assert main(["batch", "--posts-json", str(tmp_path / "posts.json"), "--lexicon", str(tmp_path / "lex.tsv")]) == 0
+    assert "1 posts and 1 sentiment rows appended" in capsys.readouterr().out
