@@ -13,6 +13,7 @@ replays or follows the post topic of the log into the streaming tables;
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("batch", help="score the archive and append the batch tables")
     b.add_argument("tables_dir", nargs="?", help="folder with posts and lexicon_lines tables")
     b.add_argument("--posts-json", help="line-delimited JSON posts instead of the posts table")
-    b.add_argument("--lexicon", help="tab-separated lexicon file(s) instead of the lexicon_lines table")
+    b.add_argument("--lexicon", help="a tab-separated lexicon file instead of the lexicon_lines table")
     s = sub.add_parser("stream", help="score the post topic per 25-second batch")
     s.add_argument("tables_dir")
     s.add_argument("--region", default="UK", choices=sorted(REGIONS))
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "batch":
         from moodscope.plans import table_path
         from moodscope.plans.scoring import batch_tables, run_batch_sentiment
-        from moodscope.sources.lexicon import read_lexicon_file, read_lexicon_lines
+        from moodscope.sources.lexicon import MAIN_LEXICON_FILE, read_lexicon_file, read_lexicon_lines
         from moodscope.sources.posts import read_posts, read_posts_json
 
         if not args.tables_dir and not (args.posts_json and args.lexicon):
@@ -97,7 +98,8 @@ def main(argv: list[str] | None = None) -> int:
             if args.lexicon
             else read_lexicon_lines(spark, table_path(args.tables_dir, "lexicon_lines"))
         )
-        run = run_batch_sentiment(spark, posts, lexicon, batch_tables(spark))
+        file = os.path.basename(args.lexicon.rstrip("/")) if args.lexicon else MAIN_LEXICON_FILE
+        run = run_batch_sentiment(spark, posts, lexicon, batch_tables(spark), lexicon_file=file)
         print(f"{run.posts.count()} posts and {run.sentiment.count()} sentiment rows appended")
     elif args.command == "stream":
         from moodscope.plans import table_path

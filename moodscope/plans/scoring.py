@@ -21,7 +21,7 @@ from moodscope.plans import table_path
 from moodscope.plans.archive import posts
 from moodscope.session import fresh_folder, warehouse_root
 from moodscope.sinks.tables import ResultTables, append_and_read_back, create_result_tables
-from moodscope.sources.lexicon import check_lexicon, read_lexicon_lines
+from moodscope.sources.lexicon import MAIN_LEXICON_FILE, check_lexicon, read_lexicon_lines
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
@@ -55,6 +55,7 @@ def run_batch_sentiment(
     archive: DataFrame,
     lexicon_lines: DataFrame,
     tables: ResultTables | None = None,
+    lexicon_file: str = MAIN_LEXICON_FILE,
 ) -> BatchRun:
     """The batch sentiment job: score every English post and append both outputs.
 
@@ -64,7 +65,7 @@ def run_batch_sentiment(
     from the files it wrote.
     """
     tables = tables or ResultTables("batch")
-    lex = lexicon_scores(*check_lexicon(lexicon_lines))
+    lex = lexicon_scores(*check_lexicon(lexicon_lines, lexicon_file))
     create_result_tables(spark, tables)
     english = filter_language(archive)
     posts_out = append_and_read_back(spark, tables.posts, located_posts(english))

@@ -88,7 +88,8 @@ def check_lexicon(lines: DataFrame, file: str = MAIN_LEXICON_FILE) -> tuple[Data
     """Validate every line of ``file`` in one pass; return the typed rows and
     their number.
 
-    Raises :class:`LexiconError` naming the first bad line.  Only one row of
+    Raises :class:`LexiconError` naming the first bad line, or when the file
+    has no lines at all.  Only one row of
     counts reaches the driver; the line count also bounds the number of
     distinct keys, which callers use to decide on broadcasting.
     """
@@ -98,6 +99,8 @@ def check_lexicon(lines: DataFrame, file: str = MAIN_LEXICON_FILE) -> tuple[Data
     stats = parsed.agg(F.count(F.lit(1)).alias("n"), first_bad.alias("bad")).first()
     if stats.bad is not None:
         raise LexiconError(f"{stats.bad.file}:{stats.bad.line_no}: {stats.bad.reason}")
+    if stats.n == 0:
+        raise LexiconError(f"{file}: no lines")
     typed = parsed.select("dictionary", "rank", "sentiment_value", "other1", "other2", "other3", "other4")
     return typed, int(stats.n)
 

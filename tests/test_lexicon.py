@@ -50,3 +50,8 @@ def test_bad_line_fails_the_load(spark, bad, reason):
 def test_other_files_do_not_affect_the_main_load(spark):
     df = lines(spark, GOOD).unionByName(lines(spark, ["word\tthree\t1\t1"], file="happiness_patch.tsv"))
     assert load_lexicon(df).count() == len(GOOD)
+
+
+def test_empty_lexicon_fails(spark):
+    with pytest.raises(LexiconError, match="no lines"):
+        load_lexicon(lines(spark, GOOD, file="other.tsv"))
