@@ -39,7 +39,7 @@ from moodscope.sinks.tables import (
     replace_batch_sentiment,
 )
 from moodscope.sources.feed import only_topic
-from moodscope.sources.lexicon import check_lexicon
+from moodscope.sources.lexicon import MAIN_LEXICON_FILE, check_lexicon
 from moodscope.streaming.batches import replace_batch_files, run_id_for, with_trigger
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,7 @@ class SentimentStream:
     topic: str = "tweets"
     keywords: Sequence[str] = field(default_factory=tuple)
     lang: str = ENGLISH
+    lexicon_file: str = MAIN_LEXICON_FILE
 
 
 def timed_flat_posts(stream: DataFrame, topic: str) -> DataFrame:
@@ -142,7 +143,7 @@ def start_sentiment_stream(
     settings = settings or SentimentStream()
     tables = tables or ResultTables("streaming")
     preset_region(settings.region)
-    lexicon, lines = check_lexicon(lexicon_lines)
+    lexicon, lines = check_lexicon(lexicon_lines, settings.lexicon_file)
     scores = broadcast_if_small(reduce_lexicon(lexicon).persist(), known_rows=lines)
     create_result_tables(spark, tables)
     run_id = run_id_for(checkpoint)
