@@ -240,7 +240,7 @@ def lexicon_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "scored_posts",
         F.coalesce("tokens", F.lit(0)).cast("long").alias("tokens"),
         F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
-        (F.col("matches") / F.col("tokens")).alias("coverage"),
+        F.try_divide(F.col("matches").cast("double"), F.col("tokens")).alias("coverage"),
     )
 
 

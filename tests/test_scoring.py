@@ -128,3 +128,18 @@ def test_reachable_keys(spark):
     df = spark.createDataFrame([(k,) for k in cases], "k string")
     got = {r.k: r.ok for r in df.select("k", is_reachable_key("k").alias("ok")).collect()}
     assert got == cases
+
+
+def test_coverage_without_tokens_is_null(spark, tmp_path):
+    from moodscope.plans.scoring import lexicon_coverage
+    from moodscope.schemas import LEXICON_LINE, POSTS_ARCHIVE
+
+    # Made-up tables: English posts whose texts have no words at all.
+    spark.createDataFrame([(1, None, "en", "   ", None, None, None, None)], POSTS_ARCHIVE).write.parquet(
+        str(tmp_path / "posts.parquet")
+    )
+    spark.createDataFrame([("happiness_words.tsv", 1, "happy\t1\t8.25\t0.5\t--\t--\t--")], LEXICON_LINE).write.parquet(
+        str(tmp_path / "lexicon_lines.parquet")
+    )
+    row = lexicon_coverage(spark, str(tmp_path)).first()
+    assert (row.english_rows, row.posts_with_tokens, row.tokens, row.coverage) == (1, 0, 0, None)
