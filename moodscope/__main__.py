@@ -68,6 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("tables_dir", nargs="?", help="folder with posts and lexicon_lines tables")
     b.add_argument("--posts-json", help="line-delimited JSON posts instead of the posts table")
     b.add_argument("--lexicon", help="a tab-separated lexicon file instead of the lexicon_lines table")
+    b.add_argument("--show", type=int, default=20, help="rows of each appended output to print (0: none)")
     s = sub.add_parser("stream", help="score the post topic per 25-second batch")
     s.add_argument("tables_dir")
     s.add_argument("--region", default="UK", choices=sorted(REGIONS))
@@ -100,6 +101,9 @@ def main(argv: list[str] | None = None) -> int:
         )
         file = os.path.basename(args.lexicon.rstrip("/")) if args.lexicon else MAIN_LEXICON_FILE
         run = run_batch_sentiment(spark, posts, lexicon, batch_tables(spark), lexicon_file=file)
+        if args.show:
+            run.posts.show(args.show, truncate=60)
+            run.sentiment.show(args.show)
         print(f"{run.posts.count()} posts and {run.sentiment.count()} sentiment rows appended")
     elif args.command == "stream":
         from moodscope.plans import table_path

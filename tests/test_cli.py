@@ -23,4 +23,6 @@ def test_batch_from_json_posts_and_tsv_lexicon(spark, tmp_path, capsys):
         '{"id":1,"lang":"en","text":"happy happy sad"}\n{"id":2,"lang":"it","text":"ciao"}\n', encoding="utf-8"
     )
     assert main(["batch", "--posts-json", str(tmp_path / "posts.json"), "--lexicon", str(tmp_path / "lex.tsv")]) == 0
-    assert "1 posts and 1 sentiment rows appended" in capsys.readouterr().out
+    out = capsys.readouterr().out
+    assert "1 posts and 1 sentiment rows appended" in out
+    assert "confidency_value" in out and "happy happy sad" in out
