@@ -132,8 +132,11 @@ def lexicon_word_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = flat.select("tweet_id", F.explode(tokens("text")).alias("word"))
     keys = broadcast_if_small(per_key, known_rows=lines)
     hits = words.join(keys.select("dictionary"), words["word"] == keys["dictionary"], "left_semi")
-    per_word = hits.groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("tweet_id").alias("posts")
+    # Per (word, post) first, which combines a post's repeats map-side; each
+    # pair is then one row, so counting rows per word counts distinct posts.
+    per_post = hits.groupBy("word", "tweet_id").agg(F.count(F.lit(1)).alias("n"))
+    per_word = per_post.groupBy("word").agg(
+        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("posts")
     )
     return per_word.join(keys, per_word["word"] == keys["dictionary"]).select(
         "dictionary",
