@@ -101,9 +101,10 @@ def top_posters(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
         F.col("user.id").alias("user_id"), F.col("user.name").alias("name")
     ).where(F.col("user_id").isNotNull())
     total = authored.agg(F.count(F.lit(1))).scalar()
-    per_user = authored.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("posts"), F.count_distinct("name").alias("names")
-    )
+    # Per (author, name) first, then per author: both levels combine map-side,
+    # so even an account writing a large share of all rows stays cheap.
+    per_name = authored.groupBy("user_id", "name").agg(F.count(F.lit(1)).alias("n"))
+    per_user = per_name.groupBy("user_id").agg(F.sum("n").alias("posts"), F.count("name").alias("names"))
     top = top_n(per_user, n, [F.col("posts").desc(), F.col("user_id").asc()])
     return top.select("rank", "user_id", "posts", (F.col("posts") / total).alias("share"), "names")
 
