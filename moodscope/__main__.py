@@ -78,9 +78,14 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("name")
     j.add_argument("tables_dir")
     j.add_argument("--show", type=int, default=20)
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"moodscope-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"moodscope-{args.command}")
+        .config("spark.ui.enabled", str(bool(args.ui)).lower())
+        .getOrCreate()
+    )
     if args.command == "batch":
         from moodscope.plans import table_path
         from moodscope.plans.scoring import batch_tables, run_batch_sentiment
