@@ -229,3 +229,9 @@ def test_stream_region_batch_counts(spark, tables_dir, messages):
     uk = [(s, n) for (s, r), n in counts.items() if r == "UK"]
     ok, msg = same_rows(streams.stream_batch_post_counts(spark, tables_dir).collect(), uk)
     assert ok, msg
+
+
+def test_stream_keyword_sentiment_without_keywords_keeps_all(spark, tables_dir, messages, lex):
+    expect = stream_scores(stream_posts(messages, "world"), lex)
+    ok, msg = same_rows(streams.stream_keyword_sentiment(spark, tables_dir, keywords=[]).collect(), expect)
+    assert ok, msg
