@@ -80,7 +80,8 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
     """Create both tables if absent, as ORC with Snappy; idempotent.
 
     With a storage root the tables are external: creating them over folders
-    that already hold rows adopts those rows instead of failing.
+    that already hold rows adopts those rows instead of failing, including
+    the partitions of earlier stream runs.
     """
     if tables.database:
         where = f" LOCATION '{tables.root.rstrip('/')}/{tables.database}.db'" if tables.root else ""
@@ -90,10 +91,14 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
     for name, ddl in ((tables.posts, POSTS_OUTPUT_DDL), (tables.sentiment, SENTIMENT_OUTPUT_DDL)):
         if tables.streaming:
             ddl = "batch_start TIMESTAMP, " + ddl
+        known = spark.catalog.tableExists(name)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl}{extra}) USING ORC"
             f" OPTIONS (compression 'snappy'){parts}{_location(spark, tables, name)}"
         )
+        if tables.streaming and tables.root is not None and not known:
+            # Adopt the partitions that earlier runs left in the folder.
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def append_and_read_back(spark: SparkSession, table: str, rows: DataFrame, fmt: str = "orc") -> DataFrame:
