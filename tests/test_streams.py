@@ -180,3 +180,19 @@ def test_lines_containing_restart_writes_no_line_twice(spark, tmp_path):
     run()
     got = sorted((r.path, r.line_no, r.batch_start.second) for r in read_file_sink(spark, out).collect())
     assert got == [("f0", 1, 0), ("f1", 1, 1), ("f2", 1, 2)]
+
+
+def test_stream_tables_adopt_earlier_runs(spark, tmp_path, lexicon_lines):
+    from moodscope.sinks.tables import create_result_tables
+
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    tables = ResultTables("streaming", root=str(tmp_path / "tables"), database="adopt")
+    stage(spark, [message(0, post(1, "happy"), 1)], LOG_MESSAGE, src, "b1")
+    run_stream(spark, src, str(tmp_path / "ck"), tables, lexicon_lines)
+    # Forget the tables, as a new session would; their files stay.
+    spark.sql(f"DROP TABLE {tables.sentiment}")
+    spark.sql(f"DROP TABLE {tables.posts}")
+    create_result_tables(spark, tables)
+    assert spark.table(tables.sentiment).count() == 1
+    assert spark.table(tables.posts).count() == 1
