@@ -62,6 +62,7 @@ def _jobs():
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen command and return the exit status."""
     parser = argparse.ArgumentParser(prog="moodscope", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     b = sub.add_parser("batch", help="score the archive and append the batch tables")

@@ -20,6 +20,7 @@ DEFAULT_KEYWORDS = ("the", "happy", "mood")
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The post archive table of ``tables_dir``."""
     return read_posts(spark, table_path(tables_dir, "posts"))
 
 

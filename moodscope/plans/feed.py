@@ -17,6 +17,7 @@ LINES_TOPIC = "lines"
 
 
 def log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived message log table of ``tables_dir``."""
     return read_log(spark, table_path(tables_dir, "feed_messages"))
 
 

@@ -16,6 +16,7 @@ from moodscope.sources.lexicon import (
 
 
 def lexicon_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw lexicon lines table of ``tables_dir``, all files."""
     return read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
 
 
