@@ -68,3 +68,15 @@ def test_text_file_stream(spark, tmp_path):
     )
     run_until_done(q)
     assert sorted(r.value for r in spark.read.parquet(out).collect()) == ["x y", "z"]
+
+
+def test_orc_archive_reads_like_parquet(spark, sf001, tmp_path):
+    from moodscope.operators.posts import located_posts
+    from moodscope.sources.posts import read_posts
+
+    parquet = read_posts(spark, f"{sf001}/posts.parquet")
+    parquet.write.orc(str(tmp_path / "posts.orc"))
+    orc = read_posts(spark, str(tmp_path / "posts.orc"), fmt="orc")
+    a = sorted(map(tuple, located_posts(parquet).collect()), key=repr)
+    b = sorted(map(tuple, located_posts(orc).collect()), key=repr)
+    assert a == b and len(a) > 0
