@@ -49,3 +49,23 @@ def test_top_and_bottom_share_one_scoring_pass(spark, sf001):
 def test_author_report_needs_no_join_on_post_id(spark, sf001):
     p = plan(scoring.user_sentiment_summary(spark, sf001))
     assert p.count("BroadcastHashJoin") == 1 and "SortMergeJoin" not in p
+
+
+def test_lexicon_over_the_limit_is_joined_without_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from moodscope.operators.joins import broadcast_if_small
+    from moodscope.operators.sentiment import match_tokens, reduce_lexicon
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tokens = spark.createDataFrame([(1, "happy"), (1, "x")], "tweet_id long, word string")
+        lexicon = spark.createDataFrame([("happy", 8.0)], "dictionary string, sentiment_value float")
+        hinted = match_tokens(tokens, broadcast_if_small(reduce_lexicon(lexicon), max_rows=10))
+        unhinted = match_tokens(tokens, broadcast_if_small(reduce_lexicon(lexicon), max_rows=0))
+        assert "BroadcastHashJoin" in plan(hinted)
+        assert "BroadcastHashJoin" not in plan(unhinted)
+        key = [F.col("word")]
+        assert hinted.orderBy(*key).collect() == unhinted.orderBy(*key).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
