@@ -26,3 +26,14 @@ def test_batch_from_json_posts_and_tsv_lexicon(spark, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "1 posts and 1 sentiment rows appended" in out
     assert "confidency_value" in out and "happy happy sad" in out
+
+
+def test_stream_once(spark, tmp_path, capsys):
+    import os
+
+    from moodscope.__main__ import main
+
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert main(["stream", tables_dir, "--region", "world", "--checkpoint", str(tmp_path / "ck"), "--once"]) == 0
+    assert "stream run" in capsys.readouterr().out
+    assert os.path.isdir(tmp_path / "ck" / "commits")
