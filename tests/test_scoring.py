@@ -143,3 +143,19 @@ def test_coverage_without_tokens_is_null(spark, tmp_path):
     )
     row = lexicon_coverage(spark, str(tmp_path)).first()
     assert (row.english_rows, row.posts_with_tokens, row.tokens, row.coverage) == (1, 0, 0, None)
+
+
+def test_hashtags(spark):
+    from moodscope.functions.text import hashtags
+
+    cases = {
+        "#Love it": ["love"],
+        "#😀 #ok!": ["ok"],
+        "a#b #": [],
+        "##x #Y_z #don't": ["x", "y_z", "don't"],
+        "": [],
+        None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = [r.h for r in df.select(hashtags("t").alias("h")).collect()]
+    assert got == list(cases.values())
