@@ -67,7 +67,7 @@ def parse_lexicon_lines(lines: DataFrame) -> DataFrame:
         F.get("_f", 4).alias("other2"),
         F.get("_f", 5).alias("other3"),
         F.get("_f", 6).alias("other4"),
-        F.size("_f").alias("_n"),
+        F.coalesce(F.size("_f"), F.lit(0)).alias("_n"),
     )
     reason = (
         F.when(F.col("_n") < 7, F.lit("too_few_fields"))

@@ -55,3 +55,8 @@ def test_other_files_do_not_affect_the_main_load(spark):
 def test_empty_lexicon_fails(spark):
     with pytest.raises(LexiconError, match="no lines"):
         load_lexicon(lines(spark, GOOD, file="other.tsv"))
+
+
+def test_null_line_has_too_few_fields(spark):
+    df = spark.createDataFrame([("f", 1, None)], "file string, line_no int, line string")
+    assert [(r.line_no, r.reason) for r in validate_lexicon_lines(df).collect()] == [(1, "too_few_fields")]
