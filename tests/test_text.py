@@ -26,3 +26,8 @@ def test_needles_are_literal(spark):
     d = spark.createDataFrame([("a.b",), ("axb",), ("[x]",)], "value string")
     got = {r.needle: r.lines for r in count_lines_containing(d, [".", "[x]"]).collect()}
     assert got == {".": 1, "[x]": 1}
+
+
+def test_repeated_needles_are_counted_once_each(spark):
+    got = [(r.needle, r.lines) for r in count_lines_containing(df(spark), ["b", "a", "b"]).collect()]
+    assert got == [("b", 3), ("a", 2)]
