@@ -50,6 +50,19 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _POWERS = _powers(_BASE, SLICE_BYTES), _powers(_BASE_INVERSE, SLICE_BYTES)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """``n`` powers of an odd number modulo 2**64, and those of its inverse, for hashes of runs."""
+    if n <= SLICE_BYTES:
+        return _POWERS[0][:n], _POWERS[1][:n]
+    return _powers(_BASE, n), _powers(_BASE_INVERSE, n)
+
+
+def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` with the given starts and sizes, back to back."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts back to back, and each text's bounds in them; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -83,8 +96,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), starts
-    up, down = _POWERS if len(data) <= SLICE_BYTES else (_powers(_BASE, len(data)), _powers(_BASE_INVERSE, len(data)))
-    sums = np.add.reduceat(_CODES[data] * up[: len(data)], starts)
+    up, down = powers(len(data))
+    sums = np.add.reduceat(_CODES[data] * up, starts)
     return mix(sums * down[starts]), np.searchsorted(starts, bounds), starts
 
 
