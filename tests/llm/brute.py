@@ -1,0 +1,35 @@
+"""Plain-Python versions of word shingles and components, for comparison."""
+
+from __future__ import annotations
+
+import re
+from itertools import combinations
+
+
+def shingle_set(text):
+    text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
+def components(nodes, links):
+    root = {n: n for n in nodes}
+
+    def find(n):
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a, b in links:
+        a, b = sorted((find(a), find(b)))
+        root[b] = a
+    return {n: find(n) for n in nodes}
+
+
+def similar_pairs(sets):
+    """Pairs of keys whose sets have a Jaccard similarity of 0.75 or more."""
+    return [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
