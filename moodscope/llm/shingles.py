@@ -18,7 +18,9 @@ SHINGLE_WORDS = 5
 SLICE_BYTES = 1 << 21
 
 _BYTES = np.arange(256, dtype=np.uint8)
-_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
+SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
+# Every ASCII character but the letters, for words without punctuation.
+NO_LETTER = (_BYTES < 0x80) & ~np.isin(_BYTES | 0x20, np.arange(0x61, 0x7B))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,7 +37,6 @@ def seeds(n: int, start: int = 0) -> np.ndarray:
 
 
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
-_CODES = np.where(_SPACE, np.uint64(0), seeds(256)[_LOWER])
 _PLACES = seeds(SHINGLE_WORDS, 1000) | np.uint64(1)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -86,9 +87,14 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         at = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every word, the bounds of each text's words, and each word's first byte."""
-    word = ~_SPACE[data]
+def word_hashes(
+    data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, the bounds of each text's words, and each word's first byte.
+
+    ``between`` marks the byte values that separate words.
+    """
+    word = ~between[data]
     first = word.copy()
     first[1:] &= ~word[:-1]
     heads = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -97,7 +103,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), starts
     up, down = powers(len(data))
-    sums = np.add.reduceat(_CODES[data] * up, starts)
+    codes = np.where(between, np.uint64(0), seeds(256)[_LOWER])
+    sums = np.add.reduceat(codes[data] * up, starts)
     return mix(sums * down[starts]), np.searchsorted(starts, bounds), starts
 
 
