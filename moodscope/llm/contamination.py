@@ -83,6 +83,22 @@ def _search(ids: list[int | None], texts: list[str]) -> Pass:
     return search
 
 
+def _clean(texts: list[str]) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def clean(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = ItemIndex(texts)
+        for column in columns:
+            out = np.ones(len(column), bool)
+            for a, b in slices(column) if len(index.keys) else ():
+                out[[a + row for row, _, _ in index.matches(column.slice(a, b - a))]] = False
+            yield pa.array(out)
+
+    return clean
+
+
+def _wanted(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return items.select(F.col(id_col).cast("long"), F.col(text_col)).where(F.col(text_col).isNotNull())
+
+
 def _blocks(items: DataFrame) -> Iterator[tuple[list[int | None], list[str]]]:
     """Items in blocks of bounded size, read one partition at a time."""
     ids, texts, held = [], [], 0
@@ -96,6 +112,15 @@ def _blocks(items: DataFrame) -> Iterator[tuple[list[int | None], list[str]]]:
     yield ids, texts
 
 
+def without_contaminated(
+    docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, all columns, that contain none of the items; one filter per block of items, no shuffle."""
+    for _, block in _blocks(_wanted(items, item_id_col, item_text_col)):
+        docs = docs.where(F.arrow_udf(_clean(block), "boolean")(F.col(text_col)))
+    return docs
+
+
 def contaminated_documents(
     docs: DataFrame,
     items: DataFrame,
@@ -118,9 +143,8 @@ def contaminated_documents(
     """
     staging = Staging(docs.sparkSession, "contamination")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    wanted = items.select(F.col(item_id_col).cast("long"), F.col(item_text_col)).where(F.col(item_text_col).isNotNull())
     found = None
-    for ids, block in _blocks(wanted):
+    for ids, block in _blocks(_wanted(items, item_id_col, item_text_col)):
         part = staging.keep(texts.mapInArrow(_search(ids, block), "id long, item long, shared long, size long"))
         found = part if found is None else found.union(part)
     return found.toDF(id_col, item_id_col, "shared_shingles", "item_shingles")

@@ -177,3 +177,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, with one document of each group of near duplicates.
+
+    The document with the smallest id stays; of several rows with its id, one.
+    Rows with a null id all stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col).where(F.col(id_col).isNotNull())
+    marks = groups.groupBy(id_col).agg(F.min("kept").alias("kept"), F.count("*").alias("times"))
+    left = docs.join(marks.where("NOT kept").select(id_col), id_col, "left_anti").select(*docs.columns)
+    repeated = marks.where("kept AND times > 1").select(id_col)
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return left.join(repeated, id_col, "left_anti").select(*docs.columns).union(once.select(*docs.columns))
