@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.llm.components import connected_components
+from moodscope.llm.parts import pair_parts
 from moodscope.llm.shingles import mix, seeds
 from moodscope.llm.staging import Staging
 
@@ -163,12 +164,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         members.where("id = first").select("id", "copies"), "id"
     )
     dealt = single.select("*", F.posexplode("cells").alias("table", "cell"))
-    sizes = single.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias("n"))
-    large = sizes.where(F.col("n") > CELL_LIMIT).select("cell", F.ceil(F.col("n") / CELL_LIMIT).cast("int").alias("parts"))
-    dealt = dealt.join(large, "cell", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    groups = dealt.groupBy("cell", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    groups = pair_parts(dealt, "cell", CELL_LIMIT).groupBy("cell", "i", "j")
     found = staging.keep(groups.applyInArrow(_compare, "id long, links long, low long"))
 
     links = found.select(F.col("low").alias("a"), F.col("id").alias("b")).union(members.select("first", "id"))

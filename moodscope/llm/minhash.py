@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.llm.components import connected_components
+from moodscope.llm.parts import pair_parts
 from moodscope.llm.shingles import mix, seeds, shingle_sets, slices
 from moodscope.llm.staging import Staging
 
@@ -27,27 +28,31 @@ BINS, BAND_WIDTH = 128, 4
 # Buckets are compared with one pivot each in so many rounds before the members
 # that are still apart are compared with each other.
 PIVOT_ROUNDS = 3
+# Buckets of more members are compared by longer sketches first, in parts of a bounded size.
+SMALL_BUCKET, PART_LIMIT = 20, 1500
+LONG_BINS = 512
+# Standard errors by which the similarity of two long sketches may be too low.
+CONFIDENCE = 4.5
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
-_SEEDS = seeds(2 * BINS, 5000)
 _BANDS = BINS // BAND_WIDTH
 
 
-def sketch(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One row of ``BINS`` coordinates per set; sets lie back to back in ``hashes``. An empty set's row is unfilled."""
-    out = np.full((len(ends) - 1, BINS), _EMPTY)
+def sketch(hashes: np.ndarray, ends: np.ndarray, bins: int = BINS) -> np.ndarray:
+    """One row of ``bins`` coordinates per set; sets lie back to back in ``hashes``. An empty set's row is unfilled."""
+    out = np.full((len(ends) - 1, bins), _EMPTY)
     sizes = np.diff(ends)
     open_sets = np.flatnonzero(sizes)
     owner = np.repeat(np.arange(len(open_sets)), sizes[open_sets])
-    for turn in range(2 * BINS):
+    for turn, seed in enumerate(seeds(2 * bins, 5000)):
         if not len(open_sets):
             break
-        scrambled = mix(hashes ^ _SEEDS[turn])
-        place = (scrambled % np.uint64(BINS)).astype(np.int64) if turn < BINS else turn - BINS
-        found = np.full(len(open_sets) * BINS, _EMPTY)
-        np.minimum.at(found, owner * BINS + place, scrambled >> np.uint64(16))
+        scrambled = mix(hashes ^ seed)
+        place = (scrambled % np.uint64(bins)).astype(np.int64) if turn < bins else turn - bins
+        found = np.full(len(open_sets) * bins, _EMPTY)
+        np.minimum.at(found, owner * bins + place, scrambled >> np.uint64(16))
         rows = out[open_sets]
-        rows = np.where(rows == _EMPTY, found.reshape(-1, BINS), rows)
+        rows = np.where(rows == _EMPTY, found.reshape(-1, bins), rows)
         out[open_sets] = rows
         still = (rows == _EMPTY).any(axis=1)
         if not still.all():
@@ -106,21 +111,69 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(_similar(F.col("x"), F.col("y"))).select("a", "b")
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of one bucket in different groups: with the bucket's pivot, or in the last turn all."""
+def _with_pivots(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of one bucket in different groups, one of them the bucket's pivot in this turn."""
     mark = F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id", "group")
-    pivots = members.groupBy("bucket").agg(
-        F.min(mark).alias("pivot"), F.min("group").alias("low"), F.max("group").alias("high")
-    )
-    pivots = pivots.where("low < high").select(
+    pivots = _open_buckets(members, F.min(mark).alias("pivot")).select(
         "bucket", F.col("pivot.id").alias("other"), F.col("pivot.group").alias("other_group")
     )
-    if turn == PIVOT_ROUNDS:
-        # What lies outside the pivot's group is compared with every member.
-        apart = members.join(pivots, "bucket").where(F.col("group") != F.col("other_group"))
-        pivots = apart.select("bucket", F.col("id").alias("other"), F.col("group").alias("other_group"))
-    pairs = members.join(pivots, "bucket").where(F.col("group") != F.col("other_group"))
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return _pairs(members.join(pivots, "bucket").where(F.col("group") != F.col("other_group")))
+
+
+def _open_buckets(members: DataFrame, *more: Column) -> DataFrame:
+    """Buckets whose members are in different groups."""
+    found = members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"), *more)
+    return found.where("low < high").drop("low", "high")
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            part = batch.slice(start, 500)
+            sets = part.column(1)
+            ends = np.append(0, np.cumsum(sets.value_lengths().to_numpy()))
+            rows = sketch(sets.flatten().to_numpy().view(np.uint64), ends, LONG_BINS).astype(np.uint16)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], names=["id", "sketch"])
+
+
+def _likely_pairs(bucket: pa.Table) -> pa.Table:
+    """Pairs of one large bucket, or of two of its parts, that may be similar enough; each in its lowest common bucket only."""
+    ids, groups, parts = (bucket[c].to_numpy() for c in ("id", "group", "part"))
+    rows = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), np.uint16).reshape(len(ids), LONG_BINS)
+    equal = np.zeros((len(ids), len(ids)), np.uint16)
+    for coordinate in np.ascontiguousarray(rows.T):
+        equal += coordinate[:, None] == coordinate
+    share = SIMILARITY_PERCENT / 100
+    near = equal >= LONG_BINS * (share - CONFIDENCE * np.sqrt(share * (1 - share) / LONG_BINS))
+    near &= groups[:, None] != groups
+    if parts.min() != parts.max():
+        near &= parts[:, None] != parts
+    a, b = np.nonzero(np.triu(near, 1))
+    # Lists of buckets ascend; the first one that both have decides who reports the pair.
+    lists, here, first = bucket["buckets"].to_pylist(), bucket["bucket"][0].as_py(), np.zeros(len(a), bool)
+    before = [frozenset(x for x in buckets if x < here) for buckets in lists]
+    for k, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
+        first[k] = before[x].isdisjoint(before[y])
+    a, b = ids[a[first]], ids[b[first]]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _all_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one bucket in different groups: all of small buckets, the likely ones of large buckets."""
+    unsettled = members.join(_open_buckets(members), "bucket")
+    small, large = unsettled.where(F.col("n") <= SMALL_BUCKET), unsettled.where(F.col("n") > SMALL_BUCKET)
+    others = small.select("bucket", F.col("id").alias("other"), F.col("group").alias("other_group"))
+    listed = small.join(others, "bucket").where("id < other AND group <> other_group")
+    # A document is in one bucket per band at most, so its list is short.
+    lists = large.groupBy("id").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    sketched = sets.join(lists, "id").select("id", "shingles").mapInArrow(_long_sketches, "id long, sketch binary")
+    dealt = pair_parts(large.join(lists, "id").join(sketched, "id"), "bucket", PART_LIMIT)
+    likely = dealt.groupBy("bucket", "i", "j").applyInArrow(_likely_pairs, "a long, b long")
+    return _pairs(listed).union(likely).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -136,8 +189,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with equal sets are linked with one of them first, and only that
     one is sketched into buckets, so large groups of copies cost one row each.
     In every bucket the members are compared with one pivot, in a few rounds
-    with changing pivots; only members still apart from the pivot's group are
-    then compared with all others.  Every link is confirmed on the full sets.
+    with changing pivots; only members that are then still in different groups
+    are compared with each other, in large buckets by longer sketches first.
+    Every link is confirmed on the full sets.
     """
     staging = Staging(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -162,7 +216,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if found is not None:
             groups = connected_components(found, staging).withColumnRenamed("node", "id")
             grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-        pairs = staging.keep(_candidates(grouped.select("bucket", "id", "group"), turn))
+        grouped = grouped.select("bucket", "id", "group")
+        pairs = staging.keep(_with_pivots(grouped, turn) if turn < PIVOT_ROUNDS else _all_pairs(grouped, sets))
         if pairs.isEmpty():
             break
         more = staging.keep(_confirmed(pairs, sets))

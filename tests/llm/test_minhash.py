@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+import moodscope.llm.minhash as minhash
 from brute import components, shingle_set, similar_pairs
 from moodscope.llm.components import connected_components
 from moodscope.llm.minhash import BINS, near_duplicates, sketch, without_near_duplicates
@@ -30,7 +32,7 @@ def corpus():
     group = words(rng, 120)
     for _ in range(80):
         copy = list(group)
-        for _ in range(3):
+        for _ in range(rng.choice([1, 2, 3, 4, 6])):
             copy[rng.randrange(120)] = f"x{rng.randrange(99)}"
         texts.append(" ".join(copy))
     texts += [texts[5]] * 40 + ["", " \n", None, None, "one", "ONE", "long " * 30000, "é ß  é"]
@@ -38,7 +40,10 @@ def corpus():
     return [(i * 2 + 1, t) for i, t in enumerate(texts)]
 
 
-def test_against_brute_force(spark):
+@pytest.mark.parametrize("small, limit", [(20, 1500), (2, 25)])
+def test_against_brute_force(spark, monkeypatch, small, limit):
+    monkeypatch.setattr(minhash, "SMALL_BUCKET", small)
+    monkeypatch.setattr(minhash, "PART_LIMIT", limit)
     rows = corpus()
     docs = spark.createDataFrame([(i, t, 5) for i, t in rows] + [(None, rows[0][1], 5), (*rows[1], 5)], "doc_id long, text string, component_id int")
     sets = {i: shingle_set(t) for i, t in rows}
