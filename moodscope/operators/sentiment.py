@@ -90,13 +90,18 @@ def post_stats(
 
 def finish_scores(stats: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Sentiment rows from :func:`post_stats`: only ids with at least one match."""
-    return stats.where(F.col("matched_words") > 0).select(
+    return with_ratios(stats.where(F.col("matched_words") > 0), keys, carry)
+
+
+def with_ratios(stats: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """The sentiment columns of :func:`post_stats` rows; null ratios where nothing is counted."""
+    return stats.select(
         *keys,
         "tweet_id",
-        (F.col("score_sum") / F.col("matched_words")).alias("sentiment_value"),
+        F.try_divide("score_sum", "matched_words").alias("sentiment_value"),
         "matched_words",
         "tweet_words",
-        (F.col("matched_words") / F.col("tweet_words")).alias("confidency_value"),
+        F.try_divide("matched_words", "tweet_words").alias("confidency_value"),
         *carry,
     )
 

@@ -73,7 +73,7 @@ def duplicate_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id",
         F.col("text").isNull().alias("null_text"),
         *_fingerprint(F.col("text"), "text"),
-        *_fingerprint(F.to_json(F.struct(*others)), "row"),
+        *_fingerprint(F.concat_ws("|", F.unix_micros("created_at"), F.to_json(F.struct(*others))), "row"),
     )
     rows = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("n"))
     texts = rows.groupBy("id", "null_text", "text1", "text2").agg(

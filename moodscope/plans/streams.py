@@ -33,9 +33,11 @@ from moodscope.streaming.counts import (
     start_word_count,
 )
 from moodscope.streaming.event_time import start_event_time_sentiment
-from moodscope.streaming.sentiment import SentimentStream, start_region_batch_counts, start_sentiment_stream
+from moodscope.streaming.sentiment import SentimentStream, read_sentiment, start_region_batch_counts, start_sentiment_stream
 
 DEFAULT_KEYWORDS = ("the", "happy", "mood")
+# Files that a replay reads in one micro-batch, which bounds what it holds at once.
+FILES_PER_BATCH = 1000
 
 
 def _replay_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
@@ -47,16 +49,16 @@ def _replay_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str
     return tables_dir.rstrip("/"), f"{name}.parquet"
 
 
-def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archived log table replayed as a file stream."""
+def log_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The archived log table replayed as a file stream, so many files per micro-batch."""
     folder, glob = _replay_source(spark, tables_dir, "feed_messages")
-    return stream_log_files(spark, folder, file_glob=glob)
+    return stream_log_files(spark, folder, file_glob=glob, max_files_per_trigger=files_per_batch)
 
 
-def line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed text-line table replayed as a file stream."""
+def line_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The landed text-line table replayed as a file stream, so many files per micro-batch."""
     folder, glob = _replay_source(spark, tables_dir, "text_lines")
-    return stream_text_line_files(spark, folder, file_glob=glob)
+    return stream_text_line_files(spark, folder, file_glob=glob, max_files_per_trigger=files_per_batch)
 
 
 def streaming_tables(spark: SparkSession) -> ResultTables:
@@ -87,7 +89,7 @@ def run_sentiment_stream(
 def stream_sentiment_job(spark: SparkSession, tables_dir: str, region: str = "UK") -> DataFrame:
     """Per 25-second batch, sentiment of English posts in ``region``, as stored by the stream."""
     tables, run_id = run_sentiment_stream(spark, tables_dir, SentimentStream(region=region))
-    return read_run(spark, tables.sentiment, run_id).select("batch_start", *SENTIMENT_OUTPUT_COLUMNS)
+    return read_sentiment(spark, tables, run_id).select("batch_start", *SENTIMENT_OUTPUT_COLUMNS)
 
 
 def stream_located_posts(spark: SparkSession, tables_dir: str, region: str = "UK") -> DataFrame:
@@ -102,7 +104,7 @@ def stream_keyword_sentiment(
     """Streaming sentiment of posts mentioning a tracked keyword."""
     settings = SentimentStream(region=region, keywords=tuple(keywords))
     tables, run_id = run_sentiment_stream(spark, tables_dir, settings)
-    return read_run(spark, tables.sentiment, run_id).select("batch_start", *SENTIMENT_OUTPUT_COLUMNS)
+    return read_sentiment(spark, tables, run_id).select("batch_start", *SENTIMENT_OUTPUT_COLUMNS)
 
 
 def batch_post_counts(spark: SparkSession, tables: ResultTables, run_id: str) -> DataFrame:
@@ -121,7 +123,7 @@ def stream_batch_summary(spark: SparkSession, tables_dir: str, region: str = "UK
     tables, run_id = run_sentiment_stream(spark, tables_dir, SentimentStream(region=region))
     kept = batch_post_counts(spark, tables, run_id)
     scored = (
-        read_run(spark, tables.sentiment, run_id)
+        read_sentiment(spark, tables, run_id)
         .groupBy("batch_start")
         .agg(
             F.count(F.lit(1)).alias("scored_posts"),
@@ -145,7 +147,8 @@ def stream_region_batch_counts(spark: SparkSession, tables_dir: str) -> DataFram
         log_stream(spark, tables_dir), output, fresh_folder(spark, "streams"), available_now=True
     )
     run_until_done(query)
-    return read_run_files(spark, output, run_id).select("batch_start", "region", "posts")
+    parts = read_run_files(spark, output, run_id, "batch_start timestamp, region string, posts long")
+    return parts.groupBy("batch_start", "region").agg(F.sum("posts").alias("posts"))
 
 
 def stream_event_time_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +167,8 @@ def _word_count_run(spark: SparkSession, lines: DataFrame, time_col: str) -> Dat
     output = fresh_folder(spark, "outputs")
     query, run_id = start_word_count(lines, time_col, output, fresh_folder(spark, "streams"), available_now=True)
     run_until_done(query)
-    return read_run_files(spark, output, run_id).select("batch_start", "word", "count")
+    parts = read_run_files(spark, output, run_id, "batch_start timestamp, word string, count long")
+    return parts.groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
 
 
 def stream_kafka_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +194,8 @@ def stream_line_echo(spark: SparkSession, tables_dir: str, rows: int = 10, secon
         seconds=seconds, rows=rows, available_now=True,
     )
     run_until_done(query)
-    return read_run_files(spark, output, run_id).select("batch_start", "value")
+    shown = read_run_files(spark, output, run_id, "batch_start timestamp, value string").select("batch_start", "value")
+    return preview_per_group(shown, ["batch_start"], rows)
 
 
 def stream_lines_containing(spark: SparkSession, tables_dir: str, needle: str = "the") -> DataFrame:

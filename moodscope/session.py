@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; a local one is made only if none is set."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_DIR} to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="moodscope-")
         sc.setCheckpointDir(root)

@@ -118,16 +118,6 @@ def append_and_read_back(spark: SparkSession, table: str, rows: DataFrame, fmt:
     return spark.read.schema(stored.schema).format(fmt).load(written)
 
 
-def append_posts(spark: SparkSession, tables: ResultTables, posts: DataFrame) -> None:
-    """Append located posts to the batch posts table."""
-    posts.select(*POSTS_OUTPUT_COLUMNS).write.insertInto(tables.posts)
-
-
-def append_sentiment(spark: SparkSession, tables: ResultTables, rows: DataFrame) -> None:
-    """Append sentiment rows to the batch sentiment table."""
-    rows.select(*SENTIMENT_OUTPUT_COLUMNS).write.insertInto(tables.sentiment)
-
-
 def _replace_batch(table: str, rows: DataFrame, columns: list[str], run_id: str, batch_id: int) -> None:
     """Overwrite exactly the (run_id, batch_id) partition of ``table`` with ``rows``.
 

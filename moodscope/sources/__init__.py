@@ -4,23 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# At most this many tasks share the rows of one input split when spreading.
-SPREAD_PER_SPLIT = 64
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table read in fewer partitions than the cluster has cores.
-
-    A small file can be a single split, which leaves all but one core idle
-    for the token work that follows.  Such an input is redistributed
-    round-robin (after Catalyst pushes filters and column pruning below the
-    repartition) over all cores, but over no more than ``SPREAD_PER_SPLIT``
-    tasks per split, so a small input on a large cluster does not become
-    thousands of tiny tasks.  An input with at least as many splits as cores,
-    as at full scale, is returned unchanged, with no shuffle added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores:
-        return df.repartition(min(cores, max(1, splits) * SPREAD_PER_SPLIT))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Deal the rows evenly over ``min_partitions`` partitions if the caller asks for more than there are."""
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
     return df

@@ -15,9 +15,9 @@ from moodscope.functions.text import decode_utf8
 from moodscope.sources import spread
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Archived log records stored as a columnar table."""
-    return spread(spark.read.schema(LOG_MESSAGE).parquet(path))
+    return spread(spark.read.schema(LOG_MESSAGE).parquet(path), min_partitions)
 
 
 def stream_log_files(

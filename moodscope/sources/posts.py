@@ -19,9 +19,9 @@ from moodscope.sources import spread
 POST_JSON_WITH_DELETE = T.StructType(list(POST_JSON.fields) + [POSTS_ARCHIVE["delete"]])
 
 
-def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None) -> DataFrame:
     """The post archive at ``path`` (a Parquet or ORC table of nested posts)."""
-    return spread(spark.read.schema(POSTS_ARCHIVE).format(fmt).load(path))
+    return spread(spark.read.schema(POSTS_ARCHIVE).format(fmt).load(path), min_partitions)
 
 
 def _with_post_time(df: DataFrame) -> DataFrame:

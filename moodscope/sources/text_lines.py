@@ -9,17 +9,15 @@ from moodscope.schemas import TEXT_LINE
 from moodscope.sources import spread
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Lines stored as a table of (path, line_no, value, modified_at)."""
-    return spread(spark.read.schema(TEXT_LINE).parquet(path))
+    return spread(spark.read.schema(TEXT_LINE).parquet(path), min_partitions)
 
 
 def read_text_files(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Plain text files as lines: (path, value), in at least ``min_partitions`` partitions."""
     lines = spark.read.text(path).select(F.input_file_name().alias("path"), "value")
-    if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
-        lines = lines.repartition(min_partitions)
-    return lines
+    return spread(lines, min_partitions)
 
 
 def stream_text_line_files(

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodscope.session import is_folder
+
 
 def run_id_for(checkpoint: str) -> str:
     """A stable id for the stream run owning ``checkpoint``.
@@ -34,9 +38,12 @@ def replace_batch_files(df: DataFrame, path: str, run_id: str, batch_id: int) ->
     )
 
 
-def read_run_files(spark, path: str, run_id: str) -> DataFrame:
-    """Rows written by one run under ``path`` (partition-pruned)."""
-    return spark.read.parquet(path).where(F.col("run_id") == F.lit(run_id))
+def read_run_files(spark, path: str, run_id: str, columns: str) -> DataFrame:
+    """Rows with the given columns (DDL) written by one run under ``path``; none if it wrote nothing."""
+    schema = f"{columns}, run_id string, batch_id long"
+    if not is_folder(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(F.col("run_id") == F.lit(run_id))
 
 
 def with_trigger(
@@ -52,8 +59,9 @@ def with_trigger(
 
 def run_until_done(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish, raising its error if it failed."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        causes = re.findall(r"(?:Caused by: |Error: |Exception: )([^\n]+)", str(error)) or [str(error)]
+        raise RuntimeError(f"stream {query.name or query.id} failed: {causes[-1][:500]}") from None
     return query

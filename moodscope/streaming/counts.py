@@ -16,7 +16,7 @@ from moodscope.functions.time import tumbling_start
 from moodscope.operators.counts import lines_containing, word_counts
 from moodscope.sinks.preview import preview_per_group
 from moodscope.sources.feed import decode_lines, only_topic
-from moodscope.streaming.batches import read_run_files, replace_batch_files, run_id_for, with_trigger
+from moodscope.streaming.batches import replace_batch_files, run_id_for, with_trigger
 
 
 def bucketed(lines: DataFrame, time_col: str, seconds: int, value: str = "value") -> DataFrame:
@@ -46,9 +46,7 @@ def _start_batch_job(
         replace_batch_files(per_batch(batch), output, run_id, batch_id)
         if print_rows:
             print(f"-- batch {batch_id}")
-            read_run_files(batch.sparkSession, output, run_id).where(
-                F.col("batch_id") == F.lit(int(batch_id))
-            ).drop("run_id", "batch_id").show(print_rows, truncate=False)
+            per_batch(batch).show(print_rows, truncate=False)
 
     writer = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_seconds, available_now).start(), run_id

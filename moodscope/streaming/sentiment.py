@@ -31,8 +31,9 @@ from moodscope.operators.feed import parsed_posts
 from moodscope.operators.geofence import in_box, tag_regions
 from moodscope.operators.joins import broadcast_if_small
 from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, flatten_posts, locate
-from moodscope.operators.sentiment import reduce_lexicon, score_posts
+from moodscope.operators.sentiment import finish_scores, post_stats, reduce_lexicon, with_ratios
 from moodscope.sinks.tables import (
+    read_run,
     ResultTables,
     create_result_tables,
     replace_batch_posts,
@@ -119,8 +120,23 @@ def start_region_batch_counts(
 
 
 def score_batch(batch: DataFrame, scores: DataFrame) -> DataFrame:
-    """Sentiment rows of one micro-batch of kept posts, per (batch_start, tweet_id)."""
-    return score_posts(batch.select("batch_start", "tweet_id", "text"), scores, keys=["batch_start"])
+    """What one micro-batch adds to the sentiment of each (batch_start, tweet_id).
+
+    Posts without a match are kept with no sentiment value: their words count
+    if another micro-batch holds more of the same window and id.
+    """
+    stats = post_stats(batch.select("batch_start", "tweet_id", "text"), scores, keys=["batch_start"])
+    return with_ratios(stats, ["batch_start"])
+
+
+def read_sentiment(spark: SparkSession, tables: ResultTables, run_id: str) -> DataFrame:
+    """Sentiment rows of one run, one per (batch_start, tweet_id), however its micro-batches cut the windows."""
+    parts = read_run(spark, tables.sentiment, run_id)
+    score = F.sum(F.col("sentiment_value") * F.col("matched_words"))
+    merged = parts.groupBy("batch_start", "tweet_id").agg(
+        score.alias("score_sum"), F.sum("matched_words").alias("matched_words"), F.sum("tweet_words").alias("tweet_words")
+    )
+    return finish_scores(merged, ["batch_start"])
 
 
 def start_sentiment_stream(
@@ -144,7 +160,7 @@ def start_sentiment_stream(
     tables = tables or ResultTables("streaming")
     preset_region(settings.region)
     lexicon, lines = check_lexicon(lexicon_lines, settings.lexicon_file)
-    scores = broadcast_if_small(reduce_lexicon(lexicon).persist(), known_rows=lines)
+    scores = broadcast_if_small(reduce_lexicon(lexicon), known_rows=lines)
     create_result_tables(spark, tables)
     run_id = run_id_for(checkpoint)
 

@@ -14,7 +14,7 @@ from moodscope.sources.feed import stream_log_files
 from moodscope.sources.text_lines import stream_text_line_files
 from moodscope.streaming.batches import read_run_files, run_until_done
 from moodscope.streaming.counts import start_word_count
-from moodscope.streaming.sentiment import SentimentStream, start_sentiment_stream
+from moodscope.streaming.sentiment import SentimentStream, read_sentiment, start_sentiment_stream
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 LEXICON = ["happy\t1\t8.25\t0.5\t--\t--\t--", "sad\t2\t2.5\t0.5\t--\t--\t--"]
@@ -45,7 +45,7 @@ def test_word_counts_restart_every_batch(spark, tmp_path):
     lines = stream_text_line_files(spark, src, file_glob="*.parquet", max_files_per_trigger=1)
     q, run = start_word_count(lines, "modified_at", str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True)
     run_until_done(q)
-    got = {(r.batch_start.second, r.word): r["count"] for r in read_run_files(spark, str(tmp_path / "out"), run).collect()}
+    got = {(r.batch_start.second, r.word): r["count"] for r in read_run_files(spark, str(tmp_path / "out"), run, "batch_start timestamp, word string, count long").collect()}
     assert got == {(0, "a"): 2, (5, "a"): 1, (5, "b"): 1}
 
 
@@ -77,7 +77,7 @@ def test_sentiment_stream_batches_replay_and_new_runs(spark, tmp_path, lexicon_l
 
     rows = sorted(
         (r.batch_start.second, r.tweet_id, r.matched_words, r.tweet_words)
-        for r in read_run(spark, tables.sentiment, run).collect()
+        for r in read_sentiment(spark, tables, run).collect()
     )
     assert rows == [(0, 1, 3, 3), (50, 1, 1, 1)]
     posts = read_run(spark, tables.posts, run)
@@ -89,12 +89,12 @@ def test_sentiment_stream_batches_replay_and_new_runs(spark, tmp_path, lexicon_l
         if os.path.exists(os.path.join(checkpoint, "commits", name)):
             os.remove(os.path.join(checkpoint, "commits", name))
     assert run_stream(spark, src, checkpoint, tables, lexicon_lines) == run
-    assert read_run(spark, tables.sentiment, run).count() == 2
+    assert read_sentiment(spark, tables, run).count() == 2
     assert read_run(spark, tables.posts, run).count() == 3
 
     other = run_stream(spark, src, str(tmp_path / "ck2"), tables, lexicon_lines)
     assert other != run
-    assert read_run(spark, tables.sentiment, run).count() == 2
+    assert read_sentiment(spark, tables, run).count() == 2
     spark.catalog.refreshTable(tables.sentiment)
     assert spark.table(tables.sentiment).count() == 4
 
@@ -122,7 +122,7 @@ def test_sentiment_stream_from_json_post_files(spark, tmp_path, lexicon_lines):
         SentimentStream(region="London"), available_now=True,
     )
     run_until_done(q)
-    rows = read_run(spark, tables.sentiment, run).collect()
+    rows = read_sentiment(spark, tables, run).collect()
     assert [(r.tweet_id, r.matched_words, r.sentiment_value) for r in rows] == [(1, 2, 5.375)]
     assert rows[0].batch_start == dt.datetime(2026, 3, 1, 0, 0, 0)
 
