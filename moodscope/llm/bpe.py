@@ -10,23 +10,26 @@ pairs of tokens whose bytes together are a token.
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 from moodscope.llm.shingles import gather, mix, powers, slices
 
 # How texts are split before merging, as the rank files prescribe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces that a Python process remembers with their ids, about 40 bytes each.
-REMEMBERED = 3_000_000
-# Cells of one padded matrix.
-CELLS = 1 << 19
+REMEMBERED = 1_000_000
+# Cells of one padded matrix, and bytes of text encoded at a time; both bound a task's memory.
+CELLS, SLICE = 1 << 17, 1 << 19
+
+Batches = Iterator[pa.RecordBatch]
 
 _NONE = np.int64(1) << 40
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
@@ -230,47 +233,44 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def _encoder(ranks: bytes) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = vocabulary(ranks)
-        for texts in columns:
-            ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for a, b in slices(texts):
-                part, bounds = words.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
-                ids.append(part)
-                sizes.append(np.diff(bounds))
-            ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(ids))
+def _extended(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, name])
 
-    return encode
 
+def _encode(batches: Batches, ranks: bytes, text_col: str, ids_col: str) -> Batches:
+    """Add the ids, a slice of rows at a time."""
+    for batch in batches:
+        for a, b in slices(batch.column(text_col), SLICE):
+            part = batch.slice(a, b - a)
+            ids, bounds = vocabulary(ranks).encode([t or "" for t in part.column(text_col).to_pylist()])
+            yield _extended(part, ids_col, pa.ListArray.from_arrays(bounds.astype(np.int32), ids))
 
-def _decoder(ranks: bytes) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = vocabulary(ranks)
-        for lists in columns:
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, ends = words.decode(ids)
-            bounds = ends[np.append(0, np.cumsum(sizes))].astype(np.int32)
-            yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
-    return decode
+def _decode(batches: Batches, ranks: bytes, ids_col: str, bytes_col: str) -> Batches:
+    """Add the bytes that the ids stand for."""
+    for batch in batches:
+        lists = batch.column(ids_col)
+        ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        data, ends = vocabulary(ranks).decode(ids)
+        bounds = ends[np.append(0, np.cumsum(sizes))].astype(np.int32)
+        column = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        yield _extended(batch, bytes_col, column)
 
 
-def encode_column(text: Column, ranks: bytes) -> Column:
-    """Token ids (array of int) of a text column; null is encoded as empty."""
-    return F.arrow_udf(_encoder(ranks), "array<int>")(text)
+def _schema(docs: DataFrame, name: str, kind: DataType) -> StructType:
+    return StructType([*docs.schema.fields, StructField(name, kind)])
 
 
-def decode_column(ids: Column, ranks: bytes) -> Column:
-    """The bytes that a column of token ids stands for; a null list is empty."""
-    return F.arrow_udf(_decoder(ranks), "binary")(ids)
+def encode_documents(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+    """Add the token ids of every whole text as the last column; one of that name is replaced.  Null is encoded as empty."""
+    docs = docs.drop(ids_col)
+    return docs.mapInArrow(lambda rows: _encode(rows, ranks, text_col, ids_col), _schema(docs, ids_col, ArrayType(IntegerType())))
 
 
-def encode_documents(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
-    """Add the token ids of every whole text as ``ids_col``; a column of that name is replaced."""
-    return docs.withColumn(ids_col, encode_column(F.col(text_col), ranks))
+def decode_documents(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
+    """Add the bytes that a column of token ids stands for as the last column; a null list is empty."""
+    docs = docs.drop(bytes_col)
+    return docs.mapInArrow(lambda rows: _decode(rows, ranks, ids_col, bytes_col), _schema(docs, bytes_col, BinaryType()))
 
 
 def token_digests(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -280,11 +280,17 @@ def token_digests(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_co
     decimal ids joined by one space) and ``decoded_sha256`` (of the decoded
     bytes).  A null text counts as empty.  Other columns are ignored.
     """
-    ids = F.col("token_ids")
-    coded = encode_documents(docs.select(F.col(id_col), F.col(text_col).alias("text")), ranks)
-    return coded.select(
-        id_col,
+
+    def there_and_back(rows: Batches) -> Batches:
+        for batch in _decode(_encode(rows, ranks, "text", "ids"), ranks, "ids", "decoded"):
+            yield batch.select(["id", "ids", "decoded"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    ids = F.col("ids")
+    return texts.mapInArrow(there_and_back, f"id {kind}, ids array<int>, decoded binary").select(
+        F.col("id").alias(id_col),
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_column(ids, ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

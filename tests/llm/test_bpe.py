@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodscope.llm.bpe import SPLIT_PATTERN, encode_documents, token_digests, vocabulary
+from moodscope.llm.bpe import SPLIT_PATTERN, decode_documents, encode_documents, token_digests, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,9 @@ def test_digests(spark, ranks, library):
         want.add((i, len(ids), digest(" ".join(map(str, ids)).encode()), digest((text or "").encode())))
     assert got == want
     assert token_digests(docs.limit(0), ranks).count() == 0
-    assert encode_documents(docs, ranks, ids_col="n_tokens").columns == docs.columns
+    coded = decode_documents(encode_documents(docs, ranks, ids_col="n_tokens"), ranks, "n_tokens")
+    assert coded.columns == ["doc_id", "text", "n_tokens", "decoded"]
+    assert all(bytes(r.decoded).decode() == (r.text or "") for r in coded.collect())
 
 
 def test_decode_nothing(ranks):
