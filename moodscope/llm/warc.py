@@ -246,7 +246,7 @@ def archived_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     ``record_type`` and ``refers_to`` (for revisits, the id of the page that holds the payload).
     """
     path = fresh_folder(pages.sparkSession, "warc")
-    write_warc(page_records(pages, id_col, url_col, html_col), path)
+    write_warc(page_records(pages, id_col, url_col, html_col), path, compressed=True)
     number = lambda column: F.regexp_extract(column, "urn:page:(-?[0-9]+)", 1).try_cast("long")
     return read_warc(pages.sparkSession, path).select(
         number("record_id").alias(id_col),
