@@ -247,7 +247,10 @@ def extracted_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
     hash.  Other columns are ignored.
     """
     html = F.col(html_col)
-    sample = pages.where(html.isNotNull()).select(html.alias("html")).orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES)
-    weights = train_blocks([r.html for r in sample.collect()])
+    # The hashes are chosen first, so that only the sample's pages travel, each once.
+    marked = pages.where(html.isNotNull()).select(F.xxhash64(html).alias("mark"), html.alias("html"))
+    marks = [r.mark for r in marked.select("mark").distinct().orderBy("mark").limit(TRAINING_PAGES).collect()]
+    sample = marked.where(F.col("mark") <= (marks[-1] if marks else 0)).groupBy("mark").agg(F.min("html").alias("html"))
+    weights = train_blocks([r.html for r in sample.orderBy("mark").collect()])
     found = pages.select(F.col(id_col), F.col(url_col), main_text(html, weights).alias("found"))
     return found.select(id_col, url_col, F.col("found").alias("text"), F.length("found").cast("long").alias("n_chars"))
