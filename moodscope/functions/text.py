@@ -19,6 +19,19 @@ TOKEN_PATTERN = r"[A-Za-z0-9_]+('[A-Za-z0-9_]+)?"
 # can ever equal.
 REACHABLE_KEY_PATTERN = r"^([a-z0-9_]+('[a-z0-9_]+)?)?\z"
 
+# Well-formed UTF-8 sequences of two to four bytes, one character per byte.
+_SEQUENCES = (
+    r"[\xC2-\xDF][\x80-\xBF]",
+    r"\xE0[\xA0-\xBF][\x80-\xBF]",
+    r"[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}",
+    r"\xED[\x80-\x9F][\x80-\xBF]",
+    r"\xF0[\x90-\xBF][\x80-\xBF]{2}",
+    r"[\xF1-\xF3][\x80-\xBF]{3}",
+    r"\xF4[\x80-\x8F][\x80-\xBF]{2}",
+)
+# All valid text from the last match on, then one byte that belongs to none.
+_INVALID_BYTE = rf"\G((?:[\x00-\x7F]++|{'|'.join(_SEQUENCES)})*+)[\x80-\xFF]"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -53,8 +66,11 @@ def is_reachable_key(word: Column | str) -> Column:
 
 
 def decode_utf8(raw: Column | str) -> Column:
-    """Decode bytes as UTF-8, replacing invalid byte sequences with U+FFFD."""
-    return F.make_valid_utf8(_col(raw).cast("string"))
+    """Decode bytes as UTF-8; each byte outside a valid sequence becomes one U+FFFD."""
+    text = _col(raw).cast("string")
+    # As ISO-8859-1, every byte is one character, and so U+FFFD is three.
+    mended = F.regexp_replace(F.decode(_col(raw), "ISO-8859-1"), _INVALID_BYTE, "$1\u00ef\u00bf\u00bd")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(mended, "ISO-8859-1").cast("string"))
 
 
 def hashtags(text: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.operators.posts import flat_post_columns
@@ -15,18 +15,16 @@ def parsed_posts(messages: DataFrame, *keep: str) -> DataFrame:
     return parse_posts(messages).select(*keep, *flat_post_columns(F.col("post")))
 
 
-def quarantine_reason(parsed: DataFrame):
+def quarantine_reason(post: Column) -> Column:
     """Why a parsed message cannot become a post, or null when it can."""
-    post = F.col("post")
     return (
-        F.when(~F.col("is_object"), F.lit("unparseable"))
-        .when(F.array_contains("keys", F.lit("delete")), F.lit("delete"))
+        F.when(post.isNull(), F.lit("unparseable"))
+        .when(post.getField("is_notice"), F.lit("delete"))
         .when(post.getField("id").isNull() | post.getField("lang").isNull(), F.lit("incomplete"))
     )
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot become posts: all message columns plus ``reason``."""
-    parsed = parse_posts(messages, with_keys=True)
-    cols = [c for c in messages.columns]
-    return parsed.select(*cols, quarantine_reason(parsed).alias("reason")).where(F.col("reason").isNotNull())
+    reasons = parse_posts(messages).select(*messages.columns, quarantine_reason(F.col("post")).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull())

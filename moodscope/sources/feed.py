@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodscope.schemas import LOG_MESSAGE, POST_JSON
+from moodscope.functions.post_json import with_post
 from moodscope.functions.text import decode_utf8
+from moodscope.schemas import LOG_MESSAGE
 from moodscope.sources import spread
 
 
@@ -57,27 +58,10 @@ def decode_lines(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", "timestamp", decode_utf8("value").alias("line"))
 
 
-def parse_posts(messages: DataFrame, with_keys: bool = False) -> DataFrame:
-    """Messages with their post JSON parsed into the struct column ``post``.
+def parse_posts(messages: DataFrame) -> DataFrame:
+    """Messages with the post in their JSON value as the struct column ``post``.
 
-    A null value or one that is not a JSON object (invalid, truncated, an
-    array, ``null``, a leading byte-order mark) gives a post whose fields are
-    all null; a field of the wrong JSON type is null while the other fields
-    stay.  With ``with_keys``, ``keys`` lists the object's top-level members
-    and ``is_object`` tells objects apart, at the cost of a second parse.
-
-    The struct comes out of a one-element generator: filters on post fields
-    cannot be pushed below it, so each message is parsed exactly once instead
-    of once per filtered field and again for the output.
+    ``post`` is null for a null value or one that is not a JSON object (invalid,
+    truncated, an array, ``null``, a leading byte-order mark).
     """
-    text = decode_utf8("value")
-    post = F.from_json(text, POST_JSON)
-    if not with_keys:
-        return messages.select("*", F.explode(F.array(post)).alias("post"))
-    keys = F.json_object_keys(text)
-    return messages.select(
-        "*",
-        keys.alias("keys"),
-        keys.isNotNull().alias("is_object"),
-        F.explode(F.array(F.when(keys.isNotNull(), post))).alias("post"),
-    )
+    return with_post(messages, decode_utf8("value"))

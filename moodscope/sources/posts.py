@@ -10,33 +10,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from moodscope.schemas import POST_JSON, POSTS_ARCHIVE
+from moodscope.functions.post_json import with_post
+from moodscope.schemas import POSTS_ARCHIVE
 from moodscope.sources import spread
 
-# JSON posts: the feed fields plus deletion notices.
-POST_JSON_WITH_DELETE = T.StructType(list(POST_JSON.fields) + [POSTS_ARCHIVE["delete"]])
-
 
 def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", min_partitions: int | None = None) -> DataFrame:
     """The post archive at ``path`` (a Parquet or ORC table of nested posts)."""
     return spread(spark.read.schema(POSTS_ARCHIVE).format(fmt).load(path), min_partitions)
 
 
-def _with_post_time(df: DataFrame) -> DataFrame:
-    ms = F.col("timestamp_ms").try_cast("long")
-    return df.withColumn("created_at", F.timestamp_millis(ms)).drop("timestamp_ms")
+def posts_of_lines(lines: DataFrame) -> DataFrame:
+    """Posts of JSON lines (column ``value``), laid out as the archive; blank lines are left out."""
+    parsed = with_post(lines.where(F.trim("value") != ""), F.col("value")).select("post.*")
+    created_at = F.timestamp_millis(F.col("timestamp_ms").try_cast("long"))
+    return parsed.withColumn("created_at", created_at).select(*POSTS_ARCHIVE.names)
 
 
 def read_posts_json(spark: SparkSession, path: str) -> DataFrame:
     """Line-delimited JSON posts; lines that are not posts get null fields."""
-    return _with_post_time(spark.read.schema(POST_JSON_WITH_DELETE).json(path))
+    return posts_of_lines(spark.read.text(path))
 
 
 def stream_posts_json(spark: SparkSession, directory: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """JSON post files landing in ``directory``, as a replayable stream."""
-    reader = spark.readStream.schema(POST_JSON_WITH_DELETE)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _with_post_time(reader.json(directory))
+    return posts_of_lines(reader.text(directory))

@@ -80,7 +80,22 @@ def window(ts: dt.datetime, seconds: int) -> dt.datetime:
 
 
 def decode(value):
-    return None if value is None else value.decode("utf-8", errors="replace")
+    """UTF-8 text, with one U+FFFD for each byte outside a valid sequence."""
+    if value is None:
+        return None
+    text, at = [], 0
+    while at < len(value):
+        for size in (1, 2, 3, 4):
+            try:
+                text.append(value[at : at + size].decode("utf-8"))
+                break
+            except UnicodeDecodeError:
+                continue
+        else:
+            text.append("\ufffd")
+            size = 1
+        at += size
+    return "".join(text)
 
 
 def _typed(v, kind):
@@ -89,7 +104,7 @@ def _typed(v, kind):
     if kind == "long":
         return v if isinstance(v, int) and not isinstance(v, bool) else None
     if kind == "string":
-        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+        return v if isinstance(v, str) else None
     if kind == "double":
         return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
     raise ValueError(kind)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import brute
 from moodscope.operators.feed import parsed_posts, quarantine
 from moodscope.schemas import LOG_MESSAGE
 from moodscope.sources.feed import decode_lines
@@ -23,6 +24,15 @@ VALUES = [
     None,
     b'{"delete":{"status":{"id":1,"user_id":2}},"timestamp_ms":"1"}',
     b'{"id":7,"text":"no lang"}',
+    b'{"id":8,"lang":"en"} trailing',
+    b'{"id":8,"lang":"en"}{"id":9,"lang":"en"}',
+    b'{"id":8,"lang":"en"},{"id":9,"lang":"en"}',
+    b'{"id":8,"lang":"en"}]',
+    b"{'id':8,'lang':'en'}",
+    b'{"id":8,"lang":5,"text":["x"],"user":{"id":1,"name":7}}',
+    b'{"id":9,"lang":"en","coordinates":{"coordinates":["NaN",1.5]}}',
+    b'{"id":10,"lang":"en","delete":null}',
+    b' {"id":11,"lang":"en"} \n',
 ]
 
 
@@ -36,7 +46,10 @@ def test_parse(spark):
     assert (got[0].tweet_id, got[0].gl_longitude, got[0].gl_latitude, got[0].user_id) == (1, 1.5, 2.5, 5)
     assert (got[1].tweet_id, got[1].text) == (None, "id as string")
     assert (got[2].tweet_id, got[2].gl_latitude, got[2].text) == (3, None, "coords as text")
-    for off in (3, 4, 5, 7, 8):
+    assert (got[16].tweet_id, got[16].lang, got[16].text, got[16].user_id, got[16].user_name) == (8, None, None, 1, None)
+    assert (got[17].tweet_id, got[17].gl_longitude, got[17].gl_latitude) == (9, None, None)
+    assert got[19].tweet_id == 11
+    for off in (3, 4, 5, 7, 8, 11, 12, 13, 14, 15):
         assert got[off].tweet_id is None and got[off].lang is None and got[off].text is None
 
 
@@ -52,6 +65,9 @@ def test_quarantine(spark):
         8: "unparseable",
         9: "delete",
         10: "incomplete",
+        **dict.fromkeys(range(11, 16), "unparseable"),
+        16: "incomplete",
+        18: "delete",
     }
 
 
@@ -61,6 +77,16 @@ def test_decode_lines(spark):
     assert got == ["a��b", "", None, "café\r"]
 
 
+def test_each_invalid_byte_is_replaced(spark):
+    values = [b"a\xe2\x82b", b"\xf0\x9f\x98", b"\xc3", b"\xed\xa0\x80", b"$1\\\xff", "é€😀".encode() + b"\xe2\x82"]
+    values.append("é€ a".encode() * 100_000 + b"\xe2")
+    rows = [(None, v, "lines", 0, i, T0, 0) for i, v in enumerate(values)]
+    got = [r.line for r in decode_lines(spark.createDataFrame(rows, LOG_MESSAGE)).orderBy("offset").collect()]
+    assert got[:2] == ["a\ufffd\ufffdb", "\ufffd\ufffd\ufffd"]
+    assert got[:-1] == [brute.decode(v) for v in values[:-1]]
+    assert got[-1] == "é€ a" * 100_000 + "\ufffd"
+
+
 def test_quarantined_messages_are_stored_with_raw_value(spark, sf001):
     from moodscope.plans.feed import QUARANTINE_TABLE, quarantine_post_messages
 
