@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodscope.functions.text import split_words, tokens
+from moodscope.functions.text import clean_token, split_words
 from moodscope.operators.joins import broadcast_if_small
 from moodscope.schemas import SENTIMENT_OUTPUT_COLUMNS
 
@@ -48,12 +48,15 @@ def lexicon_scores(lexicon: DataFrame, lines: int | None = None) -> DataFrame:
 def explode_tokens(
     posts: DataFrame, keys: Sequence[str] = ("tweet_id",), carry: Sequence[str] = (), text: str = "text"
 ) -> DataFrame:
-    """One row per token occurrence: ``keys``, ``carry`` columns and ``word``.
+    """One row per token occurrence: ``keys``, ``carry`` columns, ``word`` and
+    ``tagged`` (the raw word starts with ``#``).
 
     A row without tokens still yields one row with a null ``word``, so that
-    row-level attributes in ``carry`` take part in later aggregates.
+    row-level attributes in ``carry`` take part in later aggregates.  Words are
+    cleaned after the explode, which keeps both in generated code.
     """
-    return posts.select(*keys, *carry, F.explode_outer(tokens(text)).alias("word"))
+    pieces = posts.select(*keys, *carry, F.explode_outer(split_words(text)).alias("piece"))
+    return pieces.select(*keys, *carry, clean_token("piece").alias("word"), F.startswith("piece", F.lit("#")).alias("tagged"))
 
 
 def match_tokens(token_rows: DataFrame, scores: DataFrame) -> DataFrame:
@@ -76,18 +79,30 @@ def post_stats(
     (for example the set of authors or the earliest post time); the columns
     they read are listed in ``carry_columns``.
     """
-    carry = dict(carry or {})
     group = [*keys, "tweet_id"]
     rows = explode_tokens(posts.where(F.col("tweet_id").isNotNull()), group, carry_columns)
-    matched = match_tokens(rows, scores)
-    return matched.groupBy(*group).agg(
+    return token_stats(rows, scores, group, carry)
+
+
+def token_stats(
+    token_rows: DataFrame, scores: DataFrame, group: Sequence[str], carry: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per ``group``: ``tweet_words``, ``matched_words``, ``score_sum`` and the ``carry`` aggregates of token rows."""
+    return match_tokens(token_rows, scores).groupBy(*group).agg(
         F.count("word").alias("tweet_words"),
         F.sum(F.coalesce("entries", F.lit(0))).cast("long").alias("matched_words"),
         F.sum("score_sum").alias("score_sum"),
-        *[expr.alias(name) for name, expr in carry.items()],
+        *[expr.alias(name) for name, expr in (carry or {}).items()],
     )
 
 
+def pooled_by_id(stats: DataFrame) -> DataFrame:
+    """:func:`post_stats` rows of several keys per tweet id, each with the totals of the whole id."""
+    whole_id = Window.partitionBy("tweet_id")
+    totals = {name: F.sum(name).over(whole_id) for name in ("tweet_words", "matched_words", "score_sum")}
+    return stats.withColumns(totals)
+
+
 def finish_scores(stats: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Sentiment rows from :func:`post_stats`: only ids with at least one match."""
     return with_ratios(stats.where(F.col("matched_words") > 0), keys, carry)

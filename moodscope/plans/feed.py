@@ -9,7 +9,7 @@ from moodscope.functions.time import tumbling_start
 from moodscope.operators.feed import parsed_posts, quarantine
 from moodscope.plans import table_path
 from moodscope.session import warehouse_root
-from moodscope.sinks.tables import append_and_read_back, create_quarantine_table
+from moodscope.sinks.tables import append_run, create_quarantine_table, new_run_id
 from moodscope.sources.feed import decode_lines, only_topic, read_log
 
 POSTS_TOPIC = "tweets"
@@ -44,8 +44,8 @@ def quarantine_post_messages(spark: SparkSession, tables_dir: str, table: str =
     """
     create_quarantine_table(spark, table, warehouse_root(spark))
     held = quarantine(only_topic(log(spark, tables_dir), POSTS_TOPIC))
-    stored = append_and_read_back(spark, table, held)
-    return stored.select("partition", "offset", "reason")
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value", "reason"]
+    return append_run(table, held.select(*columns), new_run_id()).select("partition", "offset", "reason")
 
 
 def tumbling_batch_assignment(spark: SparkSession, tables_dir: str, seconds: int = 25) -> DataFrame:

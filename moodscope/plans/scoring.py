@@ -10,17 +10,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions.geo import region as preset_region
-from moodscope.functions.text import hashtags, tokens
+from moodscope.functions.text import tokens
 from moodscope.functions.time import utc_hour
 from moodscope.operators.counts import token_counts, top_n
 from moodscope.operators.geofence import in_region, tag_regions
 from moodscope.operators.joins import broadcast_if_small
 from moodscope.operators.posts import filter_language, flatten_posts, located_posts
-from moodscope.operators.sentiment import lexicon_scores, post_stats, score_posts, sentiment
+from moodscope.operators.sentiment import (
+    explode_tokens,
+    finish_scores,
+    lexicon_scores,
+    pooled_by_id,
+    post_stats,
+    score_posts,
+    sentiment,
+    token_stats,
+)
 from moodscope.plans import table_path
 from moodscope.plans.archive import posts
 from moodscope.session import fresh_folder, warehouse_root
-from moodscope.sinks.tables import ResultTables, append_and_read_back, create_result_tables
+from moodscope.sinks.tables import ResultTables, append_run, create_result_tables, new_run_id
 from moodscope.sources.lexicon import MAIN_LEXICON_FILE, check_lexicon, read_lexicon_lines
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
@@ -60,17 +69,17 @@ def run_batch_sentiment(
     """The batch sentiment job: score every English post and append both outputs.
 
     Order of work: validate and load the lexicon, create the result tables if
-    absent, append the located posts, then append the sentiment rows.  No
-    geofence.  Returns the rows this run appended to each table, read back
-    from the files it wrote.
+    absent, append the located posts, then score those and append the sentiment
+    rows, so the archive is read once.  No geofence.  Returns the rows this run
+    appended to each table.
     """
     tables = tables or ResultTables("batch")
     lex = lexicon_scores(*check_lexicon(lexicon_lines, lexicon_file))
     create_result_tables(spark, tables)
-    english = filter_language(archive)
-    posts_out = append_and_read_back(spark, tables.posts, located_posts(english))
-    rows = sentiment(flatten_posts(english).select("tweet_id", "text"), lex)
-    return BatchRun(posts_out, append_and_read_back(spark, tables.sentiment, rows))
+    run_id = new_run_id()
+    posts_out = append_run(tables.posts, located_posts(archive), run_id)
+    rows = sentiment(posts_out.select("tweet_id", "text"), lex)
+    return BatchRun(posts_out, append_run(tables.sentiment, rows, run_id))
 
 
 def batch_tables(spark: SparkSession) -> ResultTables:
@@ -109,7 +118,7 @@ def batch_sentiment_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = ResultTables("batch", root=fresh_folder(spark, "tables"), database=database)
     for _ in range(2):
         batch_sentiment_job(spark, tables_dir, tables)
-    stored = spark.table(tables.sentiment)
+    stored = spark.table(tables.sentiment).drop("run_id")
     return stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
@@ -151,19 +160,13 @@ def lexicon_word_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author: scored ids, their mean sentiment and total matches.
 
-    The authors of each id are gathered in the scoring aggregation itself, so
-    no second join on the post id is needed; the per-author aggregation then
+    Tokens are summed per id and author first, and those few rows are then pooled
+    per id, so no second join on the post id is needed; the per-author aggregation
     combines map-side, which keeps a very active account cheap.
     """
-    flat = flatten_posts(filter_language(posts(spark, tables_dir)))
-    scored = score_posts(
-        flat.select("tweet_id", "text", "user_id"),
-        scores(spark, tables_dir),
-        carry={"authors": F.collect_set("user_id")},
-        carry_columns=["user_id"],
-    )
-    per_author = scored.select("sentiment_value", "matched_words", F.explode("authors").alias("user_id"))
-    return per_author.groupBy("user_id").agg(
+    flat = flatten_posts(filter_language(posts(spark, tables_dir))).select("tweet_id", "text", "user_id")
+    scored = finish_scores(pooled_by_id(post_stats(flat, scores(spark, tables_dir), keys=["user_id"])), ["user_id"])
+    return scored.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("scored_posts"),
         F.avg("sentiment_value").alias("mean_sentiment"),
         F.sum("matched_words").alias("total_matches"),
@@ -313,18 +316,16 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hashtag: scored English ids using it, their mean sentiment and matches.
 
     A post's hashtags are the cleaned tokens of its words starting with ``#``,
-    pooled over the rows of its id; they are gathered in the scoring
-    aggregation itself, so no second pass over the posts is needed.
+    pooled over the rows of its id.  Tokens are summed per id and hashtag (null
+    for other words) first, and those few rows are then pooled per id, so no
+    second pass over the posts is needed.
     """
-    flat = flatten_posts(filter_language(posts(spark, tables_dir)))
-    scored = score_posts(
-        flat.select("tweet_id", "text", hashtags("text").alias("tags")),
-        scores(spark, tables_dir),
-        carry={"tags": F.array_distinct(F.flatten(F.collect_set("tags")))},
-        carry_columns=["tags"],
-    )
-    per_tag = scored.select("sentiment_value", "matched_words", F.explode("tags").alias("hashtag"))
-    return per_tag.groupBy("hashtag").agg(
+    flat = flatten_posts(filter_language(posts(spark, tables_dir))).where(F.col("tweet_id").isNotNull())
+    words = explode_tokens(flat.select("tweet_id", "text"))
+    tagged = words.withColumn("hashtag", F.when(F.col("tagged") & (F.col("word") != ""), F.col("word")))
+    stats = token_stats(tagged, scores(spark, tables_dir), ["hashtag", "tweet_id"])
+    scored = finish_scores(pooled_by_id(stats), ["hashtag"])
+    return scored.where(F.col("hashtag").isNotNull()).groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("scored_posts"),
         F.avg("sentiment_value").alias("mean_sentiment"),
         F.sum("matched_words").alias("total_matches"),

@@ -32,7 +32,7 @@ from moodscope.streaming.counts import (
     start_lines_containing,
     start_word_count,
 )
-from moodscope.streaming.event_time import start_event_time_sentiment
+from moodscope.streaming.event_time import read_windows, start_event_time_sentiment
 from moodscope.streaming.sentiment import SentimentStream, read_sentiment, start_region_batch_counts, start_sentiment_stream
 
 DEFAULT_KEYWORDS = ("the", "happy", "mood")
@@ -152,15 +152,15 @@ def stream_region_batch_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_event_time_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finished one-minute windows of post time, with a ten-minute watermark."""
+    """One-minute windows of post time; posts over ten minutes late miss theirs."""
     lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
     scores = lexicon_scores(*check_lexicon(lines))
     output = fresh_folder(spark, "outputs")
-    query = start_event_time_sentiment(
+    query, run_id = start_event_time_sentiment(
         log_stream(spark, tables_dir), scores, output, fresh_folder(spark, "streams"), available_now=True
     )
     run_until_done(query)
-    return read_file_sink(spark, output)
+    return read_windows(spark, output, run_id)
 
 
 def _word_count_run(spark: SparkSession, lines: DataFrame, time_col: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """The two result tables of each processing mode, stored as Snappy ORC.
 
-Batch runs append plainly: a rerun stores every row again.  Streaming tables
-carry two extra partition columns, ``run_id`` (one per stream checkpoint) and
-``batch_id`` (the micro-batch), and every micro-batch replaces exactly its own
-partition, so a batch replayed after a failure overwrites instead of
+All tables are partitioned by ``run_id``.  Batch runs append plainly, each under
+a new id: a rerun stores every row again.  A stream keeps one id per checkpoint
+and has a second partition column, ``batch_id`` (the micro-batch); every
+micro-batch replaces exactly its own partition, so a batch replayed after a failure overwrites instead of
 duplicating, while a stream started on a new checkpoint never touches the
 rows of earlier runs.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodscope.schemas import (
     POSTS_OUTPUT_COLUMNS,
@@ -20,8 +22,7 @@ from moodscope.schemas import (
     SENTIMENT_OUTPUT_COLUMNS,
     SENTIMENT_OUTPUT_DDL,
 )
-
-STREAM_PARTITION_DDL = "run_id STRING, batch_id BIGINT"
+from moodscope.session import fresh_folder
 
 
 @dataclass(frozen=True)
@@ -81,59 +82,73 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
 
     With a storage root the tables are external: creating them over folders
     that already hold rows adopts those rows instead of failing, including
-    the partitions of earlier stream runs.
+    the partitions of earlier runs.
     """
     if tables.database:
         where = f" LOCATION '{tables.root.rstrip('/')}/{tables.database}.db'" if tables.root else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {tables.database}{where}")
-    extra = f", {STREAM_PARTITION_DDL}" if tables.streaming else ""
-    parts = " PARTITIONED BY (run_id, batch_id)" if tables.streaming else ""
+    extra, parts = ("run_id STRING, batch_id BIGINT", "run_id, batch_id") if tables.streaming else ("run_id STRING", "run_id")
     for name, ddl in ((tables.posts, POSTS_OUTPUT_DDL), (tables.sentiment, SENTIMENT_OUTPUT_DDL)):
         if tables.streaming:
             ddl = "batch_start TIMESTAMP, " + ddl
         known = spark.catalog.tableExists(name)
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}{extra}) USING ORC"
-            f" OPTIONS (compression 'snappy'){parts}{_location(spark, tables, name)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, {extra}) USING ORC"
+            f" OPTIONS (compression 'snappy') PARTITIONED BY ({parts}){_location(spark, tables, name)}"
         )
-        if tables.streaming and tables.root is not None and not known:
+        if tables.root is not None and not known:
             # Adopt the partitions that earlier runs left in the folder.
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
-def append_and_read_back(spark: SparkSession, table: str, rows: DataFrame, fmt: str = "orc") -> DataFrame:
-    """Append ``rows`` to ``table`` and return exactly the rows this append stored.
+def _write_partition(verb: str, table: str, rows: DataFrame, **partition: str | int) -> None:
+    """Run ``verb`` (INSERT INTO or INSERT OVERWRITE) on exactly one partition of ``table``.
 
-    The files added by the append are read back, so the caller gets the
-    stored rows without computing ``rows`` a second time.
+    A static partition spec names that one partition whatever the session's
+    partition-overwrite mode is.
+    """
+    spark, view = rows.sparkSession, f"_rows_{uuid.uuid4().hex}"
+    spec = ", ".join(f"{name} = {value!r}" for name, value in partition.items())
+    rows.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"{verb} {table} PARTITION ({spec}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def append_run(table: str, rows: DataFrame, run_id: str) -> DataFrame:
+    """Append ``rows`` to ``table`` as the run ``run_id``; returns that run's stored rows.
+
+    Reading them back touches no other run's partition, so jobs that append at
+    the same time each get their own rows.
+    """
+    _write_partition("INSERT INTO", table, rows, run_id=run_id)
+    return read_run(rows.sparkSession, table, run_id).select(*rows.columns)
+
+
+def remove_posts(spark: SparkSession, table: str, ids: DataFrame) -> None:
+    """Remove the rows of the batch table ``table`` whose ``tweet_id`` is in ``ids``.
+
+    Only the runs that hold such a row are rewritten.  Their other rows are
+    first written to the shared work folder, because a partition can't be read
+    while it is replaced.
     """
-    spark.catalog.refreshTable(table)
-    before = set(spark.table(table).inputFiles())
-    rows.select(*spark.table(table).columns).write.insertInto(table)
     spark.catalog.refreshTable(table)
     stored = spark.table(table)
-    written = sorted(set(stored.inputFiles()) - before)
-    if not written:
-        return spark.createDataFrame([], stored.schema)
-    return spark.read.schema(stored.schema).format(fmt).load(written)
+    touched = [r.run_id for r in stored.join(ids, "tweet_id", "left_semi").select("run_id").distinct().collect()]
+    for run_id in touched:
+        folder = fresh_folder(spark, "kept")
+        stored.where(F.col("run_id") == run_id).drop("run_id").join(ids, "tweet_id", "left_anti").write.parquet(folder)
+        kept = spark.read.schema(stored.drop("run_id").schema).parquet(folder).select(*stored.drop("run_id").columns)
+        _write_partition("INSERT OVERWRITE", table, kept, run_id=run_id)
+    spark.catalog.refreshTable(table)
 
 
 def _replace_batch(table: str, rows: DataFrame, columns: list[str], run_id: str, batch_id: int) -> None:
-    """Overwrite exactly the (run_id, batch_id) partition of ``table`` with ``rows``.
-
-    A static partition spec replaces that one partition whatever the
-    session's partition-overwrite mode is.
-    """
-    view = f"_batch_{abs(hash((table, run_id, batch_id)))}"
-    rows.select("batch_start", *columns).createOrReplaceTempView(view)
-    spark = rows.sparkSession
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (run_id = '{run_id}', batch_id = {int(batch_id)}) "
-            f"SELECT * FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    """Overwrite exactly the (run_id, batch_id) partition of ``table`` with ``rows``."""
+    _write_partition(
+        "INSERT OVERWRITE", table, rows.select("batch_start", *columns), run_id=run_id, batch_id=int(batch_id)
+    )
 
 
 def replace_batch_posts(tables: ResultTables, posts: DataFrame, run_id: str, batch_id: int) -> None:
@@ -157,14 +172,22 @@ def create_quarantine_table(spark: SparkSession, name: str, root: str | None = N
     location = ""
     if root is not None:
         location = _location(spark, ResultTables(root=root), name)
+    known = spark.catalog.tableExists(name)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({QUARANTINE_DDL}) USING ORC"
-        f" OPTIONS (compression 'snappy'){location}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({QUARANTINE_DDL}, run_id STRING) USING ORC"
+        f" OPTIONS (compression 'snappy') PARTITIONED BY (run_id){location}"
     )
+    if root is not None and not known:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def new_run_id() -> str:
+    """The id of a new batch run."""
+    return uuid.uuid4().hex[:16]
 
 
 def read_run(spark: SparkSession, table: str, run_id: str) -> DataFrame:
-    """Rows one stream run stored in a streaming table (partition-pruned).
+    """Rows one run stored in a result table (partition-pruned).
 
     The table is refreshed first: micro-batches write from the stream's own
     session, so this session's cached file listing may be stale.

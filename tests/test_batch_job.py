@@ -24,9 +24,9 @@ def test_job_writes_snappy_orc_and_returns_its_rows(spark, sf001, tables):
     rows = scoring.batch_sentiment_job(spark, sf001, tables)
     ok, msg = compare(rows, ENGLISH_SENTIMENT_SQL, sf001)
     assert ok, msg
-    ok, msg = compare(spark.table(tables.posts), LOCATED_POSTS_SQL, sf001)
+    ok, msg = compare(spark.table(tables.posts).drop("run_id"), LOCATED_POSTS_SQL, sf001)
     assert ok, msg
-    files = glob.glob(os.path.join(tables.root, "jobtest", "*", "*.orc"))
+    files = glob.glob(os.path.join(tables.root, "jobtest", "*", "*", "*.orc"))
     assert files and all(".snappy." in f for f in files)
 
 
@@ -52,7 +52,7 @@ def test_job_returns_every_row_when_it_writes_many_files(spark, sf001, tmp_path)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         rows = scoring.batch_sentiment_job(spark, sf001, tables)
-        files = glob.glob(os.path.join(str(tmp_path), "manyfiles", "ademo_sentiment_batch", "*.orc"))
+        files = glob.glob(os.path.join(str(tmp_path), "manyfiles", "ademo_sentiment_batch", "*", "*.orc"))
         assert len(files) > 1
         ok, msg = compare(rows, ENGLISH_SENTIMENT_SQL, sf001)
     finally:
@@ -66,3 +66,12 @@ def test_posts_output_is_what_the_job_appended(spark, sf001, tmp_path):
     ok, msg = compare(rows, LOCATED_POSTS_SQL, sf001)
     assert ok, msg
     assert spark.table(tables.sentiment).count() > 0
+
+
+def test_runs_into_the_same_tables_return_their_own_rows(spark, sf001, tmp_path):
+    tables = ResultTables("batch", root=str(tmp_path), database="tworuns")
+    first = scoring.batch_sentiment_job(spark, sf001, tables)
+    n = first.count()
+    second = scoring.batch_sentiment_job(spark, sf001, tables)
+    assert n == first.count() == second.count() and n > 0
+    assert spark.table(tables.sentiment).count() == 2 * n

@@ -191,17 +191,15 @@ def test_stream_event_time_sentiment(spark, tables_dir, messages, lex):
         posts.append((dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms), p))
     if not posts:
         pytest.skip("no timed posts")
-    watermark = max(t for t, _ in posts) - dt.timedelta(minutes=10)
     windows = collections.defaultdict(lambda: [0, 0, 0.0, set()])
     for t, p in posts:
-        start = t.replace(second=0, microsecond=0)
+        w = windows[t.replace(second=0, microsecond=0)]
+        w[3].add(p["tweet_id"])
         for tok in brute.tokens(p["text"]):
-            w = windows[start]
             w[0] += 1
             w[1] += len(lex.get(tok, []))
             w[2] += sum(lex.get(tok, []))
-            w[3].add(p["tweet_id"])
-    expect = {s: v for s, v in windows.items() if s + dt.timedelta(minutes=1) <= watermark}
+    expect = windows
     got = {r.window_start: r for r in streams.stream_event_time_sentiment(spark, tables_dir).collect()}
     assert set(got) == set(expect)
     for s, (toks, matches, total, ids) in expect.items():

@@ -69,3 +69,9 @@ def test_lexicon_over_the_limit_is_joined_without_broadcast(spark):
         assert hinted.orderBy(*key).collect() == unhinted.orderBy(*key).collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_author_and_hashtag_reports_sum_tokens_in_plain_hash_aggregates(spark, sf001):
+    for report in (scoring.user_sentiment_summary, scoring.hashtag_sentiment):
+        p = plan(report(spark, sf001))
+        assert "ObjectHashAggregate" not in p and "SortAggregate" not in p
