@@ -334,6 +334,42 @@ SELECT region, make_timestamp(epoch_us(t) - epoch_us(t) % 3600000000) AS hour_st
        count(*) AS scored_posts, avg(sentiment_value) AS mean_sentiment
 FROM scores JOIN posted USING (region, tweet_id) WHERE t IS NOT NULL GROUP BY ALL"""
 
+# The lexicon with the words of both patches replaced by their loadable lines.
+PATCHED_LEXICON_CTE = f"""
+{LEXICON_LINES_TYPED_CTE.replace("FROM lexicon_lines)", "FROM (FROM lexicon_lines UNION ALL FROM lexicon_patch_lines))")},
+patch AS (
+  SELECT dictionary, rank, sentiment_value, other1, other2, other3, other4
+  FROM lex_checked WHERE file <> 'happiness_words.tsv' AND reason IS NULL),
+patched AS (
+  SELECT * FROM patch UNION ALL
+  SELECT * FROM lexicon WHERE dictionary NOT IN (SELECT dictionary FROM patch))"""
+
+PATCHED_SENTIMENT_SQL = f"""{_with(PATCHED_LEXICON_CTE, ENGLISH_LOCATED_CTE, ENGLISH_TOKENS_CTE)},
+{SENTIMENT_CTE.replace("JOIN lexicon ", "JOIN patched ")}
+SELECT * FROM sentiment"""
+
+_NOT_DELETED = """tweet_id IS NULL OR tweet_id NOT IN (
+  SELECT "delete".status.id FROM posts WHERE "delete".status.id IS NOT NULL)"""
+
+UNDELETED_SENTIMENT_SQL = f"{ENGLISH_SENTIMENT_SQL} WHERE {_NOT_DELETED}"
+UNDELETED_POSTS_SQL = f"SELECT * FROM ({LOCATED_POSTS_SQL}) WHERE {_NOT_DELETED}"
+
+WORD_SHIFT_SQL = f"""{_with(LEXICON_LINES_TYPED_CTE, ENGLISH_LOCATED_CTE)},
+pieces AS (
+  SELECT epoch_us(created_at) < epoch_us(TIMESTAMP '2026-03-08') AS early, unnest({_PIECES.format(t="text")}) AS piece
+  FROM located WHERE epoch_us(created_at) >= epoch_us(TIMESTAMP '2026-03-01')
+                 AND epoch_us(created_at) < epoch_us(TIMESTAMP '2026-03-15')),
+matches AS (
+  SELECT dictionary AS word, early, sentiment_value::DOUBLE AS score
+  FROM (SELECT early, {_TOKEN.format(p="piece")} AS token FROM pieces) JOIN lexicon ON token = dictionary),
+shares AS (
+  SELECT word, avg(score) AS value,
+         count(*) FILTER (early) / (SELECT count(*) FROM matches WHERE early) AS share_before,
+         count(*) FILTER (NOT early) / (SELECT count(*) FROM matches WHERE NOT early) AS share_after
+  FROM matches GROUP BY word)
+SELECT *, (value - (SELECT sum(value * share_before) FROM shares)) * (share_after - share_before) AS contribution
+FROM shares WHERE share_before IS NOT NULL AND share_after IS NOT NULL"""
+
 
 def expected_sql() -> dict[str, str]:
     """Expected-result SQL keyed by the job it states."""
@@ -377,4 +413,7 @@ def expected_sql() -> dict[str, str]:
         "stream_lines_containing": STREAM_LINES_WITH_THE_SQL,
         "hashtag_sentiment": HASHTAG_SENTIMENT_SQL,
         "region_hourly_sentiment": REGION_HOURLY_SENTIMENT_SQL,
+        "purge_deleted_posts": UNDELETED_SENTIMENT_SQL,
+        "lexicon_patch_merge": PATCHED_SENTIMENT_SQL,
+        "word_shift": WORD_SHIFT_SQL,
     }

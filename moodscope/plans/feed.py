@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moodscope.functions.time import tumbling_start
 from moodscope.operators.feed import parsed_posts, quarantine
 from moodscope.plans import table_path
-from moodscope.session import warehouse_root
+from moodscope.session import fresh_folder, warehouse_root
+from moodscope.sinks.post_archive import read_archive, write_archive
 from moodscope.sinks.tables import append_run, create_quarantine_table, new_run_id
 from moodscope.sources.feed import decode_lines, only_topic, read_log
 
@@ -48,6 +49,13 @@ def quarantine_post_messages(spark: SparkSession, tables_dir: str, table: str =
     return append_run(table, held.select(*columns), new_run_id()).select("partition", "offset", "reason")
 
 
+def archive_post_topic(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """File the post topic as lines of JSON by day, in a new folder unless one is given; returns the archive as read back."""
+    folder = folder or fresh_folder(spark, "archive")
+    write_archive(only_topic(log(spark, tables_dir), POSTS_TOPIC), folder)
+    return read_archive(spark, folder)
+
+
 def tumbling_batch_assignment(spark: SparkSession, tables_dir: str, seconds: int = 25) -> DataFrame:
     """Every message with the start of its ``seconds``-long time bucket."""
     return log(spark, tables_dir).select(

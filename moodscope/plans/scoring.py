@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions.geo import region as preset_region
@@ -29,8 +29,14 @@ from moodscope.operators.sentiment import (
 from moodscope.plans import table_path
 from moodscope.plans.archive import posts
 from moodscope.session import fresh_folder, warehouse_root
-from moodscope.sinks.tables import ResultTables, append_run, create_result_tables, new_run_id
-from moodscope.sources.lexicon import MAIN_LEXICON_FILE, check_lexicon, read_lexicon_lines
+from moodscope.sinks.tables import ResultTables, append_run, create_result_tables, new_run_id, remove_posts
+from moodscope.sources.lexicon import (
+    MAIN_LEXICON_FILE,
+    PATCH_LEXICON_FILE,
+    check_lexicon,
+    merge_patches,
+    read_lexicon_lines,
+)
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
@@ -107,6 +113,79 @@ def batch_posts_output(spark: SparkSession, tables_dir: str, tables: ResultTable
     return run_batch_job(spark, tables_dir, tables).posts
 
 
+def own_tables(spark: SparkSession) -> ResultTables:
+    """New, empty batch tables in a database of their own."""
+    database = f"batch_{uuid.uuid4().hex[:12]}"
+    return ResultTables("batch", root=fresh_folder(spark, "tables"), database=database)
+
+
+def deleted_ids(archive: DataFrame) -> DataFrame:
+    """The distinct ids (``tweet_id``) that deletion notices in the archive name."""
+    named = archive.select(F.col("delete.status.id").alias("tweet_id"))
+    return named.where(F.col("tweet_id").isNotNull()).distinct()
+
+
+def purge_deleted_posts(spark: SparkSession, tables_dir: str, tables: ResultTables | None = None) -> DataFrame:
+    """Fill both batch tables, then remove every post that a deletion notice names from them.
+
+    Where the notice stands in the archive, and how often, makes no difference.
+    Returns the sentiment rows that stay.
+    """
+    tables = tables or own_tables(spark)
+    run_batch_job(spark, tables_dir, tables)
+    ids = deleted_ids(posts(spark, tables_dir))
+    for table in (tables.posts, tables.sentiment):
+        remove_posts(spark, table, ids)
+    return spark.table(tables.sentiment).drop("run_id")
+
+
+def patched_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sentiment row per scored English tweet id, by the lexicon as its patch files correct it."""
+    lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
+    later = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_patch_lines"))
+    patches = lines.where(F.col("file") == PATCH_LEXICON_FILE).unionAll(later)
+    merged = lexicon_scores(merge_patches(check_lexicon(lines)[0], patches))
+    flat = flatten_posts(filter_language(posts(spark, tables_dir)))
+    return sentiment(flat.select("tweet_id", "text"), merged)
+
+
+def word_shift(
+    spark: SparkSession,
+    tables_dir: str,
+    before: tuple[str, str] = ("2026-03-01", "2026-03-08"),
+    after: tuple[str, str] = ("2026-03-08", "2026-03-15"),
+) -> DataFrame:
+    """How much each lexicon word adds to the change in mean happiness between two periods.
+
+    A period is its first day and the day after its last, in UTC.  The
+    contributions add up to the change in mean score per match; there are no rows
+    if a period has no match.
+    """
+
+    def during(period: tuple[str, str]) -> Column:
+        start, end = (F.lit(f"{day} 00:00:00Z").cast("timestamp") for day in period)
+        return (F.col("created_at") >= start) & (F.col("created_at") < end)
+
+    english = filter_language(posts(spark, tables_dir)).where(during(before) | during(after))
+    words = english.select(during(before).alias("before"), during(after).alias("after"), F.explode(tokens("text")).alias("word"))
+    keys = scores(spark, tables_dir)
+    per_word = words.join(keys, words["word"] == keys["dictionary"]).groupBy("word", "score_sum", "entries")
+    matches = per_word.agg(
+        (F.count_if("before") * F.col("entries")).alias("before"), (F.count_if("after") * F.col("entries")).alias("after")
+    )
+    # One row per lexicon word is left, so the totals may be taken in one task.
+    every_word = Window.partitionBy(F.lit(0))
+    shares = matches.select(
+        "word",
+        (F.col("score_sum") / F.col("entries")).alias("value"),
+        F.try_divide("before", F.sum("before").over(every_word)).alias("share_before"),
+        F.try_divide("after", F.sum("after").over(every_word)).alias("share_after"),
+    ).where(F.col("share_before").isNotNull() & F.col("share_after").isNotNull())
+    mean_before = F.sum(F.col("value") * F.col("share_before")).over(every_word)
+    change = F.col("share_after") - F.col("share_before")
+    return shares.select("*", ((F.col("value") - mean_before) * change).alias("contribution"))
+
+
 def batch_sentiment_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job twice into one new set of tables; returns the stored
     sentiment rows with ``copies``, the number of times each is stored.
@@ -114,8 +193,7 @@ def batch_sentiment_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
     Batch writes are plain appends, so every row is stored twice.  The run
     uses its own database, so tables of other runs are untouched.
     """
-    database = f"rerun_{uuid.uuid4().hex[:12]}"
-    tables = ResultTables("batch", root=fresh_folder(spark, "tables"), database=database)
+    tables = own_tables(spark)
     for _ in range(2):
         batch_sentiment_job(spark, tables_dir, tables)
     stored = spark.table(tables.sentiment).drop("run_id")

@@ -33,6 +33,7 @@ from moodscope.streaming.counts import (
     start_word_count,
 )
 from moodscope.streaming.event_time import read_windows, start_event_time_sentiment
+from moodscope.streaming.hashtags import read_trending, start_hashtag_uses
 from moodscope.streaming.sentiment import SentimentStream, read_sentiment, start_region_batch_counts, start_sentiment_stream
 
 DEFAULT_KEYWORDS = ("the", "happy", "mood")
@@ -163,6 +164,14 @@ def stream_event_time_sentiment(spark: SparkSession, tables_dir: str) -> DataFra
     return read_windows(spark, output, run_id)
 
 
+def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten hashtags that most English posts used in each 24-hour window, one window per hour."""
+    output = fresh_folder(spark, "outputs")
+    query, run_id = start_hashtag_uses(log_stream(spark, tables_dir), output, fresh_folder(spark, "streams"), available_now=True)
+    run_until_done(query)
+    return read_trending(spark, output, run_id)
+
+
 def _word_count_run(spark: SparkSession, lines: DataFrame, time_col: str) -> DataFrame:
     output = fresh_folder(spark, "outputs")
     query, run_id = start_word_count(lines, time_col, output, fresh_folder(spark, "streams"), available_now=True)

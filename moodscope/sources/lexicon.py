@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodscope.schemas import LEXICON_LINE
 
 MAIN_LEXICON_FILE = "happiness_words.tsv"
+PATCH_LEXICON_FILE = "happiness_patch.tsv"
 
 _INT_PATTERN = r"^[+-]?[0-9]+\z"
 _FLOAT_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
@@ -105,6 +106,16 @@ def check_lexicon(lines: DataFrame, file: str = MAIN_LEXICON_FILE) -> tuple[Data
     return typed, int(stats.n)
 
 
+def merge_patches(lexicon: DataFrame, patch_lines: DataFrame) -> DataFrame:
+    """The typed ``lexicon`` with the entries of every word in ``patch_lines`` replaced by those of the patches.
+
+    Patch lines that cannot be loaded are skipped.  Words are compared exactly;
+    a word on several patch lines keeps all of them.
+    """
+    patch = parse_lexicon_lines(patch_lines).where(F.col("reason").isNull()).select(*lexicon.columns)
+    return lexicon.join(patch.select("dictionary"), "dictionary", "left_anti").select(*lexicon.columns).unionAll(patch)
+
+
 def load_lexicon(lines: DataFrame, file: str = MAIN_LEXICON_FILE) -> DataFrame:
     """Typed lexicon rows of ``file``, after validating every line of it."""
     return check_lexicon(lines, file)[0]

@@ -142,6 +142,7 @@ def parse_post(value) -> tuple[bool, dict | None]:
         corner = _doubles(rings[0][0])
     return True, {
         "keys": list(obj),
+        "deleted_id": _typed(_get(_get(obj.get("delete"), "status"), "id"), "long"),
         "tweet_id": _typed(obj.get("id"), "long"),
         "lang": _typed(obj.get("lang"), "string"),
         "user_id": _typed(_get(user, "id"), "long") if isinstance(user, dict) else None,

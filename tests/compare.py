@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("posts", "feed_messages", "text_lines", "lexicon_lines")
+TABLES = ("posts", "feed_messages", "text_lines", "lexicon_lines", "lexicon_patch_lines")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

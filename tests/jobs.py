@@ -42,4 +42,7 @@ JOBS = {
     "stream_lines_containing": streams.stream_lines_containing,
     "hashtag_sentiment": scoring.hashtag_sentiment,
     "region_hourly_sentiment": scoring.region_hourly_sentiment,
+    "purge_deleted_posts": scoring.purge_deleted_posts,
+    "lexicon_patch_merge": scoring.patched_sentiment,
+    "word_shift": scoring.word_shift,
 }

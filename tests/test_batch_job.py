@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from compare import compare
 from moodscope.plans import scoring
 from moodscope.plans.archive import batch_located_posts
-from moodscope.plans.expected_sql import ENGLISH_SENTIMENT_SQL, LOCATED_POSTS_SQL
-from moodscope.sinks.tables import ResultTables, create_result_tables
+from moodscope.plans.expected_sql import (
+    ENGLISH_SENTIMENT_SQL,
+    LOCATED_POSTS_SQL,
+    UNDELETED_POSTS_SQL,
+    UNDELETED_SENTIMENT_SQL,
+)
+from moodscope.sinks.tables import ResultTables, create_result_tables, remove_posts
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +80,14 @@ def test_runs_into_the_same_tables_return_their_own_rows(spark, sf001, tmp_path)
     second = scoring.batch_sentiment_job(spark, sf001, tables)
     assert n == first.count() == second.count() and n > 0
     assert spark.table(tables.sentiment).count() == 2 * n
+
+
+def test_deleted_posts_leave_both_tables(spark, sf001, tmp_path):
+    tables = ResultTables("batch", root=str(tmp_path), database="purged")
+    rows = scoring.purge_deleted_posts(spark, sf001, tables)
+    for found, sql in ((rows, UNDELETED_SENTIMENT_SQL), (spark.table(tables.posts).drop("run_id"), UNDELETED_POSTS_SQL)):
+        ok, msg = compare(found, sql, sf001)
+        assert ok, msg
+    left = rows.count()
+    remove_posts(spark, tables.sentiment, scoring.deleted_ids(scoring.posts(spark, sf001)))
+    assert spark.table(tables.sentiment).count() == left

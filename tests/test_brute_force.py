@@ -233,3 +233,36 @@ def test_stream_keyword_sentiment_without_keywords_keeps_all(spark, tables_dir,
     expect = stream_scores(stream_posts(messages, "world"), lex)
     ok, msg = same_rows(streams.stream_keyword_sentiment(spark, tables_dir, keywords=[]).collect(), expect)
     assert ok, msg
+
+
+def test_archive_post_topic(spark, tables_dir, messages):
+    columns = ["tweet_id", "lang", "user_id", "user_name", "bb_latitude", "gl_latitude", "bb_longitude", "gl_longitude", "text"]
+    expect = []
+    for value, timestamp in {(m["key"], m["value"], m["timestamp"]): (m["value"], m["timestamp"]) for m in messages if m["topic"] == "tweets"}.values():
+        ok, p = brute.parse_post(value)
+        if ok:
+            expect.append((brute.window(timestamp, 86400).date(), p["deleted_id"], *[p[c] for c in columns]))
+    assert expect
+    ok, msg = same_rows(feed.archive_post_topic(spark, tables_dir).collect(), expect)
+    assert ok, msg
+
+
+def test_stream_trending_hashtags(spark, tables_dir, messages):
+    import datetime as dt
+
+    users = collections.defaultdict(set)
+    for m in messages:
+        ok, p = brute.parse_post(m["value"]) if m["topic"] == "tweets" else (False, None)
+        if not ok or p["lang"] != "en" or p["tweet_id"] is None:
+            continue
+        tags = {brute.token(w) for w in brute.pieces(p["text"]) if w.startswith("#")} - {""}
+        for tag in tags:
+            for back in range(24):
+                users[(brute.window(m["timestamp"], 3600) - dt.timedelta(hours=back), tag)].add(p["tweet_id"])
+    windows = collections.defaultdict(list)
+    for (start, tag), ids in users.items():
+        windows[start].append((-len(ids), tag))
+    expect = [(start, i + 1, tag, -n) for start, tags in windows.items() for i, (n, tag) in enumerate(sorted(tags)[:10])]
+    assert expect
+    ok, msg = same_rows(streams.stream_trending_hashtags(spark, tables_dir).collect(), expect)
+    assert ok, msg
