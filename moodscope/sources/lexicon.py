@@ -39,8 +39,10 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     file is read whole to number its lines.
     """
     files = spark.read.text(path, wholetext=True)
+    # The name comes as in a URL, where only a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return files.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file"),
+        name.alias("file"),
         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)).alias("pos", "line"),
     ).select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 

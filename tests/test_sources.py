@@ -11,14 +11,14 @@ from moodscope.streaming.batches import run_until_done
 
 
 def test_lexicon_file_lines_are_numbered(spark, tmp_path):
-    path = tmp_path / "happiness_words.tsv"
+    path = tmp_path / "happiness words+1.tsv"
     path.write_text("happy\t1\t8.25\t0.5\t--\t--\t--\nsad\t2\t2.5\t0.5\t--\t--\t--\n", encoding="utf-8")
     lines = read_lexicon_file(spark, str(path))
     assert [(r.file, r.line_no, r.line.split("\t")[0]) for r in lines.orderBy("line_no").collect()] == [
-        ("happiness_words.tsv", 1, "happy"),
-        ("happiness_words.tsv", 2, "sad"),
+        ("happiness words+1.tsv", 1, "happy"),
+        ("happiness words+1.tsv", 2, "sad"),
     ]
-    assert load_lexicon(lines).count() == 2
+    assert load_lexicon(lines, "happiness words+1.tsv").count() == 2
 
 
 def test_text_files(spark, tmp_path):
