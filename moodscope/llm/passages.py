@@ -5,7 +5,8 @@ a sample.  Each sampled run links the documents that hold it with the first of
 them, never with each other.  For a linked pair the stretches around the
 samples are cut out and compared in full: shared runs of five words become
 anchors, anchors in the same order are chained with a cost for the gaps between
-them, and the chain's gaps are aligned word by word.
+them, the chain's gaps are aligned word by word, and the parts of the chain
+that are alike enough are the passages.
 """
 
 from __future__ import annotations
@@ -146,27 +147,49 @@ def chains(found: list[Anchor]) -> list[list[Anchor]]:
 
 
 def common_words(x: list[int], y: list[int]) -> int:
-    """Length of the longest common subsequence."""
-    row = [0] * (len(y) + 1)
-    for a in x:
-        last = 0
-        for j, b in enumerate(y, 1):
-            last, row[j] = row[j], last + 1 if a == b else max(row[j], row[j - 1])
-    return row[-1]
-
-
-def align(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> Passage | None:
-    """The passage that a chain covers, (start and end in x, start and end in y, equal words), if long and alike enough."""
-    start, other = chain[0][0], chain[0][1]
-    end, other_end = chain[-1][0] + chain[-1][2], chain[-1][1] + chain[-1][2]
-    longest = max(end - start, other_end - other)
-    if min(end - start, other_end - other) < LEAST_WORDS:
-        return None
-    equal = sum(n for _, _, n in chain)
-    for (p, q, n), (after, other_after, _) in zip(chain[:-1], chain[1:], strict=True):
-        if after > p + n and other_after > q + n:
-            equal += common_words(x[p + n : after].tolist(), y[q + n : other_after].tolist())
-    return (start, end, other, other_end, equal) if 100 * equal >= LEAST_PERCENT * longest else None
+    """Length of the longest common subsequence; each bit of ``row`` stands for a word of ``x``."""
+    places: dict[int, int] = {}
+    for i, a in enumerate(x):
+        places[a] = places.get(a, 0) | 1 << i
+    full = (1 << len(x)) - 1
+    row = full
+    for b in y:
+        found = row & places.get(b, 0)
+        row = (row + found | row - found) & full
+    return len(x) - row.bit_count()
+
+
+def align(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> list[Passage]:
+    """The passages along a chain, (start and end in x, start and end in y, equal words), each long and alike enough.
+
+    A chain may join several passages over text that differs.  The longest part
+    that is alike enough is taken first, then those before and after it.
+    """
+    p, q, n = np.array(chain).T
+    between = [
+        common_words(x[i:i_end].tolist(), y[j:j_end].tolist()) if i < i_end and j < j_end else 0
+        for i, i_end, j, j_end in zip((p + n)[:-1], p[1:], (q + n)[:-1], q[1:], strict=True)
+    ]
+    # Equal words up to the end of each anchor, and before it.
+    upto = np.cumsum(n + np.append(0, between).astype(np.int64))
+    before = upto - n
+    out, parts = [], [(0, len(chain))]
+    while parts:
+        low, high = parts.pop()
+        best = (0, 0, 0)
+        for k in range(low, high):
+            if min(p[high - 1] + n[high - 1] - p[k], q[high - 1] + n[high - 1] - q[k]) < max(LEAST_WORDS, best[0] + 1):
+                break
+            own, other = (p + n)[k:high] - p[k], (q + n)[k:high] - q[k]
+            good = (np.minimum(own, other) >= LEAST_WORDS) & (100 * (upto[k:high] - before[k]) >= LEAST_PERCENT * np.maximum(own, other))
+            if good.any():
+                last = int(np.flatnonzero(good)[-1])
+                best = max(best, (int(min(own[last], other[last])), -k, k + last + 1))
+        if best[0]:
+            k, end = -best[1], best[2]
+            out.append((int(p[k]), int(p[end - 1] + n[end - 1]), int(q[k]), int(q[end - 1] + n[end - 1]), int(upto[end - 1] - before[k])))
+            parts += [(low, k), (end, high)]
+    return out
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +207,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for pair, found in enumerate(anchors(x, x_ends, y, y_ends)):
                 own, other = x[x_ends[pair] : x_ends[pair + 1]], y[y_ends[pair] : y_ends[pair + 1]]
                 for chain in chains(found):
-                    if passage := align(chain, own, other):
-                        i, i_end, j, j_end, equal = passage
+                    for i, i_end, j, j_end, equal in align(chain, own, other):
                         place = []
                         for (_, ends, starts, stops, points, bounds), p, q, offset in zip(sides, (i, j), (i_end, j_end), ("from", "first_from"), strict=True):
                             zero = part.column(offset)[pair].as_py() - int(points[bounds[pair]])

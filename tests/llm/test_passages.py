@@ -56,3 +56,18 @@ def test_best_chain_equals_enumeration():
 
 def test_common_words():
     assert common_words([1, 2, 3, 4], [2, 9, 4]) == 2 and common_words([], [1]) == 0
+
+
+def passages_of(spark, *texts):
+    """Rows found in documents numbered from 0."""
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return sorted(repeated_passages(table).collect())
+
+
+def test_passages_with_other_words_between_them(spark):
+    rng = random.Random(3)
+    one, two = words(rng, 60), words(rng, 60)
+    for gap, other_gap in ((60, 60), (100, 100), (80, 0)):
+        found = passages_of(spark, one + words(rng, other_gap) + two, one + words(rng, gap) + two)
+        assert [r.words for r in found] == [60, 60]
+        assert [r.equal_words for r in found] == [60, 60]
