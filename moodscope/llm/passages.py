@@ -13,19 +13,22 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodscope.llm.shingles import SHINGLE_WORDS, SPACE, mix, seeds, shingle_hashes, slices, utf8, word_hashes
+from moodscope.llm.shingles import SHINGLE_WORDS, SPACE, gather, mix, seeds, shingle_hashes, slices, utf8, word_hashes
 from moodscope.llm.staging import Staging
 
 SEED_WORDS, WINDOW = 6, 16
 LEAST_WORDS, LEAST_PERCENT = 50, 75
 # Cost of each word of a gap, on either side, against each matched word.
 GAP_COST = 0.25
+# Places in the earlier text that a run of words is compared with at once.
+PLACES = 4
 # Characters around the outermost samples that are compared too.
 MARGIN = 1000
 
@@ -77,31 +80,47 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _numbered(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Keys that tell apart equal runs of words by pair and by how often the run came before."""
-    keys = mix(hashes ^ np.repeat(seeds(len(ends) - 1, 600), np.diff(ends)))
-    order = np.argsort(keys, kind="stable")
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[order][1:] != keys[order][:-1]
-    starts = np.flatnonzero(new)
-    turn = np.empty(len(keys), np.uint64)
-    turn[order] = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
-    return mix(keys + turn)
+def _keys(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Keys of runs of words that differ from pair to pair."""
+    return mix(hashes ^ np.repeat(seeds(len(ends) - 1, 600), np.diff(ends)))
+
+
+def _turns(groups: np.ndarray) -> np.ndarray:
+    """How often each value came before."""
+    order = np.argsort(groups, kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    turns = np.empty(len(groups), np.int64)
+    turns[order] = np.arange(len(groups)) - np.repeat(starts, np.diff(np.append(starts, len(groups))))
+    return turns
 
 
 def anchors(x: np.ndarray, x_ends: np.ndarray, y: np.ndarray, y_ends: np.ndarray) -> list[list[Anchor]]:
-    """Longest shared runs of words of each pair of texts, as (place in x, place in y, words)."""
+    """Longest shared runs of words of each pair of texts, as (place in x, place in y, words).
+
+    Every place of a run in x meets up to ``PLACES`` of its places in y, the
+    n-th one first, and starts over when y holds the run less often.
+    """
     a, a_ends = shingle_hashes(x, x_ends)
     b, b_ends = shingle_hashes(y, y_ends)
-    _, i, j = np.intersect1d(_numbered(a, a_ends), _numbered(b, b_ends), assume_unique=True, return_indices=True)
-    order = np.argsort(i)
-    i, j = i[order], j[order]
+    out: list[list[Anchor]] = [[] for _ in range(len(x_ends) - 1)]
+    if not len(a) or not len(b):
+        return out
+    keys, others = _keys(a, a_ends), _keys(b, b_ends)
+    places = np.argsort(others, kind="stable")
+    held, starts, counts = np.unique(others[places], return_index=True, return_counts=True)
+    run = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+    i = np.flatnonzero(held[run] == keys)
+    run = run[i]
+    turns, start, count = _turns(run), starts[run], counts[run]
+    met = [(i[count > k], places[(start + (turns + k) % count)[count > k]]) for k in range(PLACES)]
+    i, j = (np.concatenate(side) for side in zip(*met, strict=True))
     owner = np.searchsorted(a_ends, i, "right") - 1
+    order = np.lexsort((i, j - i, owner))
+    i, j, owner = i[order], j[order], owner[order]
     new = np.ones(len(i), bool)
     new[1:] = (i[1:] != i[:-1] + 1) | (j[1:] != j[:-1] + 1) | (owner[1:] != owner[:-1])
     first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(i))) + SHINGLE_WORDS - 1
-    out: list[list[Anchor]] = [[] for _ in range(len(x_ends) - 1)]
     owner = owner[first]
     rows = (owner, i[first] - a_ends[owner], j[first] - b_ends[owner], sizes)
     for pair, p, q, n in zip(*(r.tolist() for r in rows), strict=True):
@@ -163,7 +182,8 @@ def align(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> list[Passage]:
     """The passages along a chain, (start and end in x, start and end in y, equal words), each long and alike enough.
 
     A chain may join several passages over text that differs.  The longest part
-    that is alike enough is taken first, then those before and after it.
+    that is alike enough is taken first, then those before and after it.  No passage
+    runs over words of x that are 0.
     """
     p, q, n = np.array(chain).T
     between = [
@@ -173,7 +193,8 @@ def align(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> list[Passage]:
     # Equal words up to the end of each anchor, and before it.
     upto = np.cumsum(n + np.append(0, between).astype(np.int64))
     before = upto - n
-    out, parts = [], [(0, len(chain))]
+    cuts = [k for k, (i, i_end) in enumerate(zip((p + n)[:-1], p[1:], strict=True), 1) if not x[i:i_end].all()]
+    out, parts = [], list(pairwise([0, *cuts, len(chain)]))
     while parts:
         low, high = parts.pop()
         best = (0, 0, 0)
@@ -192,6 +213,29 @@ def align(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> list[Passage]:
     return out
 
 
+def shared_passages(x: np.ndarray, x_ends: np.ndarray, y: np.ndarray, y_ends: np.ndarray) -> Iterator[tuple[int, Passage]]:
+    """Each pair's passages, with the number of the pair.
+
+    Words of x in a passage are set to 0 and the rest is matched again with all
+    of y, until nothing new is found: x may repeat what y holds once.
+    """
+    x, left = x.copy(), np.arange(len(x_ends) - 1)
+    while len(left):
+        sizes, other_sizes = np.diff(x_ends)[left], np.diff(y_ends)[left]
+        own, other = gather(x, x_ends[left], sizes), gather(y, y_ends[left], other_sizes)
+        again = []
+        for pair, found in zip(left.tolist(), anchors(own, np.append(0, np.cumsum(sizes)), other, np.append(0, np.cumsum(other_sizes))), strict=True):
+            own, other, new = x[x_ends[pair] : x_ends[pair + 1]], y[y_ends[pair] : y_ends[pair + 1]], False
+            for chain in chains(found):
+                for passage in align(chain, own, other):
+                    if own[passage[0] : passage[1]].all():
+                        yield pair, passage
+                        own[passage[0] : passage[1]], new = 0, True
+            if new and np.diff(np.flatnonzero(np.concatenate([[True], own == 0, [True]]))).max() > LEAST_WORDS:
+                again.append(pair)
+        left = np.array(again, np.int64)
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "start", "end", "first_id", "first_start", "first_end", "words", "equal_words"]
     for batch in batches:
@@ -204,16 +248,13 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words, ends, starts = word_hashes(data, bounds)
                 sides.append((words, ends, starts, _word_ends(data, starts, bounds, ends), _points(data), bounds))
             (x, x_ends, *_), (y, y_ends, *_) = sides
-            for pair, found in enumerate(anchors(x, x_ends, y, y_ends)):
-                own, other = x[x_ends[pair] : x_ends[pair + 1]], y[y_ends[pair] : y_ends[pair + 1]]
-                for chain in chains(found):
-                    for i, i_end, j, j_end, equal in align(chain, own, other):
-                        place = []
-                        for (_, ends, starts, stops, points, bounds), p, q, offset in zip(sides, (i, j), (i_end, j_end), ("from", "first_from"), strict=True):
-                            zero = part.column(offset)[pair].as_py() - int(points[bounds[pair]])
-                            place += [zero + int(points[starts[ends[pair] + p]]), zero + int(points[stops[ends[pair] + q - 1]])]
-                        ids = part.column("id")[pair].as_py(), part.column("first_id")[pair].as_py()
-                        rows.append((ids[0], *place[:2], ids[1], *place[2:], i_end - i, equal))
+            for pair, (i, i_end, j, j_end, equal) in shared_passages(x, x_ends, y, y_ends):
+                place = []
+                for (_, ends, starts, stops, points, bounds), p, q, offset in zip(sides, (i, j), (i_end, j_end), ("from", "first_from"), strict=True):
+                    zero = part.column(offset)[pair].as_py() - int(points[bounds[pair]])
+                    place += [zero + int(points[starts[ends[pair] + p]]), zero + int(points[stops[ends[pair] + q - 1]])]
+                ids = part.column("id")[pair].as_py(), part.column("first_id")[pair].as_py()
+                rows.append((ids[0], *place[:2], ids[1], *place[2:], i_end - i, equal))
         columns = zip(*rows, strict=True) if rows else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 

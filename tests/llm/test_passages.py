@@ -71,3 +71,11 @@ def test_passages_with_other_words_between_them(spark):
         found = passages_of(spark, one + words(rng, other_gap) + two, one + words(rng, gap) + two)
         assert [r.words for r in found] == [60, 60]
         assert [r.equal_words for r in found] == [60, 60]
+
+
+def test_passage_repeated_in_the_later_document(spark):
+    rng = random.Random(4)
+    line, rest = words(rng, 30), words(rng, 30)
+    found = passages_of(spark, words(rng, 40) + line + rest + words(rng, 40), line + words(rng, 90) + (line + rest) * 5 + words(rng, 70) + line + rest)
+    assert [r.words for r in found] == [60] * 6
+    assert len({r.start for r in found}) == 6 and len({r.first_start for r in found}) == 1
