@@ -1,9 +1,8 @@
 """Passages repeated across documents, with small changes, by collinear chaining.
 
-Runs of six words are sampled so that any shared run of 21 words or more shares
-a sample.  Each sampled run links the documents that hold it with the first of
-them, never with each other.  For a linked pair the stretches around the
-samples are cut out and compared in full: shared runs of five words become
+Every run of five words is a seed.  A seed links the documents that hold it with
+the first of them, never with each other.  For a pair with enough links the
+stretches around the seeds are cut out and compared in full: shared runs of five words become
 anchors, anchors in the same order are chained with a cost for the gaps between
 them, the chain's gaps are aligned word by word, and the parts of the chain
 that are alike enough are the passages.
@@ -12,7 +11,7 @@ that are alike enough are the passages.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -23,61 +22,114 @@ from pyspark.sql import functions as F
 from moodscope.llm.shingles import SHINGLE_WORDS, SPACE, gather, mix, seeds, shingle_hashes, slices, utf8, word_hashes
 from moodscope.llm.staging import Staging
 
-SEED_WORDS, WINDOW = 6, 16
 LEAST_WORDS, LEAST_PERCENT = 50, 75
 # Cost of each word of a gap, on either side, against each matched word.
 GAP_COST = 0.25
+# A passage holds five seeds at least; some of them may link to another document.
+LEAST_SEEDS = 3
+# Places of seeds are kept in steps of so many characters, and sent on once a task holds so many seeds.
+PLACE_STEP, HELD_SEEDS = 128, 1 << 20
 # Places in the earlier text that a run of words is compared with at once.
 PLACES = 4
-# Characters around the outermost samples that are compared too.
+# Characters around the outermost seeds that are compared too.
 MARGIN = 1000
 
 Anchor = tuple[int, int, int]
 Passage = tuple[int, int, int, int, int]
 
 
-def _sliding(values: np.ndarray, function: np.ufunc, back: bool) -> np.ndarray:
-    """Minimum or maximum of ``WINDOW`` values from each one on, or up to each one."""
-    width = 1
-    while width < WINDOW:
-        out = values.copy()
-        if back:
-            function(values[width:], values[:-width], out=out[width:])
-        else:
-            function(values[:-width], values[width:], out=out[:-width])
-        values, width = out, width * 2
-    return values
-
-
 def _points(data: np.ndarray) -> np.ndarray:
     """Number of code points before each byte, and in all."""
     return np.append(0, np.cumsum((data & 0xC0) != 0x80))
 
 
-def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct sampled runs of each text, each with its first and last place in characters."""
-    for batch in batches:
-        for a, b in slices(batch.column(1)):
-            data, bounds = utf8(batch.column(1).slice(a, b - a))
-            words, ends, starts = word_hashes(data, bounds)
-            hashes, run_ends = shingle_hashes(words, ends, SEED_WORDS)
-            least = _sliding(hashes, np.minimum, back=False)
-            at = np.flatnonzero(_sliding(least, np.maximum, back=True) == hashes)
-            owner = np.searchsorted(run_ends, at, "right") - 1
-            points = _points(data)
-            place = points[starts[at - run_ends[owner] + ends[owner]]] - points[bounds[owner]]
-            order = np.lexsort((place, hashes[at], owner))
-            owner, place, hashes = owner[order], place[order], hashes[at][order]
-            new = np.ones(len(at), bool)
-            new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
-            first = np.flatnonzero(new)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(hashes[first].view(np.int64)), batch.column(0).slice(a, b - a).take(pa.array(owner[first])),
-                    pa.array(place[first].astype(np.int32)), pa.array(place[np.append(first[1:], len(at)) - 1].astype(np.int32)),
-                ],
-                names=["seed", "id", "first", "last"],
-            )
+def _pack(values: np.ndarray) -> bytes:
+    """The steps between 64-bit integers, lowest bytes first, so that small steps compress well."""
+    return np.ascontiguousarray(np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel())
+
+
+def _seed_rows(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All seeds of the texts, dealt to buckets by their hash: one row per bucket for many texts."""
+
+    def rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, ids, places = (np.concatenate(c) for c in zip(*held, strict=True))
+        bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
+        hashes, ids, places = hashes[order].astype(np.uint32), ids[order], places[order]
+        ends = np.append(0, np.cumsum(np.bincount(bucket, minlength=buckets)))
+        full = np.flatnonzero(np.diff(ends))
+        parts = [slice(ends[k], ends[k + 1]) for k in full]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(full.astype(np.int32)), pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
+                pa.array([_pack(ids[p]) for p in parts], pa.binary()), pa.array([_pack(places[p]) for p in parts], pa.binary()),
+            ],
+            names=["bucket", "seeds", "ids", "places"],
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            for a, b in slices(batch.column(1)):
+                data, bounds = utf8(batch.column(1).slice(a, b - a))
+                words, ends, starts = word_hashes(data, bounds)
+                hashes, run_ends = shingle_hashes(words, ends)
+                owner = np.repeat(np.arange(b - a), np.diff(run_ends))
+                points = _points(data)
+                place = points[starts[np.arange(len(hashes)) - run_ends[owner] + ends[owner]]] - points[bounds[owner]]
+                # Of a run repeated without a break, the first places and the last are enough.
+                same = np.append(False, (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1]))
+                kept = ~(same & np.append(same[1:], False))
+                for k in range(1, LEAST_SEEDS):
+                    kept[k:] |= ~same[:-k]
+                ids = batch.column(0).slice(a, b - a).to_numpy()
+                held.append((hashes[kept], ids[owner[kept]], place[kept] // PLACE_STEP))
+                n += int(kept.sum())
+                if n >= HELD_SEEDS:
+                    yield rows(held)
+                    held, n = [], 0
+        if n:
+            yield rows(held)
+
+    return run
+
+
+def _links(bucket: pa.Table) -> pa.Table:
+    """Links of one bucket's seeds from each document to the first one that holds the seed.
+
+    One row per pair of documents, with the number of places of seeds in the
+    later one and the first and last place in both.  Seeds that one document holds link nothing.
+    """
+    seed = np.frombuffer(b"".join(bucket["seeds"].to_pylist()), np.uint32)
+    ids, places = (np.concatenate([_unpack(v) for v in bucket[c].to_pylist()]) for c in ("ids", "places"))
+    order = np.argsort(seed)
+    starts = np.flatnonzero(np.diff(seed[order].astype(np.int64), prepend=-1))
+    sizes = np.diff(np.append(starts, len(seed)))
+    first, latest = np.minimum.reduceat(ids[order], starts), np.maximum.reduceat(ids[order], starts)
+    shared = first < latest
+    order, first, sizes = order[np.repeat(shared, sizes)], first[shared], sizes[shared]
+    ids, places, group = ids[order], places[order], np.repeat(np.arange(len(sizes)), sizes)
+    own = ids == first[group]
+    low, high = np.full(len(sizes), np.iinfo(np.int64).max), np.zeros(len(sizes), np.int64)
+    np.minimum.at(low, group[own], places[own])
+    np.maximum.at(high, group[own], places[own])
+    ids, places, group = ids[~own], places[~own], group[~own]
+    order = np.lexsort((group, ids, first[group]))
+    ids, places, group = ids[order], places[order], group[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (first[group][1:] != first[group][:-1])
+    at = np.flatnonzero(new)
+    columns = [ids[at], first[group[at]]]
+    if len(at):
+        columns += [np.diff(np.append(at, len(ids))), np.minimum.reduceat(places, at), np.maximum.reduceat(places, at)]
+        columns += [np.minimum.reduceat(low[group], at), np.maximum.reduceat(high[group], at)]
+    else:
+        columns += [at] * 5
+    return pa.table([c.astype(np.int64) for c in columns], names=["id", "first_id", "n", "a", "b", "c", "d"])
 
 
 def _keys(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -281,15 +333,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     staging = Staging(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    samples = texts.mapInArrow(_samples, "seed long, id long, first int, last int")
-    firsts = samples.groupBy("seed").agg(F.min(F.struct("id", "first", "last")).alias("at"), F.max("id").alias("latest"))
-    firsts = firsts.where("at.id < latest").select("seed", "at")
-    pairs = (
-        samples.join(firsts, "seed")
-        .where("id > at.id")
-        .groupBy("id", F.col("at.id").alias("first_id"))
-        .agg(F.min("first").alias("a"), F.max("last").alias("b"), F.min("at.first").alias("c"), F.max("at.last").alias("d"))
-    )
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = texts.mapInArrow(_seed_rows(buckets), "bucket int, seeds binary, ids binary, places binary")
+    links = found.groupBy("bucket").applyInArrow(_links, "id long, first_id long, n long, a long, b long, c long, d long")
+    pairs = links.groupBy("id", "first_id").agg(F.sum("n").alias("n"), F.min("a").alias("a"), F.max("b").alias("b"), F.min("c").alias("c"), F.max("d").alias("d"))
+    pairs = pairs.where(F.col("n") >= LEAST_SEEDS).select("id", "first_id", *((F.col(c) * PLACE_STEP).alias(c) for c in "abcd"))
     pairs = staging.keep(pairs)
     # Each text is read once for all stretches that any pair needs of it.
     stretch = lambda owner, low, high, first: F.struct(

@@ -79,3 +79,13 @@ def test_passage_repeated_in_the_later_document(spark):
     found = passages_of(spark, words(rng, 40) + line + rest + words(rng, 40), line + words(rng, 90) + (line + rest) * 5 + words(rng, 70) + line + rest)
     assert [r.words for r in found] == [60] * 6
     assert len({r.start for r in found}) == 6 and len({r.first_start for r in found}) == 1
+
+
+def test_passage_with_every_sixth_word_changed(spark):
+    rng = random.Random(5)
+    passage = words(rng, 89)
+    for _ in range(3):
+        changed = [w if i % 6 != 5 else "other" for i, w in enumerate(passage)]
+        found = passages_of(spark, words(rng, 50) + passage + words(rng, 50), words(rng, 90) + changed + words(rng, 20))
+        assert [(r.words, r.equal_words) for r in found] == [(89, 75)]
+        passage = words(rng, 89)
