@@ -1,6 +1,8 @@
 """Passages repeated across documents, with small changes, by collinear chaining.
 
-Every run of five words is a seed.  A seed links the documents that hold it with
+Every run of five words is a seed, and so are two or three sampled runs in a
+row: documents that share more than single lines meet by these even where
+earlier documents hold each of the lines.  A seed links the documents that hold it with
 the first of them, never with each other.  For a pair with enough links the
 stretches around the seeds are cut out and compared in full: shared runs of five words become
 anchors, anchors in the same order are chained with a cost for the gaps between
@@ -25,6 +27,8 @@ from moodscope.llm.staging import Staging
 LEAST_WORDS, LEAST_PERCENT = 50, 75
 # Cost of each word of a gap, on either side, against each matched word.
 GAP_COST = 0.25
+# One run in so many, at least, is sampled for long seeds.
+WINDOW = 16
 # A passage holds five seeds at least; some of them may link to another document.
 LEAST_SEEDS = 3
 # Places of seeds are kept in steps of so many characters, and sent on once a task holds so many seeds.
@@ -38,6 +42,31 @@ Anchor = tuple[int, int, int]
 Passage = tuple[int, int, int, int, int]
 
 
+def _sliding(values: np.ndarray, function: np.ufunc, back: bool) -> np.ndarray:
+    """Minimum or maximum of ``WINDOW`` values from each one on, or up to each one."""
+    width = 1
+    while width < WINDOW:
+        out = values.copy()
+        if back:
+            function(values[width:], values[:-width], out=out[width:])
+        else:
+            function(values[:-width], values[width:], out=out[:-width])
+        values, width = out, width * 2
+    return values
+
+
+def _long_seeds(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of two and of three sampled runs in a row, and the place of the first of them."""
+    at = np.flatnonzero(_sliding(_sliding(hashes, np.minimum, back=False), np.maximum, back=True) == hashes)
+    out, places = [], []
+    for n in (2, 3):
+        rows = np.stack([at[k : len(at) - n + 1 + k] for k in range(n)]) if len(at) >= n else np.zeros((n, 0), np.int64)
+        rows = rows[:, owner[rows[0]] == owner[rows[-1]]]
+        out.append(mix((hashes[rows] * (seeds(n, 1100) | np.uint64(1))[:, None]).sum(axis=0, dtype=np.uint64)))
+        places.append(rows[0])
+    return np.concatenate(out), np.concatenate(places)
+
+
 def _points(data: np.ndarray) -> np.ndarray:
     """Number of code points before each byte, and in all."""
     return np.append(0, np.cumsum((data & 0xC0) != 0x80))
@@ -87,8 +116,12 @@ def _seed_rows(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 for k in range(1, LEAST_SEEDS):
                     kept[k:] |= ~same[:-k]
                 ids = batch.column(0).slice(a, b - a).to_numpy()
-                held.append((hashes[kept], ids[owner[kept]], place[kept] // PLACE_STEP))
-                n += int(kept.sum())
+                long, at = _long_seeds(hashes, owner)
+                # The lowest bit tells long seeds from short ones.
+                found = np.concatenate([hashes[kept] & ~np.uint64(1), long | np.uint64(1)])
+                at = np.concatenate([np.flatnonzero(kept), at])
+                held.append((found, ids[owner[at]], place[at] // PLACE_STEP))
+                n += len(at)
                 if n >= HELD_SEEDS:
                     yield rows(held)
                     held, n = [], 0
@@ -102,7 +135,7 @@ def _links(bucket: pa.Table) -> pa.Table:
     """Links of one bucket's seeds from each document to the first one that holds the seed.
 
     One row per pair of documents, with the number of places of seeds in the
-    later one and the first and last place in both.  Seeds that one document holds link nothing.
+    later one, where a long seed is enough by itself, and the first and last place in both.  Seeds that one document holds link nothing.
     """
     seed = np.frombuffer(b"".join(bucket["seeds"].to_pylist()), np.uint32)
     ids, places = (np.concatenate([_unpack(v) for v in bucket[c].to_pylist()]) for c in ("ids", "places"))
@@ -113,19 +146,20 @@ def _links(bucket: pa.Table) -> pa.Table:
     shared = first < latest
     order, first, sizes = order[np.repeat(shared, sizes)], first[shared], sizes[shared]
     ids, places, group = ids[order], places[order], np.repeat(np.arange(len(sizes)), sizes)
+    weight = np.where(seed[order] & 1, LEAST_SEEDS, 1)
     own = ids == first[group]
     low, high = np.full(len(sizes), np.iinfo(np.int64).max), np.zeros(len(sizes), np.int64)
     np.minimum.at(low, group[own], places[own])
     np.maximum.at(high, group[own], places[own])
-    ids, places, group = ids[~own], places[~own], group[~own]
+    ids, places, group, weight = ids[~own], places[~own], group[~own], weight[~own]
     order = np.lexsort((group, ids, first[group]))
-    ids, places, group = ids[order], places[order], group[order]
+    ids, places, group, weight = ids[order], places[order], group[order], weight[order]
     new = np.ones(len(ids), bool)
     new[1:] = (ids[1:] != ids[:-1]) | (first[group][1:] != first[group][:-1])
     at = np.flatnonzero(new)
     columns = [ids[at], first[group[at]]]
     if len(at):
-        columns += [np.diff(np.append(at, len(ids))), np.minimum.reduceat(places, at), np.maximum.reduceat(places, at)]
+        columns += [np.add.reduceat(weight, at), np.minimum.reduceat(places, at), np.maximum.reduceat(places, at)]
         columns += [np.minimum.reduceat(low[group], at), np.maximum.reduceat(high[group], at)]
     else:
         columns += [at] * 5

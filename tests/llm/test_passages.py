@@ -89,3 +89,12 @@ def test_passage_with_every_sixth_word_changed(spark):
         found = passages_of(spark, words(rng, 50) + passage + words(rng, 50), words(rng, 90) + changed + words(rng, 20))
         assert [(r.words, r.equal_words) for r in found] == [(89, 75)]
         passage = words(rng, 89)
+
+
+def test_passage_whose_parts_earlier_documents_hold(spark):
+    rng = random.Random(6)
+    for _ in range(3):
+        passage = words(rng, 90)
+        parts = [words(rng, 40) + passage[a : a + 40] + words(rng, 40) for a in (0, 25, 50)]
+        found = passages_of(spark, *parts, words(rng, 70) + passage + words(rng, 70), words(rng, 90) + passage)
+        assert [(r.doc_id, r.first_id, r.words) for r in found] == [(4, 3, 90)]
