@@ -50,8 +50,8 @@ def _replay_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str
     return tables_dir.rstrip("/"), f"{name}.parquet"
 
 
-def log_stream(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The archived log table replayed as a file stream, so many files per micro-batch."""
+def log_stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The archived log table replayed as a file stream, so many files per micro-batch, or all in one."""
     folder, glob = _replay_source(spark, tables_dir, "feed_messages")
     return stream_log_files(spark, folder, file_glob=glob, max_files_per_trigger=files_per_batch)
 
@@ -153,12 +153,16 @@ def stream_region_batch_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_event_time_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-minute windows of post time; posts over ten minutes late miss theirs."""
+    """One-minute windows of post time; posts over ten minutes late miss theirs.
+
+    The archive is read in one micro-batch: its files are in no order of time,
+    and posts of a later batch would count as late.
+    """
     lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
     scores = lexicon_scores(*check_lexicon(lines))
     output = fresh_folder(spark, "outputs")
     query, run_id = start_event_time_sentiment(
-        log_stream(spark, tables_dir), scores, output, fresh_folder(spark, "streams"), available_now=True
+        log_stream(spark, tables_dir, files_per_batch=None), scores, output, fresh_folder(spark, "streams"), available_now=True
     )
     run_until_done(query)
     return read_windows(spark, output, run_id)

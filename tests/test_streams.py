@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from moodscope.plans import streams
 from moodscope.schemas import LOG_MESSAGE, TEXT_LINE
 from moodscope.sinks.tables import ResultTables, read_run
 from moodscope.sources.feed import stream_log_files
@@ -196,3 +201,22 @@ def test_stream_tables_adopt_earlier_runs(spark, tmp_path, lexicon_lines):
     create_result_tables(spark, tables)
     assert spark.table(tables.sentiment).count() == 1
     assert spark.table(tables.posts).count() == 1
+
+
+def test_event_time_windows_do_not_depend_on_the_number_of_files(spark, sf001, tmp_path):
+    """The last of 1001 files holds the oldest post."""
+    shutil.copy(os.path.join(sf001, "lexicon_lines.parquet"), tmp_path)
+    folder = tmp_path / "feed_messages.parquet"
+    folder.mkdir()
+    for i in range(1001):
+        # Made-up posts for the test.
+        value = {"id": i, "lang": "en", "text": "happy", "timestamp_ms": str(1_600_000_000_000 - 3_600_000 * (i == 1000))}
+        row = {
+            "key": None, "value": json.dumps(value).encode(), "topic": "tweets", "partition": 0, "offset": i,
+            "timestamp": dt.datetime(2020, 9, 13), "timestampType": 0,
+        }
+        path = folder / f"part-{i:04}.parquet"
+        pq.write_table(pa.Table.from_pylist([row], schema=to_arrow_schema(LOG_MESSAGE)), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    windows = streams.stream_event_time_sentiment(spark, str(tmp_path)).orderBy("window_start").collect()
+    assert [r.tokens for r in windows] == [1, 1000]
