@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import moodscope.llm.contamination as contamination
-from brute import shingle_set
+from plain_similarity import shingle_set
 from moodscope.llm.contamination import contaminated_documents
 
 

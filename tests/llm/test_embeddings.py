@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import moodscope.llm.embeddings as embeddings
-from brute import components
+from plain_similarity import components
 from moodscope.llm.embeddings import near_duplicate_vectors, tables_for
 
 

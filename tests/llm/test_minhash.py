@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 import moodscope.llm.minhash as minhash
-from brute import components, shingle_set, similar_pairs
+from plain_similarity import components, shingle_set, similar_pairs
 from moodscope.llm.components import connected_components
 from moodscope.llm.minhash import BINS, near_duplicates, sketch, without_near_duplicates
 from moodscope.llm.shingles import shingle_sets
