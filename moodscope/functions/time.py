@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def utc_date(ts: Column) -> Column:
     day = 86_400 * _MICROS
     micros = F.unix_micros(ts)
     return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / F.lit(day)).cast("int"))
+
+
+def utc(moment: dt.datetime) -> Column:
+    """A naive UTC time as a timestamp, whatever the session's time zone."""
+    return F.lit(f"{moment.isoformat(sep=' ')}Z").cast("timestamp")

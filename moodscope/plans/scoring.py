@@ -113,10 +113,10 @@ def batch_posts_output(spark: SparkSession, tables_dir: str, tables: ResultTable
     return run_batch_job(spark, tables_dir, tables).posts
 
 
-def own_tables(spark: SparkSession) -> ResultTables:
-    """New, empty batch tables in a database of their own."""
-    database = f"batch_{uuid.uuid4().hex[:12]}"
-    return ResultTables("batch", root=fresh_folder(spark, "tables"), database=database)
+def own_tables(spark: SparkSession, mode: str = "batch") -> ResultTables:
+    """New, empty result tables in a database of their own."""
+    database = f"{mode}_{uuid.uuid4().hex[:12]}"
+    return ResultTables(mode, root=fresh_folder(spark, "tables"), database=database)
 
 
 def deleted_ids(archive: DataFrame) -> DataFrame:
@@ -139,12 +139,17 @@ def purge_deleted_posts(spark: SparkSession, tables_dir: str, tables: ResultTabl
     return spark.table(tables.sentiment).drop("run_id")
 
 
-def patched_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One sentiment row per scored English tweet id, by the lexicon as its patch files correct it."""
+def merged_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main lexicon as its patch files correct it."""
     lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
     later = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_patch_lines"))
     patches = lines.where(F.col("file") == PATCH_LEXICON_FILE).unionAll(later)
-    merged = lexicon_scores(merge_patches(check_lexicon(lines)[0], patches))
+    return merge_patches(check_lexicon(lines)[0], patches)
+
+
+def patched_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sentiment row per scored English tweet id, by the lexicon as its patch files correct it."""
+    merged = lexicon_scores(merged_lexicon(spark, tables_dir))
     flat = flatten_posts(filter_language(posts(spark, tables_dir)))
     return sentiment(flat.select("tweet_id", "text"), merged)
 

@@ -68,9 +68,16 @@ def streaming_tables(spark: SparkSession) -> ResultTables:
 
 
 def run_sentiment_stream(
-    spark: SparkSession, tables_dir: str, settings: SentimentStream, tables: ResultTables | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    settings: SentimentStream,
+    tables: ResultTables | None = None,
+    checkpoint: str | None = None,
 ) -> tuple[ResultTables, str]:
-    """Replay the post topic through the streaming sentiment job; returns the tables and run id."""
+    """Replay the post topic through the streaming sentiment job; returns the tables and run id.
+
+    The stream gets a new checkpoint unless one is given.
+    """
     preset_region(settings.region)
     tables = tables or streaming_tables(spark)
     lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
@@ -78,7 +85,7 @@ def run_sentiment_stream(
         spark,
         log_stream(spark, tables_dir),
         lines,
-        fresh_folder(spark, "streams"),
+        checkpoint or fresh_folder(spark, "streams"),
         tables,
         settings,
         available_now=True,

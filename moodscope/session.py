@@ -39,9 +39,41 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and ``path`` as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+    files, folder = file_system(spark, path)
+    return bool(files.exists(folder) and files.getFileStatus(folder).isDirectory())
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Path and size of every data file in ``folder`` and below; names that start with ``_`` or ``.`` are no data."""
+    files, root = file_system(spark, folder)
+    sizes: dict[str, int] = {}
+    if files.exists(root):
+        found = files.listFiles(root, True)
+        while found.hasNext():
+            file = found.next()
+            if file.getPath().getName()[0] not in "_.":
+                sizes[file.getPath().toString()] = file.getLen()
+    return sizes
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, making the folders above ``target``; fails if ``target`` is taken."""
+    files, path = file_system(spark, source)
+    _, to = file_system(spark, target)
+    files.mkdirs(to.getParent())
+    if files.exists(to) or not files.rename(path, to):
+        raise OSError(f"{source} can't be moved to {target}")
+
+
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Delete a work folder that the calling code made itself in this run."""
+    files, path = file_system(spark, folder)
+    files.delete(path, True)

@@ -2,27 +2,42 @@
 
 All tables are partitioned by ``run_id``.  Batch runs append plainly, each under
 a new id: a rerun stores every row again.  A stream keeps one id per checkpoint
-and has a second partition column, ``batch_id`` (the micro-batch); every
-micro-batch replaces exactly its own partition, so a batch replayed after a failure overwrites instead of
+and has two more partition columns: ``batch_id`` (the micro-batch) and ``day``
+(the UTC day of ``batch_start``).  Every micro-batch replaces exactly its own
+partitions, so a batch replayed after a failure overwrites instead of
 duplicating, while a stream started on a new checkpoint never touches the
 rows of earlier runs.
+
+Many micro-batches of a day can be merged into one partition
+(:mod:`moodscope.sinks.compaction`), whose negative ``batch_id`` names the
+batches that it holds.  Should a merge stop half way, the partitions that it
+replaced may still be there; :func:`read_run` leaves their rows out.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from moodscope.functions.time import utc_date
 from moodscope.schemas import (
     POSTS_OUTPUT_COLUMNS,
     POSTS_OUTPUT_DDL,
     SENTIMENT_OUTPUT_COLUMNS,
     SENTIMENT_OUTPUT_DDL,
 )
-from moodscope.session import fresh_folder
+from moodscope.session import file_system, fresh_folder
+
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# More micro-batches than one run can have; merged partitions are numbered in these steps.
+MOST_BATCHES = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -71,9 +86,8 @@ def _location(spark: SparkSession, tables: ResultTables, name: str) -> str:
     folder = _folder(tables, name)
     if folder is None:
         return ""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    files, path = file_system(spark, folder)
+    files.mkdirs(path)
     return f" LOCATION '{folder}'"
 
 
@@ -87,7 +101,9 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
     if tables.database:
         where = f" LOCATION '{tables.root.rstrip('/')}/{tables.database}.db'" if tables.root else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {tables.database}{where}")
-    extra, parts = ("run_id STRING, batch_id BIGINT", "run_id, batch_id") if tables.streaming else ("run_id STRING", "run_id")
+    extra, parts = "run_id STRING", "run_id"
+    if tables.streaming:
+        extra, parts = "run_id STRING, batch_id BIGINT, day DATE", "run_id, batch_id, day"
     for name, ddl in ((tables.posts, POSTS_OUTPUT_DDL), (tables.sentiment, SENTIMENT_OUTPUT_DDL)):
         if tables.streaming:
             ddl = "batch_start TIMESTAMP, " + ddl
@@ -101,14 +117,13 @@ def create_result_tables(spark: SparkSession, tables: ResultTables) -> None:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
-def _write_partition(verb: str, table: str, rows: DataFrame, **partition: str | int) -> None:
-    """Run ``verb`` (INSERT INTO or INSERT OVERWRITE) on exactly one partition of ``table``.
+def _write_partition(verb: str, table: str, rows: DataFrame, **partition: str | int | None) -> None:
+    """Run ``verb`` (INSERT INTO or INSERT OVERWRITE) on the given partition of ``table``.
 
-    A static partition spec names that one partition whatever the session's
-    partition-overwrite mode is.
+    The columns given as None are last in ``rows`` and take their values from there.
     """
     spark, view = rows.sparkSession, f"_rows_{uuid.uuid4().hex}"
-    spec = ", ".join(f"{name} = {value!r}" for name, value in partition.items())
+    spec = ", ".join(name if value is None else f"{name} = {value!r}" for name, value in partition.items())
     rows.createOrReplaceTempView(view)
     try:
         spark.sql(f"{verb} {table} PARTITION ({spec}) SELECT * FROM {view}")
@@ -144,21 +159,82 @@ def remove_posts(spark: SparkSession, table: str, ids: DataFrame) -> None:
     spark.catalog.refreshTable(table)
 
 
-def _replace_batch(table: str, rows: DataFrame, columns: list[str], run_id: str, batch_id: int) -> None:
-    """Overwrite exactly the (run_id, batch_id) partition of ``table`` with ``rows``."""
-    _write_partition(
-        "INSERT OVERWRITE", table, rows.select("batch_start", *columns), run_id=run_id, batch_id=int(batch_id)
-    )
+def _replace_batch(table: str, rows: DataFrame, columns: list[str], run_id: str, batch_id: int) -> int:
+    """Overwrite the partitions of one micro-batch with ``rows``; returns their number.
+
+    The rows are counted while they are written.  A batch without rows leaves no partition.
+    """
+    written = Observation()
+    counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+    by_day = counted.select("batch_start", *columns, utc_date(F.col("batch_start")).alias("day"))
+    spark = rows.sparkSession
+    # Not the dynamic mode, which would keep the days that a replay no longer writes.
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "static")
+    try:
+        _write_partition("INSERT OVERWRITE", table, by_day, run_id=run_id, batch_id=int(batch_id), day=None)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
+    return written.get["rows"]
+
 
+def replace_batch_posts(tables: ResultTables, posts: DataFrame, run_id: str, batch_id: int) -> int:
+    """Write one micro-batch of located posts, replacing that batch's rows; returns their number."""
+    return _replace_batch(tables.posts, posts, POSTS_OUTPUT_COLUMNS, run_id, batch_id)
 
-def replace_batch_posts(tables: ResultTables, posts: DataFrame, run_id: str, batch_id: int) -> None:
-    """Write one micro-batch of located posts, replacing that batch's partition."""
-    _replace_batch(tables.posts, posts, POSTS_OUTPUT_COLUMNS, run_id, batch_id)
 
+def replace_batch_sentiment(tables: ResultTables, rows: DataFrame, run_id: str, batch_id: int) -> int:
+    """Write one micro-batch of sentiment rows, replacing that batch's rows; returns their number."""
+    return _replace_batch(tables.sentiment, rows, SENTIMENT_OUTPUT_COLUMNS, run_id, batch_id)
 
-def replace_batch_sentiment(tables: ResultTables, rows: DataFrame, run_id: str, batch_id: int) -> None:
-    """Write one micro-batch of sentiment rows, replacing that batch's partition."""
-    _replace_batch(tables.sentiment, rows, SENTIMENT_OUTPUT_COLUMNS, run_id, batch_id)
+
+class Part(NamedTuple):
+    """A partition of a stream table within its run: the micro-batches ``first`` to ``last`` of one day."""
+
+    batch_id: int
+    day: str
+
+    @classmethod
+    def merged(cls, first: int, last: int, day: str, revision: int = 0) -> Part:
+        """The partition for the merged rows of the batches ``first`` to ``last``; a later revision has corrected rows."""
+        return cls(-((revision * MOST_BATCHES + first) * MOST_BATCHES + last) - 1, day)
+
+    @property
+    def is_merged(self) -> bool:
+        return self.batch_id < 0
+
+    @property
+    def first(self) -> int:
+        return (-self.batch_id - 1) // MOST_BATCHES % MOST_BATCHES if self.is_merged else self.batch_id
+
+    @property
+    def last(self) -> int:
+        return (-self.batch_id - 1) % MOST_BATCHES if self.is_merged else self.batch_id
+
+    @property
+    def revision(self) -> int:
+        return (-self.batch_id - 1) // MOST_BATCHES**2 if self.is_merged else 0
+
+    def replaced_by(self, other: Part) -> bool:
+        """True when ``other`` is a merged partition that holds these batches too, at least as corrected."""
+        holds = other.first <= self.first and self.last <= other.last and self.revision <= other.revision
+        return other.is_merged and other != self and other.day == self.day and holds
+
+
+def run_parts(spark: SparkSession, table: str, run_id: str) -> list[Part]:
+    """The partitions of one run in a stream table."""
+    names = spark.sql(f"SHOW PARTITIONS {table} PARTITION (run_id = '{run_id}')").collect()
+    fields = [dict(f.split("=", 1) for f in row[0].split("/")) for row in names]
+    return [Part(int(f["batch_id"]), f["day"]) for f in fields]
+
+
+def replaced_parts(parts: Iterable[Part]) -> list[Part]:
+    """Partitions whose rows a merged one holds as well, left behind by a merge that stopped."""
+    merged: dict[str, list[Part]] = {}
+    for part in parts:
+        if part.is_merged:
+            merged.setdefault(part.day, []).append(part)
+    return [part for part in parts if any(part.replaced_by(other) for other in merged.get(part.day, ()))]
 
 
 QUARANTINE_DDL = (
@@ -186,11 +262,30 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def in_parts(parts: Iterable[Part]) -> Column:
+    """True for the rows of the given partitions of a run."""
+    days: dict[str, list[int]] = {}
+    for part in parts:
+        days.setdefault(part.day, []).append(part.batch_id)
+    tests = [(F.col("day") == dt.date.fromisoformat(day)) & F.col("batch_id").isin(ids) for day, ids in days.items()]
+    return reduce(lambda a, b: a | b, tests, F.lit(False))
+
+
 def read_run(spark: SparkSession, table: str, run_id: str) -> DataFrame:
-    """Rows one run stored in a result table (partition-pruned).
+    """Rows one run stored in a result table (partition-pruned), each once.
 
     The table is refreshed first: micro-batches write from the stream's own
     session, so this session's cached file listing may be stale.
     """
     spark.catalog.refreshTable(table)
-    return spark.table(table).where(f"run_id = '{run_id}'")
+    rows = spark.table(table).where(f"run_id = '{run_id}'")
+    if "batch_id" not in rows.columns:
+        return rows
+    replaced = replaced_parts(run_parts(spark, table, run_id))
+    return rows.where(~in_parts(replaced)) if replaced else rows
+
+
+def read_batch(spark: SparkSession, table: str, run_id: str, batch_id: int) -> DataFrame:
+    """Rows that one micro-batch has just stored in a stream table."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table).where((F.col("run_id") == run_id) & (F.col("batch_id") == int(batch_id)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -57,11 +58,49 @@ def with_trigger(
     return writer
 
 
+class PlannedStop(Exception):
+    """Raised on purpose in a step of a micro-batch, to stop a stream there."""
+
+
+def stop_before(step: str, batch_id: int) -> Callable[[str, int], None]:
+    """A callback that stops a stream before ``step`` of its micro-batch ``batch_id``."""
+
+    def reached(next_step: str, number: int) -> None:
+        if (next_step, number) == (step, batch_id):
+            raise PlannedStop(f"stopped before {step!r} of batch {number}")
+
+    return reached
+
+
+def failure(error: StreamingQueryException) -> str:
+    """What made a stream fail: its first message and the innermost cause.
+
+    Suppressed exceptions, which only repeat where the error came from, are left out.
+    """
+    lines = str(error).splitlines()
+    causes = [line.strip() for line in lines if re.match(r"Caused by: ", line)]
+    python = [line.strip() for line in lines if re.match(r"\s*[\w.]+(Error|Exception|Stop): ", line)]
+    return " | ".join(dict.fromkeys(part[:500] for part in [*lines[:1], *python[-1:], *causes[-1:]]))
+
+
 def run_until_done(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish, raising its error if it failed."""
     try:
         query.awaitTermination()
     except StreamingQueryException as error:
-        causes = re.findall(r"(?:Caused by: |Error: |Exception: )([^\n]+)", str(error)) or [str(error)]
-        raise RuntimeError(f"stream {query.name or query.id} failed: {causes[-1][:500]}") from None
+        raise RuntimeError(f"stream {query.name or query.id} failed: {failure(error)}") from error
     return query
+
+
+def run_until_stopped(query: StreamingQuery) -> bool:
+    """Wait for a query with a planned stop; True if it stopped there, False if it finished before.
+
+    Nothing of the stream runs on after this.
+    """
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
+        return True
+    return False

@@ -9,8 +9,10 @@ the sentiment rows of that batch.  Each batch is scored on its own: an id
 resent within a batch pools its tokens, an id in two batches gives two rows.
 
 The lexicon is validated, reduced and cached once for the life of the stream
-and joined by broadcast in every micro-batch.  Empty micro-batches write
-nothing.  Writes replace the ``(run_id, batch_id)`` partition, so a batch
+and joined by broadcast in every micro-batch.  The posts are counted while they
+are written, and scored as they are stored, so each message is parsed once and
+nothing is cached.  Empty micro-batches write
+nothing.  Writes replace the batch's own partitions, so a batch
 replayed after a failure (even one that stopped between the two writes)
 leaves exactly one copy of its rows.
 """
@@ -18,7 +20,7 @@ leaves exactly one copy of its rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +34,12 @@ from moodscope.operators.geofence import in_box, tag_regions
 from moodscope.operators.joins import broadcast_if_small
 from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, flatten_posts, locate
 from moodscope.operators.sentiment import finish_scores, post_stats, reduce_lexicon, with_ratios
+from moodscope.sinks.compaction import merged_through
 from moodscope.sinks.tables import (
-    read_run,
     ResultTables,
     create_result_tables,
+    read_batch,
+    read_run,
     replace_batch_posts,
     replace_batch_sentiment,
 )
@@ -148,6 +152,7 @@ def start_sentiment_stream(
     settings: SentimentStream | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    before: Callable[[str, int], None] | None = None,
 ) -> tuple[StreamingQuery, str]:
     """Start the job on the streaming frame ``messages``; returns the query and its run id.
 
@@ -155,6 +160,10 @@ def start_sentiment_stream(
 
     The region is checked and the lexicon validated before the stream starts,
     so a bad region or lexicon line fails at once.
+
+    ``before`` is called in every micro-batch with the next step (``posts``,
+    ``sentiment`` or, with both written, ``end``) and the batch's number; an error
+    that it raises stops the stream there.
     """
     settings = settings or SentimentStream()
     tables = tables or ResultTables("streaming")
@@ -164,17 +173,21 @@ def start_sentiment_stream(
     create_result_tables(spark, tables)
     run_id = run_id_for(checkpoint)
 
+    # A replay of a batch whose rows have been merged since has nothing to add.
+    merged = merged_through(spark, tables.posts, run_id)
+    reached = before or (lambda *_: None)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            kept = batch.count()
-            log.info("run %s batch %d: %d posts kept", run_id, batch_id, kept)
-            if kept == 0:
-                return
-            replace_batch_posts(tables, batch, run_id, batch_id)
-            replace_batch_sentiment(tables, score_batch(batch, scores), run_id, batch_id)
-        finally:
-            batch.unpersist()
+        if batch_id <= merged:
+            return
+        reached("posts", batch_id)
+        kept = replace_batch_posts(tables, batch, run_id, batch_id)
+        log.info("run %s batch %d: %d posts kept", run_id, batch_id, kept)
+        if kept:
+            reached("sentiment", batch_id)
+            stored = read_batch(batch.sparkSession, tables.posts, run_id, batch_id)
+            replace_batch_sentiment(tables, score_batch(stored, scores), run_id, batch_id)
+        reached("end", batch_id)
 
     writer = kept_posts(messages, settings).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint

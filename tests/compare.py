@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 TABLES = ("posts", "feed_messages", "text_lines", "lexicon_lines", "lexicon_patch_lines")
 
 
+def data_dir(name: str) -> str:
+    """The folder of the table set ``name``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from compare import data_dir
 from moodscope.plans import archive, scoring
 from moodscope.plans.archive import batch_located_posts
 from moodscope.functions.geo import REGIONS
@@ -14,8 +15,6 @@ from moodscope.operators.geofence import in_region
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables_dir(request):
-    from conftest import data_dir
-
     return data_dir(request.param)
 
 

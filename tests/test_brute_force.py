@@ -6,15 +6,13 @@ import collections
 
 import pytest
 
-import brute
-from compare import same_rows
+import plain_rules as brute
+from compare import data_dir, same_rows
 from moodscope.plans import feed, streams
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables_dir(request):
-    from conftest import data_dir
-
     return data_dir(request.param)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import brute
+import plain_rules as brute
 from moodscope.operators.feed import parsed_posts, quarantine
 from moodscope.schemas import LOG_MESSAGE
 from moodscope.sources.feed import decode_lines

@@ -8,7 +8,7 @@ import hypothesis.strategies as st
 import pytest
 from hypothesis import HealthCheck, given, settings
 
-import brute
+import plain_rules as brute
 from moodscope.functions.text import tokens
 from moodscope.operators.sentiment import lexicon_scores, sentiment
 
