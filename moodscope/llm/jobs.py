@@ -10,6 +10,7 @@ from moodscope.llm.bpe import read_ranks, token_digests
 from moodscope.llm.contamination import contaminated_documents
 from moodscope.llm.embeddings import near_duplicate_vectors
 from moodscope.llm.html import extracted_pages
+from moodscope.llm.licenses import license_report
 from moodscope.llm.minhash import near_duplicates
 from moodscope.llm.passages import repeated_passages
 from moodscope.llm.quality import quality_scores
@@ -75,3 +76,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings."""
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return license_report(_table(spark, tables_dir, "documents"))
