@@ -15,6 +15,7 @@ from moodscope.functions.time import utc_hour
 from moodscope.operators.counts import token_counts, top_n
 from moodscope.operators.geofence import in_region, tag_regions
 from moodscope.operators.joins import broadcast_if_small
+from moodscope.operators.phrases import mentions, track_list
 from moodscope.operators.posts import filter_language, flatten_posts, located_posts
 from moodscope.operators.sentiment import (
     explode_tokens,
@@ -37,6 +38,7 @@ from moodscope.sources.lexicon import (
     merge_patches,
     read_lexicon_lines,
 )
+from moodscope.sources.text_lines import read_text_lines
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
@@ -415,6 +417,21 @@ def hashtag_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def phrase_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per phrase of the track list: English post ids that mention it, how many are scored, and their mean sentiment.
+
+    The track list is every text line of one to four tokens.  Phrases that no post mentions have no row.
+    """
+    phrases = track_list(read_text_lines(spark, table_path(tables_dir, "text_lines")))
+    flat = flatten_posts(filter_language(posts(spark, tables_dir))).where(F.col("tweet_id").isNotNull())
+    scored = english_sentiment(spark, tables_dir).select("tweet_id", "sentiment_value")
+    return mentions(flat, phrases).join(scored, "tweet_id", "left").groupBy("phrase").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count("sentiment_value").alias("scored_posts"),
+        F.avg("sentiment_value").alias("mean_sentiment"),
+    )
+
+
 def region_hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset region and UTC hour: scored ids and their mean sentiment.
 

@@ -35,6 +35,7 @@ from moodscope.streaming.counts import (
 from moodscope.streaming.event_time import read_windows, start_event_time_sentiment
 from moodscope.streaming.hashtags import read_trending, start_hashtag_uses
 from moodscope.streaming.sentiment import SentimentStream, read_sentiment, start_region_batch_counts, start_sentiment_stream
+from moodscope.streaming.sessions import read_sessions, start_author_posts
 
 DEFAULT_KEYWORDS = ("the", "happy", "mood")
 # Files that a replay reads in one micro-batch, which bounds what it holds at once.
@@ -183,6 +184,17 @@ def stream_trending_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_trending(spark, output, run_id)
 
 
+def stream_author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of activity per author, with posts at most 30 minutes apart, and the sentiment of each."""
+    scores = lexicon_scores(*check_lexicon(read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))))
+    output = fresh_folder(spark, "outputs")
+    query, run_id = start_author_posts(
+        log_stream(spark, tables_dir), scores, output, fresh_folder(spark, "streams"), available_now=True
+    )
+    run_until_done(query)
+    return read_sessions(spark, output, run_id)
+
+
 def _word_count_run(spark: SparkSession, lines: DataFrame, time_col: str) -> DataFrame:
     output = fresh_folder(spark, "outputs")
     query, run_id = start_word_count(lines, time_col, output, fresh_folder(spark, "streams"), available_now=True)

@@ -32,9 +32,14 @@ def write_archive(messages: DataFrame, folder: str) -> None:
     lines.write.partitionBy("kind", "day").option("lineSep", "\n").text(folder)
 
 
+def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived objects as lines of JSON: (day, value)."""
+    stored = spark.read.schema("value string, kind string, day date").option("lineSep", "\n").text(folder)
+    return stored.where(F.col("kind") == "object").select("day", "value")
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived objects: their day, the id they ask to delete, and the flat post columns."""
-    stored = spark.read.schema("value string, kind string, day date").option("lineSep", "\n").text(folder)
-    lines = stored.where(F.col("kind") == "object").select("day", "value")
     post = F.col("post")
-    return with_post(lines, F.col("value")).select("day", post["delete"]["status"]["id"].alias("deleted_id"), *flat_post_columns(post))
+    parsed = with_post(archived_lines(spark, folder), F.col("value"))
+    return parsed.select("day", post["delete"]["status"]["id"].alias("deleted_id"), *flat_post_columns(post))

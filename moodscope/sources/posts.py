@@ -39,3 +39,14 @@ def stream_posts_json(spark: SparkSession, directory: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return posts_of_lines(reader.text(directory))
+
+
+def stream_daily_posts(spark: SparkSession, directory: str) -> DataFrame:
+    """JSON post files landing in the day folders (``day=2026-03-01``) of ``directory``, as a stream.
+
+    ``created_at`` is the start of the folder's day in UTC, whatever the posts say.
+    """
+    lines = spark.readStream.schema("value string, day date").option("lineSep", "\n").text(directory)
+    start = F.timestamp_micros(F.unix_date("day").cast("long") * 86_400_000_000)
+    posts = with_post(lines.where(F.trim("value") != ""), F.col("value"))
+    return posts.select(start.alias("created_at"), "post.*").select(*POSTS_ARCHIVE.names)

@@ -60,6 +60,8 @@ class SentimentStream:
     keywords: Sequence[str] = field(default_factory=tuple)
     lang: str = ENGLISH
     lexicon_file: str = MAIN_LEXICON_FILE
+    # Seconds from one micro-batch to the next; as long as a batch if None.
+    every_seconds: int | None = None
 
 
 def timed_flat_posts(stream: DataFrame, topic: str) -> DataFrame:
@@ -194,5 +196,5 @@ def start_sentiment_stream(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    writer = with_trigger(writer, settings.batch_seconds, available_now)
+    writer = with_trigger(writer, settings.every_seconds or settings.batch_seconds, available_now)
     return writer.start(), run_id
