@@ -7,7 +7,12 @@ the first of them, never with each other.  For a pair with enough links the
 stretches around the seeds are cut out and compared in full: shared runs of five words become
 anchors, anchors in the same order are chained with a cost for the gaps between
 them, the chain's gaps are aligned word by word, and the parts of the chain
-that are alike enough are the passages.
+that are alike enough are the passages.  A chain that is too short by itself is
+first extended at both ends, as far as the words around it stay alike.
+
+Seeds are compared in buckets of a bounded number of seeds.  A seed that many texts
+of one task hold, such as a very common line, links these texts in that task, and
+only the first of them goes on to the seed's bucket.
 """
 
 from __future__ import annotations
@@ -33,6 +38,12 @@ WINDOW = 16
 LEAST_SEEDS = 3
 # Places of seeds are kept in steps of so many characters, and sent on once a task holds so many seeds.
 PLACE_STEP, HELD_SEEDS = 128, 1 << 20
+# Seeds compared at once, and characters of text for each seed, which give the number of buckets.
+BUCKET_SEEDS, SEED_CHARACTERS = 1 << 21, 5
+# A seed with more places than this in one task is linked there.
+COMMON = 64
+# Words that may differ in a row at the end of a chain, and how far the likeness may fall before the end is reached.
+SKIP, DROP = 4, 6
 # Places in the earlier text that a run of words is compared with at once.
 PLACES = 4
 # Characters around the outermost seeds that are compared too.
@@ -85,7 +96,7 @@ def _seed_rows(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     """All seeds of the texts, dealt to buckets by their hash: one row per bucket for many texts."""
 
     def rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        hashes, ids, places = (np.concatenate(c) for c in zip(*held, strict=True))
+        hashes, ids, places, links = _without_common(*(np.concatenate(c) for c in zip(*held, strict=True)))
         bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket.astype(np.uint16) if buckets < 1 << 16 else bucket, kind="stable")
         hashes, ids, places = hashes[order].astype(np.uint32), ids[order], places[order]
@@ -96,8 +107,9 @@ def _seed_rows(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             [
                 pa.array(full.astype(np.int32)), pa.array([hashes[p].tobytes() for p in parts], pa.binary()),
                 pa.array([_pack(ids[p]) for p in parts], pa.binary()), pa.array([_pack(places[p]) for p in parts], pa.binary()),
+                pa.array([links[:, k :: len(parts)].tobytes() for k in range(len(parts))], pa.binary()),
             ],
-            names=["bucket", "seeds", "ids", "places"],
+            names=["bucket", "seeds", "ids", "places", "links"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,22 +143,35 @@ def _seed_rows(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return run
 
 
-def _links(bucket: pa.Table) -> pa.Table:
-    """Links of one bucket's seeds from each document to the first one that holds the seed.
+def _without_common(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The seeds with those that very many texts hold left to the first of these texts, and the links between them."""
+    order = np.argsort(hashes, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
+    sizes = np.diff(np.append(starts, len(hashes)))
+    common = np.repeat(sizes > COMMON, sizes)
+    if not common.any():
+        return hashes, ids, places, np.zeros((7, 0), np.int64)
+    first = np.repeat(np.minimum.reduceat(ids[order], starts), sizes)
+    linked, kept = order[common], order[~common | (ids[order] == first)]
+    return hashes[kept], ids[kept], places[kept], _link(hashes[linked], ids[linked], places[linked])
+
+
+def _link(seed: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Links of seeds from each document to the first one that holds the seed.
 
-    One row per pair of documents, with the number of places of seeds in the
+    One column per pair of documents: both ids, the number of places of seeds in the
     later one, where a long seed is enough by itself, and the first and last place in both.  Seeds that one document holds link nothing.
     """
-    seed = np.frombuffer(b"".join(bucket["seeds"].to_pylist()), np.uint32)
-    ids, places = (np.concatenate([_unpack(v) for v in bucket[c].to_pylist()]) for c in ("ids", "places"))
     order = np.argsort(seed)
-    starts = np.flatnonzero(np.diff(seed[order].astype(np.int64), prepend=-1))
+    starts = np.flatnonzero(np.append(True, np.diff(seed[order]) != 0))[: len(seed)]
+    if not len(starts):
+        return np.zeros((7, 0), np.int64)
     sizes = np.diff(np.append(starts, len(seed)))
     first, latest = np.minimum.reduceat(ids[order], starts), np.maximum.reduceat(ids[order], starts)
     shared = first < latest
     order, first, sizes = order[np.repeat(shared, sizes)], first[shared], sizes[shared]
     ids, places, group = ids[order], places[order], np.repeat(np.arange(len(sizes)), sizes)
-    weight = np.where(seed[order] & 1, LEAST_SEEDS, 1)
+    weight = np.where(seed[order] & seed.dtype.type(1), LEAST_SEEDS, 1)
     own = ids == first[group]
     low, high = np.full(len(sizes), np.iinfo(np.int64).max), np.zeros(len(sizes), np.int64)
     np.minimum.at(low, group[own], places[own])
@@ -157,13 +182,19 @@ def _links(bucket: pa.Table) -> pa.Table:
     new = np.ones(len(ids), bool)
     new[1:] = (ids[1:] != ids[:-1]) | (first[group][1:] != first[group][:-1])
     at = np.flatnonzero(new)
-    columns = [ids[at], first[group[at]]]
-    if len(at):
-        columns += [np.add.reduceat(weight, at), np.minimum.reduceat(places, at), np.maximum.reduceat(places, at)]
-        columns += [np.minimum.reduceat(low[group], at), np.maximum.reduceat(high[group], at)]
-    else:
-        columns += [at] * 5
-    return pa.table([c.astype(np.int64) for c in columns], names=["id", "first_id", "n", "a", "b", "c", "d"])
+    if not len(at):
+        return np.zeros((7, 0), np.int64)
+    spans = [np.add.reduceat(weight, at), np.minimum.reduceat(places, at), np.maximum.reduceat(places, at)]
+    spans += [np.minimum.reduceat(low[group], at), np.maximum.reduceat(high[group], at)]
+    return np.stack([c.astype(np.int64) for c in (ids[at], first[group[at]], *spans)])
+
+
+def _links(bucket: pa.Table) -> pa.Table:
+    """All links of one bucket: those of its seeds, and those found before."""
+    seed = np.frombuffer(b"".join(bucket["seeds"].to_pylist()), np.uint32)
+    ids, places = (np.concatenate([_unpack(v) for v in bucket[c].to_pylist()]) for c in ("ids", "places"))
+    before = [np.frombuffer(v, np.int64).reshape(7, -1) for v in bucket["links"].to_pylist()]
+    return pa.table(list(np.concatenate([_link(seed, ids, places), *before], axis=1)), names=["id", "first_id", "n", "a", "b", "c", "d"])
 
 
 def _keys(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -299,6 +330,34 @@ def align(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> list[Passage]:
     return out
 
 
+def _alike(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
+    """Places of equal words in two texts that begin alike, up to where they stop being so.
+
+    The likeness rises with each equal word and falls with each word between two; the places end where it is highest.
+    """
+    near = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1)), key=lambda s: (max(s), abs(s[0] - s[1])))
+    found: list[tuple[int, int]] = []
+    i = j = score = best = kept = 0
+    while score > best - DROP:
+        step = next((s for s in near if i + s[0] < len(x) and j + s[1] < len(y) and x[i + s[0]] == y[j + s[1]]), None)
+        if step is None or not x[i : i + step[0]].all():
+            break
+        score += 1 - max(step)
+        found.append((i + step[0], j + step[1]))
+        i, j = i + step[0] + 1, j + step[1] + 1
+        if score > best:
+            best, kept = score, len(found)
+    return found[:kept]
+
+
+def extend(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> list[Anchor]:
+    """``chain`` with single equal words before and after it, as far as both texts stay alike."""
+    (p, q, _), (i, j, n) = chain[0], chain[-1]
+    before = [(p - 1 - a, q - 1 - b, 1) for a, b in _alike(x[:p][::-1], y[:q][::-1])]
+    after = [(i + n + a, j + n + b, 1) for a, b in _alike(x[i + n :], y[j + n :])]
+    return [*before[::-1], *chain, *after]
+
+
 def shared_passages(x: np.ndarray, x_ends: np.ndarray, y: np.ndarray, y_ends: np.ndarray) -> Iterator[tuple[int, Passage]]:
     """Each pair's passages, with the number of the pair.
 
@@ -313,7 +372,7 @@ def shared_passages(x: np.ndarray, x_ends: np.ndarray, y: np.ndarray, y_ends: np
         for pair, found in zip(left.tolist(), anchors(own, np.append(0, np.cumsum(sizes)), other, np.append(0, np.cumsum(other_sizes))), strict=True):
             own, other, new = x[x_ends[pair] : x_ends[pair + 1]], y[y_ends[pair] : y_ends[pair + 1]], False
             for chain in chains(found):
-                for passage in align(chain, own, other):
+                for passage in align(chain, own, other) or align(extend(chain, own, other), own, other):
                     if own[passage[0] : passage[1]].all():
                         yield pair, passage
                         own[passage[0] : passage[1]], new = 0, True
@@ -367,8 +426,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     staging = Staging(docs.sparkSession, "passages")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = texts.mapInArrow(_seed_rows(buckets), "bucket int, seeds binary, ids binary, places binary")
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (SEED_CHARACTERS * BUCKET_SEEDS))
+    found = texts.mapInArrow(_seed_rows(buckets), "bucket int, seeds binary, ids binary, places binary, links binary")
     links = found.groupBy("bucket").applyInArrow(_links, "id long, first_id long, n long, a long, b long, c long, d long")
     pairs = links.groupBy("id", "first_id").agg(F.sum("n").alias("n"), F.min("a").alias("a"), F.max("b").alias("b"), F.min("c").alias("c"), F.max("d").alias("d"))
     pairs = pairs.where(F.col("n") >= LEAST_SEEDS).select("id", "first_id", *((F.col(c) * PLACE_STEP).alias(c) for c in "abcd"))

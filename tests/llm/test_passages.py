@@ -98,3 +98,27 @@ def test_passage_whose_parts_earlier_documents_hold(spark):
         parts = [words(rng, 40) + passage[a : a + 40] + words(rng, 40) for a in (0, 25, 50)]
         found = passages_of(spark, *parts, words(rng, 70) + passage + words(rng, 70), words(rng, 90) + passage)
         assert [(r.doc_id, r.first_id, r.words) for r in found] == [(4, 3, 90)]
+
+
+def test_a_fifth_of_the_words_changed(spark):
+    """Nine of ten passages that are still 75% alike are found."""
+    rng, texts, alike = random.Random(9), [], set()
+    for i in range(0, 200, 2):
+        passage = words(rng, 60)
+        changed = [w if rng.random() > 0.2 else f"x{rng.randrange(9999)}" for w in passage]
+        if sum(a == b for a, b in zip(passage, changed, strict=True)) >= 45:
+            alike.add((i + 1, i))
+        texts += [words(rng, 80) + passage + words(rng, 90), words(rng, 100) + changed + words(rng, 70)]
+    pairs = {(r.doc_id, r.first_id) for r in passages_of(spark, *texts)}
+    assert len(pairs & alike) >= 0.9 * len(alike) > 0
+    assert all(a == b + 1 and b % 2 == 0 for a, b in pairs)
+
+
+def test_a_line_that_most_documents_hold(spark):
+    """Its seeds are linked where the texts are read; a passage around it is still found."""
+    rng = random.Random(10)
+    line, passage = words(rng, 60), words(rng, 70)
+    texts = [words(rng, 40) + line + words(rng, 20) + (passage if i in (50, 250) else []) for i in range(300)]
+    found = passages_of(spark, *texts)
+    assert {r.doc_id for r in found} == set(range(1, 300))
+    assert [(r.doc_id, r.first_id) for r in found if r.words >= 70] == [(250, 50)]
