@@ -152,7 +152,8 @@ def _without_common(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) ->
     if not common.any():
         return hashes, ids, places, np.zeros((7, 0), np.int64)
     first = np.repeat(np.minimum.reduceat(ids[order], starts), sizes)
-    linked, kept = order[common], order[~common | (ids[order] == first)]
+    # In the order of the texts, ids and places take little room.
+    linked, kept = order[common], np.sort(order[~common | (ids[order] == first)])
     return hashes[kept], ids[kept], places[kept], _link(hashes[linked], ids[linked], places[linked])
 
 
