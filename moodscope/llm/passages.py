@@ -37,9 +37,9 @@ WINDOW = 16
 # A passage holds five seeds at least; some of them may link to another document.
 LEAST_SEEDS = 3
 # Places of seeds are kept in steps of so many characters, and sent on once a task holds so many seeds.
-PLACE_STEP, HELD_SEEDS = 128, 1 << 20
+PLACE_STEP, HELD_SEEDS = 128, 3 << 18
 # Seeds compared at once, and characters of text for each seed, which give the number of buckets.
-BUCKET_SEEDS, SEED_CHARACTERS = 1 << 21, 5
+BUCKET_SEEDS, SEED_CHARACTERS = 1 << 19, 5
 # A seed with more places than this in one task is linked there.
 COMMON = 64
 # Words that may differ in a row at the end of a chain, and how far the likeness may fall before the end is reached.
