@@ -2,7 +2,9 @@
 
 A page is cut into blocks of text at its block elements.  A classifier gives
 each block a cost for either label, which becomes the capacity of its edge to a
-terminal.  Blocks that follow each other or share a container are joined by
+terminal.  Elements, class names and ids that name their purpose are hints for it.
+Names that containers of articles have too are weak hints, which fade with each level
+below their element.  If no text is left, the container with the most text of its own is taken for the article.  Blocks that follow each other or share a container are joined by
 edges that are stronger the closer they are in the element tree.  The minimum
 cut, found as a maximum flow, separates the article from the rest.
 """
@@ -26,25 +28,30 @@ from moodscope.llm.training import logistic
 TRAINING_PAGES = 1000
 # Capacity of the edge between two neighbours in one container; it halves with every level between them.
 SMOOTHNESS = 1.0
+# Words of an article that nothing in the markup names, at least.
+LEAST_UNNAMED = 25
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?][^>]*>""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose text is never part of the page's text.
-_UNSEEN = frozenset("script style title noscript template svg iframe object textarea select button canvas math".split())
+_UNSEEN = frozenset("script style title noscript template svg iframe textarea select button annotation annotation-xml".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
-    "time tt u var br img wbr input".split()
+    "time tt u var br img wbr input math semantics mi mn mo ms mtext mrow mfrac msqrt mroot msup msub msubsup mover munder munderover "
+    "annotation annotation-xml".split()
 )
 _OUTSIDE_TAGS = frozenset("nav footer aside form header menu dialog".split())
 # Words in class names, ids and roles that mark the parts around an article, and the article.
 _OUTSIDE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies copyright disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "notification pagination pager popup promo promotion recommended related replies reply respond search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "cookie cookies copyright disqus footer gdpr login masthead modal nav navbar navigation newsletter notice "
+    "notification pagination pager popup promotion recommended related replies reply respond share sharing sidebar signup "
+    "sponsor sponsored subscribe toolbar".split()
 )
+# Words that such parts have in common with containers of articles.
+_PERHAPS_OUTSIDE = frozenset("form header menu promo search social widget".split())
 _INSIDE = frozenset("article content entry main post story".split())
 
 
@@ -56,26 +63,38 @@ class Block:
     linked: int
     tag: str
     path: tuple[int, ...]
-    hint: int
+    hint: float
 
 
-def _hint(tag: str, attributes: str, inherited: int) -> int:
-    """1 inside an article, -1 in a part around it, 0 if the markup doesn't tell."""
-    names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
+def _hint(tag: str, attributes: str, inherited: float, named: bool) -> float:
+    """1 inside an article, -1 in a part around it, 0 if the markup doesn't tell, and less than 0 where it may be such a part.
+
+    Names count only if ``named``.
+    """
+    names: set[str] = set()
+    if attributes and named:
+        names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")}
+    if -1 < inherited < 0 and tag not in _INLINE:
+        inherited /= 2
     if names & _OUTSIDE and not (tag in ("body", "html", "main") or names & _INSIDE and tag == "article"):
         return -1
     if tag in ("article", "main"):
         return 1
     if tag in _OUTSIDE_TAGS and not (tag == "header" and inherited == 1):
         return -1
-    return 1 if inherited == 0 and names & _INSIDE else inherited
+    if names & _INSIDE:
+        return 1 if -1 < inherited <= 0 else inherited
+    return -0.5 if names & _PERHAPS_OUTSIDE and inherited > -0.5 and tag not in ("body", "html") else inherited
+
 
+def page_blocks(html: str, named: bool = True, article: int | None = None) -> list[Block]:
+    """The blocks of a page in page order, with character references decoded and white space made single spaces.
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in page order, with character references decoded and white space made single spaces."""
+    Without ``named``, class names, ids and roles give no hints.  The element with the number ``article`` counts as one.
+    """
     blocks: list[Block] = []
     # Open elements: tag, number, hint, and whether it is a link.
-    opened: list[tuple[str, int, int]] = [("", 0, 0)]
+    opened: list[tuple[str, int, float]] = [("", 0, 0)]
     parts: list[str] = []
     linked, links, at, count = 0, 0, 0, 0
 
@@ -119,7 +138,7 @@ def page_blocks(html: str) -> list[Block]:
                     links -= sum(e[0] == "a" for e in opened[frames[-1] :])
                     del opened[frames[-1] :]
             count += 1
-            opened.append((tag, count, _hint(tag, match[3], opened[-1][2])))
+            opened.append((tag, count, 1 if count == article else _hint(tag, match[3], opened[-1][2], named)))
             links += tag == "a"
     parts.append(html[at:])
     close()
@@ -133,7 +152,7 @@ def block_features(pages: list[list[Block]]) -> np.ndarray:
         for i, b in enumerate(blocks):
             words = b.text.count(" ") + 1
             rows.append((
-                1.0, b.hint == 1, b.hint == -1, np.log1p(words), b.linked / len(b.text), b.text[-1] in ".!?…。\"”»)", b.tag in ("li", "td", "th"),
+                1.0, b.hint == 1, max(0.0, -b.hint), np.log1p(words), b.linked / len(b.text), b.text[-1] in ".!?…。\"”»)", b.tag in ("li", "td", "th"),
                 b.tag in ("h1", "h2", "h3"), b.text[0] == "©", i == 0, i == len(blocks) - 1,
             ))
     return np.array(rows, float).reshape(-1, 11)
@@ -147,11 +166,11 @@ def train_blocks(pages: list[str]) -> np.ndarray:
     """Weights of the block classifier, learned from pages whose markup names the article and the parts around it.
 
     Every such block counts twice, once with its hints hidden, so that blocks
-    without hints are judged by their text and place.
+    without hints are judged by their text and place.  Blocks with weak hints don't count.
     """
     blocks = [page_blocks(html) for html in pages]
     rows = block_features(blocks)
-    told = rows[:, 1] != rows[:, 2]
+    told = (rows[:, 1] == 1) | (rows[:, 2] == 1)
     rows, labels = rows[told], rows[told, 1]
     if len(set(labels)) < 2:
         return _UNTRAINED
@@ -215,15 +234,33 @@ def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
     return inside
 
 
+def _kept(pages: list[list[Block]], weights: np.ndarray) -> list[list[str]]:
+    """The texts of the blocks of each page that the cut leaves with the article."""
+    odds = iter((block_features(pages) @ weights).tolist())
+    sides = [minimum_cut([next(odds) for _ in page], _edges(page)) for page in pages]
+    return [[b.text for b, keep in zip(page, side, strict=True) if keep] for page, side in zip(pages, sides, strict=True)]
+
+
+def _fullest_container(html: str) -> int | None:
+    """The element that directly holds the most text in blocks, or None if no one holds enough for an article.
+
+    Links and elements for other parts of a page don't count, whatever their names.
+    """
+    words: dict[int, list[int]] = {}
+    for block in page_blocks(html, named=False):
+        if block.hint >= 0 and len(block.path) > 1 and 2 * block.linked < len(block.text):
+            words.setdefault(block.path[-2], []).append(len(block.text.split()))
+    number, counts = max(words.items(), key=lambda item: sum(item[1]), default=(None, []))
+    return number if len(counts) > 1 and sum(counts) >= LEAST_UNNAMED else None
+
+
 def main_texts(pages: list[str], weights: np.ndarray) -> list[str]:
-    """The blocks of each page that the cut leaves with the article, joined by an empty line."""
-    blocks = [page_blocks(html) for html in pages]
-    odds = iter((block_features(blocks) @ weights).tolist())
-    out = []
-    for page in blocks:
-        kept = minimum_cut([next(odds) for _ in page], _edges(page))
-        out.append("\n\n".join(b.text for b, keep in zip(page, kept, strict=True) if keep))
-    return out
+    """The main text of each page, its blocks joined by an empty line."""
+    kept = _kept([page_blocks(html) for html in pages], weights)
+    for i, html in enumerate(pages):
+        if html and not kept[i] and (article := _fullest_container(html)):
+            kept[i], = _kept([page_blocks(html, article=article)], weights)
+    return ["\n\n".join(texts) for texts in kept]
 
 
 def main_text(html: Column, weights: np.ndarray) -> Column:

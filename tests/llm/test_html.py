@@ -39,6 +39,44 @@ def test_main_text(spark):
     assert extracted_pages(table.limit(0)).count() == 0
 
 
+# Made-up containers whose names hold words that also mark the parts around an article.
+CONTAINERS = [
+    f"{tag} {name}"
+    for tag in ("div", "section")
+    for name in (
+        'class="page-widget widget-text"', 'class="social-history"', 'class="has-sidebar content"', 'class="comments-enabled"',
+        'id="search-result"', 'class="menu-page"', 'class="form-letters"', 'class="header-below"', 'class="related-to-lakes"',
+        'class="no-sidebar"', 'class="promo-free"', 'class="widget"', 'role="main" class="with-navigation"', 'class="cookie-recipes"',
+        'class="col-8"', "",
+    )
+]
+
+
+def test_articles_in_misleading_containers(spark):
+    """Articles with paragraphs of usual length, whatever their container is called."""
+
+    def longer(text):
+        for end in ("the path ended", "we went home early"):
+            text = text.replace(end, end + " while the wind blew over the hills" * 8)
+        return text
+
+    rows = [(1000 + i, "u", longer(page(i))) for i in range(30)]
+    rows += [(i, "u", longer(page(i, container))) for i, container in enumerate(CONTAINERS)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extracted_pages(table).collect()}
+    assert len(CONTAINERS) >= 30
+    wrong = {c: texts[i][:200] for i, c in enumerate(CONTAINERS) if texts[i].split("\n\n") != [longer(t) for t in ARTICLE]}
+    assert not wrong
+
+
+def test_headlines_and_formulas_inside_an_article(spark):
+    html = page(1).replace("<h1>", '<header class="entry-header"><h1>').replace("</h1>", "</h1></header>").replace("<h1>", "<h1>", 1)
+    html = html.replace("Short.", "Short <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>.")
+    table = spark.createDataFrame([(1, "u", html), *((i, "u", page(i)) for i in range(2, 20))], "page_id long, url string, html string")
+    text = extracted_pages(table).where("page_id = 1").first().text
+    assert text.split("\n\n") == [ARTICLE[0], ARTICLE[1], "Short x=1.", ARTICLE[3]]
+
+
 @pytest.mark.parametrize("html", ["<p>a<p>b</p></p>c", "a</div></p><li>b<li>c", "<table><tr><td>a<td>b<tr><td>c</table>", "<!-- x --><b>a</b><!p>\n\n<hr>b<h2>c"])
 def test_blocks_of_careless_markup(html):
     assert [b.text for b in page_blocks(html)] == ["a", "b", "c"]
