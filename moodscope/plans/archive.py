@@ -11,6 +11,7 @@ from moodscope.functions.geo import Box
 from moodscope.functions.time import utc_date
 from moodscope.operators.counts import token_counts, top_n
 from moodscope.operators.geofence import in_box, in_region, region_names, tag_regions
+from moodscope.operators.places import BOX, place_box, smallest_places
 from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, flatten_posts, located_posts
 from moodscope.operators.sentiment import word_totals
 from moodscope.plans import table_path
@@ -223,3 +224,14 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.005)
     total = counts.agg(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") >= F.lit(share) * total).select("word", "occurrences")
 
+
+
+def reverse_geocode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English posts with a bare point, each with the smallest tagged place of the archive around it."""
+    archive = posts(spark, tables_dir)
+    box = place_box(F.col("place.bounding_box.coordinates"))
+    known = archive.select(box.alias("box")).where("box IS NOT NULL").select("box.*")
+    bare = filter_language(archive).where(box.isNull())
+    points = flatten_posts(bare).select("tweet_id", F.col("gl_latitude").alias("latitude"), F.col("gl_longitude").alias("longitude"))
+    located = points.where("latitude IS NOT NULL AND longitude IS NOT NULL")
+    return smallest_places(located, known).select("tweet_id", "latitude", "longitude", *BOX)
