@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it
 keeps.  ``run`` writes every stage's result to the shared folder and reads it
 back as the next one's input, so a lost executor costs one stage at most.
+
+Documents with a null or empty text pass all stages unchanged: nothing in them is toxic,
+copied or secret.  Columns that no stage uses are kept, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from moodscope.llm.toxicity import TOXIC_FROM, toxicity, toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose toxicity score is 0.7 or more."""
+    """Drop documents whose toxicity score is 0.7 or more; null and empty texts stay."""
     model = toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(toxicity(F.col("text"), model)["score"] < TOXIC_FROM)
 
@@ -31,14 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark; null and empty texts stay."""
     return without_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and bring the character counts up to date."""
-    kind = dict(docs.dtypes)["n_chars"]
-    return docs.withColumn("text", without_secrets(F.col("text"))).withColumn("n_chars", F.length("text").cast(kind))
+    """Replace secrets by a placeholder and bring the character counts, if there are any, up to date; null stays null."""
+    masked = docs.withColumn("text", without_secrets(F.col("text")))
+    kind = dict(docs.dtypes).get("n_chars")
+    return masked.withColumn("n_chars", F.length("text").cast(kind)) if kind else masked
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,14 +27,14 @@ JOBS = {
         "flatten_archive batch_located_posts language_counts duplicate_post_ids top_posters "
         "location_source_counts posts_in_region posts_in_box region_post_counts "
         "approx_distinct_users_per_region keyword_posts post_token_counts post_word_totals "
-        "daily_word_counts top_words approx_top_words"
+        "daily_word_counts top_words approx_top_words reverse_geocode_posts"
     ),
     "scoring": (
         "english_sentiment batch_sentiment_job batch_posts_output batch_sentiment_rerun batch_region_sentiment "
         "lexicon_word_matches user_sentiment_summary hourly_sentiment unmatched_top_words "
         "top_sentiment_posts sentiment_histogram lexicon_coverage region_sentiment_summary "
         "geo_grid_sentiment approx_sentiment_quantiles sample_posts_sentiment hashtag_sentiment "
-        "region_hourly_sentiment preview_sentiment"
+        "region_hourly_sentiment preview_sentiment phrase_mood"
     ),
     "lexicon": (
         "load_main_lexicon invalid_lexicon_lines lexicon_duplicate_keys unreachable_lexicon_keys "
@@ -46,8 +46,10 @@ JOBS = {
         "stream_sentiment_job stream_located_posts stream_keyword_sentiment stream_batch_post_counts "
         "stream_batch_summary stream_region_batch_counts stream_event_time_sentiment "
         "stream_kafka_word_count stream_file_word_count stream_batch_preview stream_line_echo "
-        "stream_lines_containing stream_text_lines"
+        "stream_lines_containing stream_text_lines stream_author_sessions stream_trending_hashtags"
     ),
+    "json_posts": "archive_sentiment_job stream_archive_sentiment",
+    "upkeep": "compact_stream_tables stream_period_rescore stream_sentiment_restart stream_text_lines_restart",
 }
 
 

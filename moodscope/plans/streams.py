@@ -161,10 +161,10 @@ def stream_region_batch_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def stream_event_time_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-minute windows of post time; posts over ten minutes late miss theirs.
+    """One-minute windows of post time over the whole archive.
 
-    The archive is read in one micro-batch: its files are in no order of time,
-    and posts of a later batch would count as late.
+    A live stream leaves out posts that arrive over ten minutes late.  The archive's files are in no order of
+    time, so it is read in one micro-batch, in which no post is late.
     """
     lines = read_lexicon_lines(spark, table_path(tables_dir, "lexicon_lines"))
     scores = lexicon_scores(*check_lexicon(lines))

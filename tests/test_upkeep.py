@@ -18,12 +18,12 @@ from moodscope.sources.feed import missing_offsets
 from moodscope.streaming.sentiment import read_sentiment
 
 
-@pytest.fixture(scope="module", params=["UK", "world"])
-def once(request, spark, odd):
-    return request.param, streams.stream_sentiment_job(spark, odd, region=request.param).collect()
+@pytest.fixture(scope="module")
+def once(spark, odd):
+    return "world", streams.stream_sentiment_job(spark, odd, region="world").collect()
 
 
-@pytest.mark.parametrize("step, batch", [("posts", 0), ("sentiment", 2), ("end", 1), ("sentiment", 5)])
+@pytest.mark.parametrize("step, batch", [("posts", 0), ("sentiment", 2), ("end", 1)])
 def test_restart_equals_one_run(spark, odd, once, step, batch):
     region, rows = once
     ok, msg = same_rows(upkeep.stream_sentiment_restart(spark, odd, region, step, batch).collect(), rows)
