@@ -12,6 +12,7 @@ from moodscope.functions.time import utc_date
 from moodscope.operators.counts import token_counts, top_n
 from moodscope.operators.geofence import in_box, in_region, region_names, tag_regions
 from moodscope.operators.places import BOX, place_box, smallest_places
+from moodscope.operators.language import is_english, with_english
 from moodscope.operators.posts import ENGLISH, filter_keywords, filter_language, flatten_posts, located_posts
 from moodscope.operators.sentiment import word_totals
 from moodscope.plans import table_path
@@ -235,3 +236,16 @@ def reverse_geocode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = flatten_posts(bare).select("tweet_id", F.col("gl_latitude").alias("latitude"), F.col("gl_longitude").alias("longitude"))
     located = points.where("latitude IS NOT NULL AND longitude IS NOT NULL")
     return smallest_places(located, known).select("tweet_id", "latitude", "longitude", *BOX)
+
+
+def recover_unlabelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each post that the feed gave no language is English, judged by its text.
+
+    Learnt from the posts with a language.  A fifth of these (ids divisible by 5) is left out of
+    the training and listed as well, so that the estimates can be checked.
+    """
+    rows = posts(spark, tables_dir).where(F.col("id").isNotNull() & F.col("text").isNotNull())
+    known = rows.select(F.col("id").alias("tweet_id"), "lang", "text", is_english(F.col("lang")).alias("is_english"))
+    held_out = F.col("tweet_id") % 5 == 0
+    labelled = known.where(F.col("is_english").isNotNull() & ~held_out)
+    return with_english(known.where(F.col("is_english").isNull() | held_out).drop("is_english"), labelled)

@@ -354,6 +354,23 @@ _NOT_DELETED = """tweet_id IS NULL OR tweet_id NOT IN (
 UNDELETED_SENTIMENT_SQL = f"{ENGLISH_SENTIMENT_SQL} WHERE {_NOT_DELETED}"
 UNDELETED_POSTS_SQL = f"SELECT * FROM ({LOCATED_POSTS_SQL}) WHERE {_NOT_DELETED}"
 
+# The archive without the posts that a notice names.
+UNDELETED_HOURLY_SENTIMENT_SQL = HOURLY_SENTIMENT_SQL.replace(
+    "FROM sentiment JOIN posted", f"FROM (SELECT * FROM sentiment WHERE {_NOT_DELETED}) JOIN posted"
+)
+
+SCORE_PROPOSALS_SQL = f"""{_with(LEXICON_LINES_TYPED_CTE, ENGLISH_LOCATED_CTE, ENGLISH_TOKENS_CTE, SENTIMENT_CTE)},
+uses AS (
+  SELECT tweet_id, user_id, unnest({_PIECES.format(t="text")}) AS piece FROM located JOIN sentiment USING (tweet_id)),
+unknown AS (
+  SELECT * FROM (SELECT tweet_id, user_id, {_TOKEN.format(p="piece")} AS word FROM uses)
+  WHERE word <> '' AND word NOT IN (SELECT dictionary FROM lexicon)),
+means AS (
+  SELECT word, count(*) AS posts, avg(sentiment_value) AS proposed_value
+  FROM (SELECT DISTINCT word, tweet_id FROM unknown) JOIN sentiment USING (tweet_id) GROUP BY word)
+SELECT word, count(DISTINCT user_id) AS authors, any_value(posts) AS posts, any_value(proposed_value) AS proposed_value
+FROM unknown JOIN means USING (word) GROUP BY word HAVING count(DISTINCT user_id) >= 20"""
+
 WORD_SHIFT_SQL = f"""{_with(LEXICON_LINES_TYPED_CTE, ENGLISH_LOCATED_CTE)},
 pieces AS (
   SELECT epoch_us(created_at) < epoch_us(TIMESTAMP '2026-03-08') AS early, unnest({_PIECES.format(t="text")}) AS piece
@@ -416,4 +433,6 @@ def expected_sql() -> dict[str, str]:
         "purge_deleted_posts": UNDELETED_SENTIMENT_SQL,
         "lexicon_patch_merge": PATCHED_SENTIMENT_SQL,
         "word_shift": WORD_SHIFT_SQL,
+        "hourly_sentiment_upkeep": UNDELETED_HOURLY_SENTIMENT_SQL,
+        "lexicon_score_proposals": SCORE_PROPOSALS_SQL,
     }

@@ -432,6 +432,32 @@ def phrase_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lexicon_score_proposals(spark: SparkSession, tables_dir: str, min_authors: int = 20) -> DataFrame:
+    """Per word that the lexicon lacks and at least ``min_authors`` authors use: its authors and scored posts,
+    and the mean sentiment of these posts as the word's proposed value.
+
+    Only scored English posts count, and each counts once, however often it has the word.
+    """
+    lex, lines = lexicon(spark, tables_dir)
+    keys = broadcast_if_small(lex.select("dictionary").distinct(), known_rows=lines)
+    scored = sentiment(
+        flatten_posts(filter_language(posts(spark, tables_dir))).select("tweet_id", "text"), lexicon_scores(lex, lines)
+    ).select("tweet_id", "sentiment_value")
+    texts = flatten_posts(filter_language(posts(spark, tables_dir))).select("tweet_id", "user_id", "text")
+    words = texts.join(scored, "tweet_id").select(
+        "tweet_id", "user_id", "sentiment_value", F.explode(F.array_distinct(tokens("text"))).alias("word")
+    )
+    unknown = words.where(F.col("word") != "").join(keys, F.col("word") == keys["dictionary"], "left_anti")
+    # Distinct pairs first, then counts per word, so that common words and busy authors combine before each shuffle.
+    authors = unknown.where(F.col("user_id").isNotNull()).groupBy("word", "user_id").agg(F.lit(1).alias("one"))
+    common = authors.groupBy("word").agg(F.count("one").alias("authors")).where(F.col("authors") >= min_authors)
+    per_post = unknown.groupBy("word", "tweet_id").agg(F.max("sentiment_value").alias("sentiment_value"))
+    means = per_post.groupBy("word").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("sentiment_value").alias("proposed_value")
+    )
+    return common.join(means, "word").select("word", "authors", "posts", "proposed_value")
+
+
 def region_hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per preset region and UTC hour: scored ids and their mean sentiment.
 

@@ -131,6 +131,21 @@ def _write_partition(verb: str, table: str, rows: DataFrame, **partition: str |
         spark.catalog.dropTempView(view)
 
 
+def overwrite_partition(table: str, rows: DataFrame, **partition: str | int | None) -> None:
+    """Replace the given partition of ``table``, and all below it, by ``rows``.
+
+    The columns given as None are last in ``rows`` and take their values from there.
+    """
+    spark = rows.sparkSession
+    # Not the dynamic mode, which would keep what a replay no longer writes.
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "static")
+    try:
+        _write_partition("INSERT OVERWRITE", table, rows, **partition)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
+
+
 def append_run(table: str, rows: DataFrame, run_id: str) -> DataFrame:
     """Append ``rows`` to ``table`` as the run ``run_id``; returns that run's stored rows.
 
@@ -167,14 +182,7 @@ def _replace_batch(table: str, rows: DataFrame, columns: list[str], run_id: str,
     written = Observation()
     counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
     by_day = counted.select("batch_start", *columns, utc_date(F.col("batch_start")).alias("day"))
-    spark = rows.sparkSession
-    # Not the dynamic mode, which would keep the days that a replay no longer writes.
-    mode = spark.conf.get(OVERWRITE_MODE)
-    spark.conf.set(OVERWRITE_MODE, "static")
-    try:
-        _write_partition("INSERT OVERWRITE", table, by_day, run_id=run_id, batch_id=int(batch_id), day=None)
-    finally:
-        spark.conf.set(OVERWRITE_MODE, mode)
+    overwrite_partition(table, by_day, run_id=run_id, batch_id=int(batch_id), day=None)
     return written.get["rows"]
 
 

@@ -1,6 +1,6 @@
 """The batch jobs that have expected-result SQL, by the name of their result."""
 
-from moodscope.plans import archive, feed, lexicon, scoring, streams, text
+from moodscope.plans import archive, feed, hourly_upkeep, lexicon, scoring, streams, text
 
 JOBS = {
     "flatten_posts": archive.flatten_archive,
@@ -45,4 +45,6 @@ JOBS = {
     "purge_deleted_posts": scoring.purge_deleted_posts,
     "lexicon_patch_merge": scoring.patched_sentiment,
     "word_shift": scoring.word_shift,
+    "hourly_sentiment_upkeep": hourly_upkeep.hourly_sentiment_upkeep,
+    "lexicon_score_proposals": scoring.lexicon_score_proposals,
 }
