@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.llm.components import connected_components
-from moodscope.llm.parts import pair_parts
+from moodscope.llm.parts import join_groups, pair_parts
 from moodscope.llm.shingles import mix, seeds, shingle_sets, slices
 from moodscope.llm.staging import Staging
 
@@ -199,8 +199,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = staging.keep(texts.mapInArrow(_signatures, schema))
 
     filled = signed.where("n_shingles > 0 AND id IS NOT NULL")
-    firsts = filled.groupBy("mark", "mark2").agg(F.min("id").alias("first"))
-    copies = filled.select("id", "mark", "mark2").join(firsts, ["mark", "mark2"]).where("id <> first")
+    firsts = staging.keep(filled.groupBy("mark", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    repeated = firsts.where("copies > 1")
+    copies = join_groups(filled.select("id", "mark", "mark2"), repeated, ["mark", "mark2"], "copies").where("id <> first")
     links = staging.keep(copies.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
 
     single = filled.join(firsts.select("mark", "mark2", F.col("first").alias("id")), ["mark", "mark2", "id"], "left_semi")

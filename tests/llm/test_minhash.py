@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import moodscope.llm.minhash as minhash
+import moodscope.llm.parts as parts
 from plain_similarity import components, shingle_set, similar_pairs
 from moodscope.llm.components import connected_components
 from moodscope.llm.minhash import BINS, near_duplicates, sketch, without_near_duplicates
@@ -84,3 +86,14 @@ def test_components(spark):
     pairs = [(a, b) for a, b in links if a is not None]
     root = components({n for p in pairs for n in p}, pairs)
     assert {r.node: r.component for r in found} == {n: r for n, r in root.items() if n != r}
+
+
+@pytest.mark.parametrize("large_groups", [1, 3, 10_000])
+def test_rows_join_their_group_whatever_its_size(spark, monkeypatch, large_groups):
+    monkeypatch.setattr(parts, "LARGE_GROUPS", large_groups)
+    keys = [1] * 40 + [2] * 15 + [3] * 2 + [4]
+    rows = spark.createDataFrame(list(enumerate(keys)), "id long, key long")
+    groups = rows.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("key <> 4")
+    got = parts.join_groups(rows, groups, ["key"], "n").select("id", "first").collect()
+    assert sorted(map(tuple, got)) == [(i, keys.index(k)) for i, k in enumerate(keys) if k != 4]
+    assert parts.join_groups(rows, groups.limit(0), ["key"], "n").isEmpty()
