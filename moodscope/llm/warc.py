@@ -1,15 +1,19 @@
 """WARC archives as a Spark data source, and archives of web pages without repeated payloads.
 
 The reader plans one partition per file.  It reads a record's headers first,
-tests the pushed-down conditions on them, and seeks past the payloads of
-records that are not wanted.  Files may be plain or compressed per record.
+tests the pushed-down conditions on them, and passes over the payloads of
+records that are not wanted.  Files may be plain or compressed per record; a
+compressed record written here states its length in its gzip header, so that
+its payload is passed over without being read or decompressed.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
+import struct
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -52,6 +56,12 @@ PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
 FILE_BYTES = 1 << 30
 # Payloads of this size or more are stored once.
 REVISIT_BYTES = 1000
+# A compressed record begins with the magic number, deflate and the flag for an extra field ...
+_GZIP = b"\x1f\x8b\x08\x04"
+# ... which follows at byte 10: its size, the name and size of its one entry, the record's compressed length and its plain one.
+_LENGTHS = struct.Struct("<H2sHII")
+# Bytes read from a file at once: enough for the headers of a record, little beside a skipped payload.
+PIECE_BYTES = 1 << 14
 
 
 def _location(path: str) -> tuple[fs.FileSystem, str]:
@@ -72,6 +82,15 @@ def _record(row: dict) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def _compressed(record: bytes) -> bytes:
+    """A gzip member that states its own length."""
+    packer = zlib.compressobj(6, wbits=-zlib.MAX_WBITS)
+    body = packer.compress(record) + packer.flush()
+    length = 10 + _LENGTHS.size + len(body) + 8
+    head = _GZIP + bytes(5) + b"\xff" + _LENGTHS.pack(12, b"sl", 8, length, len(record))
+    return head + body + struct.pack("<II", zlib.crc32(record), len(record))
+
+
 @dataclass
 class Written(WriterCommitMessage):
     files: list[str]
@@ -95,7 +114,7 @@ class WarcWriter(DataSourceArrowWriter):
                     names.append(f"{uuid.uuid4().hex}.warc" + ".gz" * self.compressed)
                     out = store.open_output_stream(f"{folder}/.{names[-1]}", compression=None)
                 record = _record(row)
-                out.write(gzip.compress(record, 6) if self.compressed else record)
+                out.write(_compressed(record) if self.compressed else record)
         if out:
             out.close()
         return Written(names)
@@ -111,13 +130,54 @@ class WarcWriter(DataSourceArrowWriter):
             store.delete_file(f"{folder}/.{name}")
 
 
-def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
-    """Header lines up to the next empty one, by lower-case name."""
-    found = {}
-    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
+class _Member(io.RawIOBase):
+    """One compressed record, read and decompressed only as far as it is asked for."""
+
+    def __init__(self, file: io.BufferedIOBase, length: int) -> None:
+        self.file, self.left, self.unpacker = file, length, zlib.decompressobj(16 + zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        data = self.unpacker.decompress(self.unpacker.unconsumed_tail, len(target))
+        while not data and not self.unpacker.eof:
+            packed = self.file.read(min(self.left, PIECE_BYTES))
+            if not packed:
+                raise EOFError("an archive ends inside a record")
+            self.left -= len(packed)
+            data = self.unpacker.decompress(packed, len(target))
+        target[: len(data)] = data
+        return len(data)
+
+
+def _streams(file: io.BufferedIOBase, compressed: bool) -> Iterator[io.BufferedIOBase]:
+    """Streams of records: one for each compressed record of stated length, then one for all the rest."""
+    start = 0
+    while compressed:
+        head = file.read(10 + _LENGTHS.size)
+        file.seek(start)
+        if head[:4] != _GZIP or len(head) < 10 + _LENGTHS.size:
+            break
+        size, name, _, length, _ = _LENGTHS.unpack(head[10:])
+        if (size, name) != (12, b"sl"):
+            break
+        yield io.BufferedReader(_Member(file, length))
+        start += length
+        file.seek(start)
+    yield gzip.open(file) if compressed else file
+
+
+def _headers(stream: io.BufferedIOBase) -> tuple[dict[str, str], int]:
+    """Header lines up to the next empty one, by lower-case name, and the bytes that they take."""
+    found, size = {}, 0
+    while line := stream.readline():
+        size += len(line)
+        if line in (b"\r\n", b"\n"):
+            break
         name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.strip().lower()] = value.strip()
-    return found
+    return found, size
 
 
 class WarcReader(DataSourceReader):
@@ -137,29 +197,39 @@ class WarcReader(DataSourceReader):
     def _meets(self, row: dict[str, str | None]) -> bool:
         return all(row[c] in values for c, values in self.wanted) and all((row[c] or "").startswith(v) for c, v in self.beginnings)
 
+    def _record(self, stream: io.BufferedIOBase) -> tuple[tuple | None, int]:
+        """The record that begins after its version line, none if it isn't wanted, and how many of its bytes are still unread."""
+        headers, _ = _headers(stream)
+        left = int(headers.get("content-length", 0))
+        row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
+        if not self._meets(row):
+            return None, left
+        length = None
+        if headers.get("content-type", "").startswith("application/http"):
+            http, size = _headers(stream)
+            length, left = http.get("content-length"), left - size
+        length = int(length) if length else left
+        payload = None
+        if self.payload and row["record_type"] != "revisit":
+            payload, left = stream.read(left), 0
+        columns = ("record_id", "record_type", "date", "target_uri", "payload_digest", "refers_to")
+        return (*(row[c] for c in columns), length, payload), left
+
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         if partition.value is None:
             return
         store, _ = _location(self.path)
         with store.open_input_file(partition.value) as file:
-            stream = io.BufferedReader(file, 1 << 20)
-            stream = gzip.open(stream) if partition.value.endswith(".gz") else stream
-            while version := stream.readline():
-                if not version.startswith(b"WARC/"):
-                    continue  # the empty lines after a record
-                headers = _headers(stream)
-                end = stream.tell() + int(headers.get("content-length", 0))
-                row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
-                if self._meets(row):
-                    http = headers.get("content-type", "").startswith("application/http")
-                    length = _headers(stream).get("content-length") if http else None
-                    rest = end - stream.tell()
-                    payload = stream.read(rest) if self.payload and row["record_type"] != "revisit" else None
-                    yield (
-                        row["record_id"], row["record_type"], row["date"], row["target_uri"], row["payload_digest"],
-                        row["refers_to"], int(length) if length else rest, payload,
-                    )
-                stream.seek(end)
+            for stream in _streams(io.BufferedReader(file, PIECE_BYTES), partition.value.endswith(".gz")):
+                while version := stream.readline():
+                    if not version.startswith(b"WARC/"):
+                        continue  # the empty lines after a record
+                    row, left = self._record(stream)
+                    if row:
+                        yield row
+                    if not stream.seekable():
+                        break  # the stream holds this record only
+                    stream.seek(left, io.SEEK_CUR)
 
 
 class PushdownReader(WarcReader):
@@ -244,14 +314,23 @@ def archived_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     Returns one row per page: the id column, ``payload_bytes``,
     ``payload_digest`` (hexadecimal SHA-1, recomputed from the stored payload),
     ``record_type`` and ``refers_to`` (for revisits, the id of the page that holds the payload).
+
+    Responses and revisits are read apart, by conditions on the record type
+    that the reader tests on the headers; revisits are read without touching a
+    payload.  For that, the session's pushdown to Python data sources is turned on.
     """
-    path = fresh_folder(pages.sparkSession, "warc")
+    spark = pages.sparkSession
+    path = fresh_folder(spark, "warc")
     write_warc(page_records(pages, id_col, url_col, html_col), path, compressed=True)
+    spark.conf.set(PUSHDOWN, "true")
+    responses = read_warc(spark, path).where("record_type = 'response'").withColumn("digest", F.sha1("payload"))
+    revisits = read_warc(spark, path, payload=False).where("record_type = 'revisit'")
+    revisits = revisits.withColumn("digest", F.substring_index("payload_digest", ":", -1))
     number = lambda column: F.regexp_extract(column, "urn:page:(-?[0-9]+)", 1).try_cast("long")
-    return read_warc(pages.sparkSession, path).select(
+    return responses.union(revisits).select(
         number("record_id").alias(id_col),
         F.col("payload_length").alias("payload_bytes"),
-        F.coalesce(F.sha1("payload"), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        F.col("digest").alias("payload_digest"),
         "record_type",
         number("refers_to").alias("refers_to"),
     )

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import gzip
+import io
+import random
 from hashlib import sha1
 
 import pytest
+from pyspark.sql.datasource import EqualTo
 
-from moodscope.llm.warc import PUSHDOWN, archived_pages, page_records, read_warc, write_warc
+from moodscope.llm import warc
+from moodscope.llm.warc import PUSHDOWN, PushdownReader, archived_pages, page_records, read_warc, write_warc
 
 LONG = "<p>é\r\n\r\nWARC/1.1\r\n" * 80
 
@@ -53,3 +58,54 @@ def test_conditions(spark, tmp_path, compressed, pushdown):
         assert (" IN " in plan.split("BatchScan")[0]) == (pushdown == "false")
     finally:
         spark.conf.unset(PUSHDOWN)
+
+
+class CountedFile(io.FileIO):
+    """A file that adds up the bytes read from all files of its kind."""
+
+    total = 0
+
+    def readinto(self, target):
+        size = super().readinto(target)
+        CountedFile.total += size
+        return size
+
+
+class CountedStore:
+    open_input_file = CountedFile
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_skipped_payloads_stay_unread(spark, tmp_path, monkeypatch, compressed):
+    # Made-up payloads that don't compress, so that skipped bytes show in either form.
+    noise = [random.Random(i % 3).randbytes(300_000).hex() for i in range(6)]
+    table = spark.createDataFrame([(i, "u", text) for i, text in enumerate(noise)], "page_id long, url string, html string")
+    path = str(tmp_path / "archives")
+    write_warc(page_records(table).coalesce(1), path, compressed)
+    size = sum(f.stat().st_size for f in (tmp_path / "archives").glob("*.warc*"))
+
+    def read(payload, *conditions):
+        reader = PushdownReader(path, payload)
+        assert list(reader.pushFilters(list(conditions))) == []
+        parts = reader.partitions()
+        with monkeypatch.context() as patch:
+            patch.setattr(warc, "_location", lambda _: (CountedStore, ""))
+            CountedFile.total = 0
+            return [row for part in parts for row in reader.read(part)], CountedFile.total / size
+
+    rows, share = read(False, EqualTo(("record_type",), "revisit"))
+    assert len(rows) == 3 and share < 0.1
+    rows, share = read(True, EqualTo(("record_id",), "<urn:page:4>"))
+    assert [r[-1].decode() for r in rows] == [noise[4]] and 0.3 < share < 0.45
+    assert len(read(False)[0]) == 6
+
+
+def test_compressed_records_of_other_writers(spark, tmp_path):
+    write_warc(page_records(pages(spark)).coalesce(1), str(tmp_path / "plain"))
+    (plain,) = (tmp_path / "plain").glob("*.warc")
+    (tmp_path / "packed").mkdir()
+    ours, other = warc._compressed(plain.read_bytes()), gzip.compress(plain.read_bytes())
+    assert gzip.decompress(ours) == plain.read_bytes()
+    (tmp_path / "packed" / "a.warc.gz").write_bytes(other)
+    want, got = (sorted(map(str, read_warc(spark, str(tmp_path / f)).collect())) for f in ("plain", "packed"))
+    assert got == want
