@@ -2,7 +2,7 @@
 
     python -m moodscope batch  TABLES_DIR
     python -m moodscope batch  --posts-json PATH --lexicon PATH
-    python -m moodscope stream TABLES_DIR --region UK --checkpoint DIR [--once]
+    python -m moodscope stream TABLES_DIR --region UK --checkpoint DIR [--resend-seconds 3600] [--once]
     python -m moodscope job    NAME TABLES_DIR [--show N]
 
 ``batch`` scores the post archive and appends both batch tables; ``stream``
@@ -43,7 +43,7 @@ JOBS = {
     "text": "text_lines word_count_lines needle_line_counts lines_with",
     "feed": "decode_log_lines parse_post_messages quarantine_post_messages tumbling_batch_assignment",
     "streams": (
-        "stream_sentiment_job stream_located_posts stream_keyword_sentiment stream_batch_post_counts "
+        "stream_sentiment_job stream_sentiment_once stream_located_posts stream_keyword_sentiment stream_batch_post_counts "
         "stream_batch_summary stream_region_batch_counts stream_event_time_sentiment "
         "stream_kafka_word_count stream_file_word_count stream_batch_preview stream_line_echo "
         "stream_lines_containing stream_text_lines stream_author_sessions stream_trending_hashtags"
@@ -76,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("tables_dir")
     s.add_argument("--region", default="UK", choices=sorted(REGIONS))
     s.add_argument("--checkpoint", required=True)
+    s.add_argument("--resend-seconds", type=int, help="time within which a message delivered again isn't scored again")
     s.add_argument("--once", action="store_true", help="process what is there and stop")
     j = sub.add_parser("job", help="run one ready-made job and show its rows")
     j.add_argument("name")
@@ -126,7 +127,7 @@ def main(argv: list[str] | None = None) -> int:
             read_lexicon_lines(spark, table_path(args.tables_dir, "lexicon_lines")),
             args.checkpoint,
             streaming_tables(spark),
-            SentimentStream(region=args.region),
+            SentimentStream(region=args.region, resend_seconds=args.resend_seconds),
             available_now=args.once,
         )
         print(f"stream run {run_id} started", flush=True)

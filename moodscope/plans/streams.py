@@ -101,6 +101,13 @@ def stream_sentiment_job(spark: SparkSession, tables_dir: str, region: str = "UK
     return read_sentiment(spark, tables, run_id).select("batch_start", *SENTIMENT_OUTPUT_COLUMNS)
 
 
+def stream_sentiment_once(spark: SparkSession, tables_dir: str, region: str = "world", resend_seconds: int = 3600) -> DataFrame:
+    """The streaming sentiment job with messages that the feed delivers again within an hour scored once."""
+    settings = SentimentStream(region=region, resend_seconds=resend_seconds)
+    tables, run_id = run_sentiment_stream(spark, tables_dir, settings)
+    return read_sentiment(spark, tables, run_id).select("batch_start", *SENTIMENT_OUTPUT_COLUMNS)
+
+
 def stream_located_posts(spark: SparkSession, tables_dir: str, region: str = "UK") -> DataFrame:
     """Per 25-second batch, the located posts the stream kept, as stored."""
     tables, run_id = run_sentiment_stream(spark, tables_dir, SentimentStream(region=region))

@@ -7,6 +7,8 @@ tracked keyword), assigns each post to the fixed-length batch of its message
 time (post time for post files), and in every micro-batch appends the located posts and then
 the sentiment rows of that batch.  Each batch is scored on its own: an id
 resent within a batch pools its tokens, an id in two batches gives two rows.
+With ``resend_seconds`` set, a message that the feed delivers again within that
+time counts once, in whichever micro-batch it comes back.
 
 The lexicon is validated, reduced and cached once for the life of the stream
 and joined by broadcast in every micro-batch.  The posts are counted while they
@@ -62,6 +64,8 @@ class SentimentStream:
     lexicon_file: str = MAIN_LEXICON_FILE
     # Seconds from one micro-batch to the next; as long as a batch if None.
     every_seconds: int | None = None
+    # Seconds for which a post is remembered, so that it isn't scored again when it is resent; all count if None.
+    resend_seconds: int | None = None
 
 
 def timed_flat_posts(stream: DataFrame, topic: str) -> DataFrame:
@@ -97,6 +101,21 @@ def kept_posts(messages: DataFrame, settings: SentimentStream) -> DataFrame:
     )
 
 
+def without_resends(posts: DataFrame, seconds: int) -> DataFrame:
+    """Posts of a stream that didn't already arrive within the last ``seconds``, equal in every column.
+
+    An id that comes back with other text, author or batch is a post of its own.
+    What counts is the time of arrival: a resent message carries its old message
+    time, and by that clock late posts would be dropped.  Spark keeps the time of
+    each micro-batch in the checkpoint, so a batch replayed after a failure
+    decides as it did at first.  The state holds an id and a fingerprint for every
+    kept post of that time, spread over the tasks by both.
+    """
+    marked = posts.withColumn("mark", F.xxhash64(*posts.columns)).withColumn("arrived", F.current_timestamp())
+    first = marked.withWatermark("arrived", f"{int(seconds)} seconds").dropDuplicatesWithinWatermark(["tweet_id", "mark"])
+    return first.select(*posts.columns)
+
+
 def start_region_batch_counts(
     messages: DataFrame,
     output: str,
@@ -191,9 +210,10 @@ def start_sentiment_stream(
             replace_batch_sentiment(tables, score_batch(stored, scores), run_id, batch_id)
         reached("end", batch_id)
 
-    writer = kept_posts(messages, settings).writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint
-    )
+    posts = kept_posts(messages, settings)
+    if settings.resend_seconds:
+        posts = without_resends(posts, settings.resend_seconds)
+    writer = posts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = with_trigger(writer, settings.every_seconds or settings.batch_seconds, available_now)

@@ -95,6 +95,15 @@ def test_stream_sentiment_job(spark, tables_dir, messages, lex):
     assert ok, msg
 
 
+def test_stream_sentiment_once(spark, tables_dir, messages, lex):
+    posts = stream_posts(messages, "world")
+    columns = ("tweet_id", "user_id", "user_name", "text")
+    once = {(s, lat, lon, *(p[c] for c in columns)): (s, p, lat, lon) for s, p, lat, lon in posts}
+    assert len(once) < len(posts)
+    ok, msg = same_rows(streams.stream_sentiment_once(spark, tables_dir).collect(), stream_scores(list(once.values()), lex))
+    assert ok, msg
+
+
 def test_stream_located_posts(spark, tables_dir, messages):
     expect = [
         (s, p["tweet_id"], p["lang"], p["user_id"], p["user_name"], lat, lon, p["text"])

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import shutil
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,10 +62,10 @@ def lexicon_lines(spark):
     )
 
 
-def run_stream(spark, src, checkpoint, tables, lexicon_lines, region="London"):
+def run_stream(spark, src, checkpoint, tables, lexicon_lines, region="London", **settings):
     messages = stream_log_files(spark, src, file_glob="*.parquet", max_files_per_trigger=1)
     q, run = start_sentiment_stream(
-        spark, messages, lexicon_lines, checkpoint, tables, SentimentStream(region=region), available_now=True
+        spark, messages, lexicon_lines, checkpoint, tables, SentimentStream(region=region, **settings), available_now=True
     )
     run_until_done(q)
     return run
@@ -104,6 +105,37 @@ def test_sentiment_stream_batches_replay_and_new_runs(spark, tmp_path, lexicon_l
     assert spark.table(tables.sentiment).count() == 4
 
 
+def test_resent_messages_are_scored_once(spark, tmp_path, lexicon_lines):
+    src, checkpoint = str(tmp_path / "src"), str(tmp_path / "ck")
+    os.makedirs(src)
+    tables = ResultTables("streaming", root=str(tmp_path / "tables"), database="resendtest")
+
+    def words():
+        run = run_stream(spark, src, checkpoint, tables, lexicon_lines, resend_seconds=3600)
+        return sorted((r.batch_start.minute, r.tweet_id, r.tweet_words) for r in read_sentiment(spark, tables, run).collect())
+
+    first = message(0, post(1, "happy"), 600)
+    stage(spark, [first, message(1, post(1, "happy"), 600)], LOG_MESSAGE, src, "b1")
+    # Resent in a later micro-batch, beside other text under the same id and a post much older than all before it.
+    again = [message(2, post(1, "happy"), 600), message(3, post(1, "sad happy"), 600), message(4, post(2, "sad"), 0)]
+    stage(spark, again, LOG_MESSAGE, src, "b2")
+    assert words() == [(0, 2, 1), (10, 1, 3)]
+    # And once more after a restart.
+    stage(spark, [message(5, post(1, "happy"), 600), message(6, post(3, "sad"), 600)], LOG_MESSAGE, src, "b3")
+    assert words() == [(0, 2, 1), (10, 1, 3), (10, 3, 1)]
+
+
+def test_resent_messages_are_forgotten_in_time(spark, tmp_path, lexicon_lines):
+    src, checkpoint = str(tmp_path / "src"), str(tmp_path / "ck")
+    os.makedirs(src)
+    tables = ResultTables("streaming", root=str(tmp_path / "tables"), database="forgettest")
+    for name, i in (("b1", 1), ("b2", 2), ("b3", 1)):
+        stage(spark, [message(i, post(i, "happy"), 1)], LOG_MESSAGE, src, name)
+        run = run_stream(spark, src, checkpoint, tables, lexicon_lines, resend_seconds=1)
+        time.sleep(2.5)
+    assert {r.tweet_id: r.tweet_words for r in read_sentiment(spark, tables, run).collect()} == {1: 2, 2: 1}
+
+
 def test_unknown_region_fails_at_start(spark, tmp_path, lexicon_lines):
     messages = stream_log_files(spark, str(tmp_path), file_glob="*.parquet")
     with pytest.raises(ValueError):
