@@ -231,7 +231,8 @@ def reverse_geocode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English posts with a bare point, each with the smallest tagged place of the archive around it."""
     archive = posts(spark, tables_dir)
     box = place_box(F.col("place.bounding_box.coordinates"))
-    known = archive.select(box.alias("box")).where("box IS NOT NULL").select("box.*")
+    # The box comes out of a one-element generator, so that it is made once per post and not once per side.
+    known = archive.where("place IS NOT NULL").select(F.inline(F.array(box))).where("south IS NOT NULL")
     bare = filter_language(archive).where(box.isNull())
     points = flatten_posts(bare).select("tweet_id", F.col("gl_latitude").alias("latitude"), F.col("gl_longitude").alias("longitude"))
     located = points.where("latitude IS NOT NULL AND longitude IS NOT NULL")

@@ -9,7 +9,7 @@ import pytest
 
 import plain_rules as rules
 from compare import data_dir, same_rows
-from moodscope.operators.places import smallest_places
+from moodscope.operators.places import near_boxes, smallest_places
 from moodscope.plans import archive
 
 
@@ -53,3 +53,17 @@ def test_a_hundred_thousand_boxes(spark):
     known = spark.createDataFrame(boxes, "south double, west double, north double, east double")
     got = {r.id: tuple(r)[3:] for r in smallest_places(table, known).collect()}
     assert got == {i: smallest(a, b, boxes) if a is not None else (None,) * 4 for i, a, b in points}
+
+
+def test_points_meet_few_of_many_overlapping_boxes(spark):
+    rng = random.Random(5)
+    boxes = []
+    for _ in range(16_000):
+        south, west = rng.uniform(0, 3), rng.uniform(0, 3)
+        boxes.append((south, west, south + rng.uniform(0, 1.2), west + rng.uniform(0, 1.6)))
+    points = [(rng.uniform(1, 3), rng.uniform(1, 3)) for _ in range(50)]
+    table = spark.createDataFrame(points, "latitude double, longitude double")
+    around = sum(s <= lat <= n and w <= lon <= e for lat, lon in points for s, w, n, e in boxes)
+    known = spark.createDataFrame(boxes, "south double, west double, north double, east double")
+    assert near_boxes(table, known).count() < around / 20
+    assert {tuple(r) for r in smallest_places(table, known).collect()} == {(*p, *smallest(*p, boxes)) for p in points}
