@@ -15,7 +15,7 @@ from moodscope.functions.time import utc_hour
 from moodscope.operators.counts import token_counts, top_n
 from moodscope.operators.geofence import in_region, tag_regions
 from moodscope.operators.joins import broadcast_if_small
-from moodscope.operators.phrases import mentions, track_list
+from moodscope.operators.phrases import mention_totals, track_list
 from moodscope.operators.posts import filter_language, flatten_posts, located_posts
 from moodscope.operators.sentiment import (
     explode_tokens,
@@ -424,12 +424,8 @@ def phrase_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     phrases = track_list(read_text_lines(spark, table_path(tables_dir, "text_lines")))
     flat = flatten_posts(filter_language(posts(spark, tables_dir))).where(F.col("tweet_id").isNotNull())
-    scored = english_sentiment(spark, tables_dir).select("tweet_id", "sentiment_value")
-    return mentions(flat, phrases).join(scored, "tweet_id", "left").groupBy("phrase").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.count("sentiment_value").alias("scored_posts"),
-        F.avg("sentiment_value").alias("mean_sentiment"),
-    )
+    scored = english_sentiment(spark, tables_dir).select("tweet_id", F.col("sentiment_value").alias("value"))
+    return mention_totals(flat, phrases, scored).withColumnsRenamed({"valued": "scored_posts", "mean": "mean_sentiment"})
 
 
 def lexicon_score_proposals(spark: SparkSession, tables_dir: str, min_authors: int = 20) -> DataFrame:
