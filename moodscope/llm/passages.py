Repeated passages: pairs of texts are compared with less repeated work

Symptom: Comparing pairs of documents took most of the CPU time of the repeated_passages query, though five of six pairs share no passage.
Evidence: A profile showed list sorting for every chain that was extended, array work for chains far too short to be a passage, word places computed for texts without passages, and lookups of unsorted hashes in large arrays.
Fix: The order of steps is sorted once, short chains are left early, places are computed only for texts with a passage, and hashes are looked up in ascending order in smaller slices. The results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1243 -> 848 s, shuffle 5.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13994 -> 8678 s, shuffle 66.13 -> 66.14 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 18.37 GB, longest task 65 -> 92 s, peak JVM execution memory of a task 539 -> 539 MB; with hot keys, at 0.6 GB of input CPU 516 -> 444 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -44,8 +44,12 @@ BUCKET_SEEDS, SEED_CHARACTERS = 1 << 19, 5
 COMMON = 64
 # Words that may differ in a row at the end of a chain, and how far the likeness may fall before the end is reached.
 SKIP, DROP = 4, 6
+# Words skipped in both texts up to the next equal words, in the order in which they are tried.
+STEPS = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1)), key=lambda s: (max(s), abs(s[0] - s[1])))
 # Places in the earlier text that a run of words is compared with at once.
 PLACES = 4
+# Pairs are compared in slices with about this many bytes of the later texts.
+PAIR_BYTES = 1 << 18
 # Characters around the outermost seeds that are compared too.
 MARGIN = 1000
 
@@ -224,9 +228,15 @@ def anchors(x: np.ndarray, x_ends: np.ndarray, y: np.ndarray, y_ends: np.ndarray
     if not len(a) or not len(b):
         return out
     keys, others = _keys(a, a_ends), _keys(b, b_ends)
-    places = np.argsort(others, kind="stable")
+    places = np.argsort(others)
     held, starts, counts = np.unique(others[places], return_index=True, return_counts=True)
-    run = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+    # Most runs have one place; only the places of the others need to be put in order.
+    several = np.repeat(counts > 1, counts)
+    unordered = places[several]
+    places[several] = unordered[np.lexsort((unordered, others[unordered]))]
+    # Looked up in ascending order, neighbouring keys are found close to each other in memory.
+    order, run = np.argsort(keys), np.empty(len(keys), np.int64)
+    run[order] = np.minimum(np.searchsorted(held, keys[order]), len(held) - 1)
     i = np.flatnonzero(held[run] == keys)
     run = run[i]
     turns, start, count = _turns(run), starts[run], counts[run]
@@ -303,6 +313,9 @@ def align(chain: list[Anchor], x: np.ndarray, y: np.ndarray) -> list[Passage]:
     that is alike enough is taken first, then those before and after it.  No passage
     runs over words of x that are 0.
     """
+    (i, j, _), (i_end, j_end, size) = chain[0], chain[-1]
+    if min(i_end - i, j_end - j) + size < LEAST_WORDS:
+        return []
     p, q, n = np.array(chain).T
     between = [
         common_words(x[i:i_end].tolist(), y[j:j_end].tolist()) if i < i_end and j < j_end else 0
@@ -336,12 +349,14 @@ def _alike(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
 
     The likeness rises with each equal word and falls with each word between two; the places end where it is highest.
     """
-    near = sorted(((i, j) for i in range(SKIP + 1) for j in range(SKIP + 1)), key=lambda s: (max(s), abs(s[0] - s[1])))
     found: list[tuple[int, int]] = []
     i = j = score = best = kept = 0
     while score > best - DROP:
-        step = next((s for s in near if i + s[0] < len(x) and j + s[1] < len(y) and x[i + s[0]] == y[j + s[1]]), None)
-        if step is None or not x[i : i + step[0]].all():
+        own, other = x[i : i + SKIP + 1].tolist(), y[j : j + SKIP + 1].tolist()
+        if set(own).isdisjoint(other):
+            break
+        step = next(s for s in STEPS if s[0] < len(own) and s[1] < len(other) and own[s[0]] == other[s[1]])
+        if 0 in own[: step[0]]:
             break
         score += 1 - max(step)
         found.append((i + step[0], j + step[1]))
@@ -386,30 +401,35 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "start", "end", "first_id", "first_start", "first_end", "words", "equal_words"]
     for batch in batches:
         rows = []
-        for a, b in slices(batch.column("part")):
+        for a, b in slices(batch.column("part"), PAIR_BYTES):
             part = batch.slice(a, b - a)
             sides = []
             for column in ("part", "first_part"):
                 data, bounds = utf8(part.column(column))
-                words, ends, starts = word_hashes(data, bounds)
-                sides.append((words, ends, starts, _word_ends(data, starts, bounds, ends), _points(data), bounds))
-            (x, x_ends, *_), (y, y_ends, *_) = sides
+                sides.append((data, bounds, *word_hashes(data, bounds)))
+            (_, _, x, x_ends, _), (_, _, y, y_ends, _) = sides
+            spans: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
             for pair, (i, i_end, j, j_end, equal) in shared_passages(x, x_ends, y, y_ends):
+                if pair not in spans:
+                    spans[pair] = [
+                        _word_spans(data[bounds[pair] : bounds[pair + 1]], starts[ends[pair] : ends[pair + 1]] - bounds[pair])
+                        for data, bounds, _, ends, starts in sides
+                    ]
                 place = []
-                for (_, ends, starts, stops, points, bounds), p, q, offset in zip(sides, (i, j), (i_end, j_end), ("from", "first_from"), strict=True):
-                    zero = part.column(offset)[pair].as_py() - int(points[bounds[pair]])
-                    place += [zero + int(points[starts[ends[pair] + p]]), zero + int(points[stops[ends[pair] + q - 1]])]
+                for (starts, stops), p, q, offset in zip(spans[pair], (i, j), (i_end, j_end), ("from", "first_from"), strict=True):
+                    zero = part.column(offset)[pair].as_py()
+                    place += [zero + int(starts[p]), zero + int(stops[q - 1])]
                 ids = part.column("id")[pair].as_py(), part.column("first_id")[pair].as_py()
                 rows.append((ids[0], *place[:2], ids[1], *place[2:], i_end - i, equal))
         columns = zip(*rows, strict=True) if rows else [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
-def _word_ends(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The end of every word: the white space after it, or the end of its text."""
+def _word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end, in code points, of the words of one text that begin at the bytes ``starts``."""
     blanks = np.flatnonzero(np.append(SPACE[data], True))
-    limits = np.repeat(bounds[1:], np.diff(ends))
-    return np.minimum(blanks[np.searchsorted(blanks, starts)], limits)
+    points = _points(data)
+    return points[starts], points[blanks[np.searchsorted(blanks, starts)]]
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

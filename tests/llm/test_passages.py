@@ -5,7 +5,12 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from moodscope.llm.passages import GAP_COST, chains, common_words, repeated_passages
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from moodscope.llm import passages
+from moodscope.llm.passages import GAP_COST, PLACES, align, anchors, chains, common_words, repeated_passages
 
 
 def words(rng, n):
@@ -54,6 +59,45 @@ def test_best_chain_equals_enumeration():
         assert score(chains(found)[0]) == best
 
 
+def test_anchors_of_runs_with_several_places():
+    """The n-th place of a run meets its n-th place in the other text first, then those after it."""
+    rng = random.Random(11)
+    pairs = [[[rng.randint(1, 2) for _ in range(rng.choice([0, 3, 5, 40, 90]))] for _ in range(2)] for _ in range(60)]
+    x, y = ([np.array(sum((p[side] for p in pairs), []), np.uint64), np.cumsum([0] + [len(p[side]) for p in pairs])] for side in (0, 1))
+    for (own, other), found in zip(pairs, anchors(*x, *y), strict=True):
+        places, turns, met = {}, {}, set()
+        for j in range(len(other) - 4):
+            places.setdefault(tuple(other[j : j + 5]), []).append(j)
+        for i in range(len(own) - 4):
+            run = tuple(own[i : i + 5])
+            held, turn = places.get(run, []), turns.get(run, 0)
+            met |= {(i, held[(turn + k) % len(held)]) for k in range(min(PLACES, len(held)))}
+            turns[run] = turn + 1
+        if min(len(own), len(other)) >= 5:
+            assert sorted((p + k, q + k) for p, q, n in found for k in range(n - 4)) == sorted(met)
+
+
+def test_short_chains_are_not_aligned():
+    """A chain that spans under 50 words holds no passage, whatever lies between its anchors."""
+    short = [(0, 0, 20), (24, 90, 25)]
+    assert align(short, None, None) == []
+
+
+@pytest.mark.parametrize("size", [1, 1 << 12])
+def test_passages_do_not_depend_on_the_slices(size, monkeypatch):
+    rng = random.Random(12)
+    passage = words(rng, 60)
+    texts = [" ".join(words(rng, n) + ["É"] * n + passage + words(rng, 9)) for n in (0, 7, 30)] * 4 + ["", " ".join(passage)]
+    columns = {"id": range(1, len(texts)), "first_id": [0] * (len(texts) - 1), "from": [3] * (len(texts) - 1), "first_from": [5] * (len(texts) - 1)}
+    batch = pa.RecordBatch.from_pydict(columns | {"part": texts[1:], "first_part": texts[:-1]})
+    whole = next(passages._passages([batch])).to_pylist()
+    monkeypatch.setattr(passages, "PAIR_BYTES", size)
+    assert sorted(map(str, next(passages._passages([batch])).to_pylist())) == sorted(map(str, whole))
+    for row in whole:
+        found = texts[row["id"]][row["start"] - 3 : row["end"] - 3].split()
+        assert len(found) == row["words"] and set(passage) <= set(found)
+
+
 def test_common_words():
     assert common_words([1, 2, 3, 4], [2, 9, 4]) == 2 and common_words([], [1]) == 0
 
