Repeated passages: very common seeds are found by sorting values only

Symptom: Preparing the seeds of all texts was the second most expensive stage of the repeated_passages query.
Evidence: A profile showed over a quarter of its time in a stable sort of places, used only to find the few seeds that very many texts hold.
Fix: The hashes alone are sorted to find these seeds; the others are kept as they are, in their order. The results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1243 -> 848 s, shuffle 5.48 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13994 -> 8678 s, shuffle 66.13 -> 66.14 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 18.37 GB, longest task 65 -> 92 s, peak JVM execution memory of a task 539 -> 539 MB; with hot keys, at 0.6 GB of input CPU 516 -> 444 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -149,16 +149,16 @@ def _seed_rows(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 def _without_common(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
     """The seeds with those that very many texts hold left to the first of these texts, and the links between them."""
-    order = np.argsort(hashes, kind="stable")
-    starts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
-    sizes = np.diff(np.append(starts, len(hashes)))
-    common = np.repeat(sizes > COMMON, sizes)
-    if not common.any():
+    ordered = np.sort(hashes)
+    held = np.unique(ordered[COMMON:][ordered[COMMON:] == ordered[:-COMMON]])
+    if not len(held):
         return hashes, ids, places, np.zeros((7, 0), np.int64)
-    first = np.repeat(np.minimum.reduceat(ids[order], starts), sizes)
-    # In the order of the texts, ids and places take little room.
-    linked, kept = order[common], np.sort(order[~common | (ids[order] == first)])
-    return hashes[kept], ids[kept], places[kept], _link(hashes[linked], ids[linked], places[linked])
+    seed = np.minimum(np.searchsorted(held, hashes), len(held) - 1)
+    common = held[seed] == hashes
+    first = np.full(len(held), np.iinfo(np.int64).max)
+    np.minimum.at(first, seed[common], ids[common])
+    kept = ~common | (ids == first[seed])
+    return hashes[kept], ids[kept], places[kept], _link(hashes[common], ids[common], places[common])
 
 
 def _link(seed: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -77,6 +77,20 @@ def test_anchors_of_runs_with_several_places():
             assert sorted((p + k, q + k) for p, q, n in found for k in range(n - 4)) == sorted(met)
 
 
+@pytest.mark.parametrize("sizes", [[], [1, passages.COMMON], [passages.COMMON + 1, 3, passages.COMMON, 200]])
+def test_common_seeds_stay_with_their_first_text(sizes):
+    """Only seeds with more places than ``COMMON`` are linked at once; all others are kept, in their order."""
+    rng = random.Random(13)
+    rows = [(7 * k + 1, rng.randrange(-20, 20), rng.randrange(90)) for k, n in enumerate(sizes) for _ in range(n)]
+    rng.shuffle(rows)
+    common = {7 * k + 1 for k, n in enumerate(sizes) if n > passages.COMMON}
+    first = {seed: min(i for s, i, _ in rows if s == seed) for seed in common}
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    *kept, links = passages._without_common(columns[0].astype(np.uint64), *columns[1:])
+    assert list(zip(*(c.tolist() for c in kept), strict=True)) == [r for r in rows if r[0] not in common or r[1] == first[r[0]]]
+    assert {tuple(pair) for pair in links[:2].T.tolist()} == {(i, first[s]) for s, i, _ in rows if s in common and i != first[s]}
+
+
 def test_short_chains_are_not_aligned():
     """A chain that spans under 50 words holds no passage, whatever lies between its anchors."""
     short = [(0, 0, 20), (24, 90, 25)]
